@@ -2,8 +2,9 @@
 
 Request bodies and baskets are stored as sent, so the operators must tell apart
 an absent field, a JSON ``null``, ``""``, ``false``, the number ``0`` and the
-string ``"0"``.  Parsing once to VARIANT keeps the JSON types, which plain
-``from_json`` with a string schema loses.
+string ``"0"``.  A body is parsed once to VARIANT; each field is then taken as its
+compact JSON text (``"0"`` keeps its quotes, ``0`` does not), and all tests are
+cheap string operations on that text.
 
 "Truthy" follows the shop's request rules: absent, null, ``""``, ``false`` and
 any number equal to zero are falsy; everything else (``"0"``, ``[]``, ``{}``) is
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 WHOLE_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 # Text of a decimal number as JSON or a till would write it.
 NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# JSON text that starts an object, after optional white space.
+OBJECT_START = r"^\s*\{"
 
 
 def parse(text: Column) -> Column:
@@ -26,18 +29,13 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def kind(v: Column) -> Column:
-    """The JSON type of a VARIANT value: OBJECT, ARRAY, STRING, NUMBER, BOOLEAN, NULL; NULL if absent."""
-    s = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None))
-        .when(s.startswith("OBJECT"), F.lit("OBJECT"))
-        .when(s.startswith("ARRAY"), F.lit("ARRAY"))
-        .when(s == "STRING", F.lit("STRING"))
-        .when(s == "BOOLEAN", F.lit("BOOLEAN"))
-        .when(s == "VOID", F.lit("NULL"))
-        .otherwise(F.lit("NUMBER"))
-    )
+def is_object_text(text: Column) -> Column:
+    """The text is valid JSON and its top level is an object."""
+    return F.coalesce(F.try_parse_json(text).isNotNull() & text.rlike(OBJECT_START), F.lit(False))
+
+
+def is_object(v: Column) -> Column:
+    return F.coalesce(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit(False))
 
 
 def field(v: Column, name: str) -> Column:
@@ -45,12 +43,48 @@ def field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$['{name}']", "variant")
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+def jtext(f: Column) -> Column:
+    """Compact JSON text of a VARIANT value (``"0"`` quoted, ``0`` bare); NULL when absent."""
+    return F.to_json(f)
 
 
-def is_array(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))
+def kind_of(jt: Column) -> Column:
+    """JSON type from the JSON text: OBJECT, ARRAY, STRING, BOOLEAN, NULL or NUMBER; NULL if absent."""
+    c = F.substring(jt, 1, 1)
+    return (
+        F.when(jt.isNull(), F.lit(None))
+        .when(c == "{", F.lit("OBJECT"))
+        .when(c == "[", F.lit("ARRAY"))
+        .when(c == '"', F.lit("STRING"))
+        .when((c == "t") | (c == "f"), F.lit("BOOLEAN"))
+        .when(c == "n", F.lit("NULL"))
+        .otherwise(F.lit("NUMBER"))
+    )
+
+
+def truthy_of(jt: Column) -> Column:
+    """JavaScript truthiness from JSON text; absent (NULL) is falsy."""
+    c = F.substring(jt, 1, 1)
+    number = ~c.isin("{", "[", '"', "t", "f", "n")
+    zero = number & (jt.try_cast("double") == 0)
+    return F.coalesce(~(jt.isin("null", "false", '""') | zero), F.lit(False))
+
+
+def text_of(jt: Column) -> Column:
+    """String content for strings, the JSON text otherwise; NULL for absent or null."""
+    return F.when(F.substring(jt, 1, 1) == '"', F.get_json_object(jt, "$")).when(jt != "null", jt)
+
+
+def kind(f: Column) -> Column:
+    return kind_of(jtext(f))
+
+
+def truthy(f: Column) -> Column:
+    return truthy_of(jtext(f))
+
+
+def text(f: Column) -> Column:
+    return text_of(jtext(f))
 
 
 def present(f: Column) -> Column:
@@ -59,27 +93,11 @@ def present(f: Column) -> Column:
 
 
 def is_json_null(f: Column) -> Column:
-    return F.coalesce(F.is_variant_null(f), F.lit(False))
-
-
-def text(f: Column) -> Column:
-    """String content for strings, the JSON text for anything else; NULL for absent or null."""
-    return F.when(~is_json_null(f), F.try_variant_get(f, "$", "string"))
+    return F.coalesce(jtext(f) == "null", F.lit(False))
 
 
-def truthy(f: Column) -> Column:
-    """JavaScript truthiness of a JSON value; absent counts as falsy."""
-    k = kind(f)
-    t = F.try_variant_get(f, "$", "string")
-    num = F.try_variant_get(f, "$", "double")
-    return F.coalesce(
-        F.when(k.isNull() | (k == "NULL"), F.lit(False))
-        .when(k == "STRING", t != "")
-        .when(k == "BOOLEAN", t == "true")
-        .when(k == "NUMBER", num != 0)
-        .otherwise(F.lit(True)),
-        F.lit(False),
-    )
+def is_array(v: Column) -> Column:
+    return F.coalesce(F.try_variant_get(v, "$", "array<variant>").isNotNull(), F.lit(False))
 
 
 def whole_from_text(t: Column, dtype: str = "bigint") -> Column:
@@ -94,4 +112,4 @@ def decimal_from_text(t: Column, dtype: str = "decimal(12,2)") -> Column:
 
 def json_text(f: Column) -> Column:
     """The JSON text of a VARIANT value (compact form); NULL when absent."""
-    return F.when(f.isNotNull(), F.to_json(f))
+    return F.to_json(f)

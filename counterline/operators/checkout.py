@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterline.functions import jsonfields as J
-from counterline.operators.scan import sum_before
+from counterline.operators.scan import block_bounds, sum_before, with_blocks
 
 SALE_KIND = "sale_create"
 CHECKOUT_ROLES = ["admin", "cashier"]
@@ -123,45 +123,52 @@ def _lines(req: DataFrame, legacy: bool) -> DataFrame:
 # The rounds
 
 
-def _decide(demand: DataFrame, max_rounds: int) -> tuple[DataFrame, int]:
-    """Accepted seqs of the eligible baskets.  ``demand``: seq, item_id, d (units), stock."""
-    state = demand.select("seq").distinct().withColumn("st", F.lit("U")).checkpoint()
+def _step(work: DataFrame) -> DataFrame:
+    """One round over the working table (seq, item_id, d, stock, _blk, st).
+
+    ``work`` is range-partitioned on the block number and a basket's lines all share
+    one seq, hence one block: the in-block running sums and the per-basket decision
+    need no shuffle.  Only the per-(block, item) totals move between tasks.
+    """
+    x = work.select(
+        "*",
+        F.when(F.col("st") == "A", F.col("d")).otherwise(F.lit(0)).alias("acc"),
+        F.when(F.col("st") != "R", F.col("d")).otherwise(F.lit(0)).alias("hi"),
+    )
+    y = sum_before(x, ["item_id"], "seq", {"low": "acc", "high": "hi"}, block_col="_blk")
+    basket = Window.partitionBy("_blk", "seq")
+    fail_any = F.max(F.col("low") + F.col("d") > F.col("stock")).over(basket)
+    ok_all = F.min(F.col("high") + F.col("d") <= F.col("stock")).over(basket)
+    st = (F.when(F.col("st") != "U", F.col("st")).when(fail_any, F.lit("R"))
+          .when(ok_all, F.lit("A")).otherwise(F.lit("U")))
+    return y.select("seq", "item_id", "d", "stock", "_blk", st.alias("st"), "low")
+
+
+def _materialize(df: DataFrame) -> DataFrame:
+    """Compute once, then cut the lineage with a reliable checkpoint written from the cached copy."""
+    cached = df.persist()
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out
+
+
+def _decide(work: DataFrame, max_rounds: int) -> tuple[DataFrame, int]:
+    """Run rounds until no basket is undecided; returns the final working table and round count.
+
+    The final table carries ``low`` (units taken by earlier accepted baskets) for
+    every line, which places the first failing line of each rejected basket.
+    """
     rounds = 0
+    cols = ["seq", "item_id", "d", "stock", "_blk", "st"]
+    work = _materialize(_step(work))
     while True:
-        undecided = state.where(F.col("st") == "U").count()
+        undecided = work.where(F.col("st") == "U").count()
         if undecided == 0:
-            break
+            return work, rounds
         if rounds >= max_rounds:
-            raise CheckoutDidNotConverge(f"{undecided} baskets still undecided after {rounds} rounds")
+            raise CheckoutDidNotConverge(f"{undecided} basket lines still undecided after {rounds} rounds")
         rounds += 1
-        x = demand.join(state.where(F.col("st") != "R"), "seq").select(
-            "seq", "item_id", "d", "stock", "st",
-            F.when(F.col("st") == "A", F.col("d")).otherwise(F.lit(0)).alias("acc"),
-            F.col("d").alias("hi"),
-        )
-        y = sum_before(x, ["item_id"], "seq", {"low": "acc", "high": "hi"})
-        per_basket = (
-            y.where(F.col("st") == "U")
-            .groupBy("seq")
-            .agg(
-                F.max(F.col("low") + F.col("d") > F.col("stock")).alias("fail_any"),
-                F.min(F.col("high") + F.col("d") <= F.col("stock")).alias("ok_all"),
-            )
-        )
-        new = (
-            state.join(per_basket, "seq", "left")
-            .select(
-                "seq",
-                F.when(F.col("st") != "U", F.col("st"))
-                .when(F.col("fail_any"), F.lit("R"))
-                .when(F.col("ok_all"), F.lit("A"))
-                .otherwise(F.lit("U"))
-                .alias("st"),
-            )
-            .checkpoint()
-        )
-        state = new
-    return state.where(F.col("st") == "A").select("seq"), rounds
+        work = _materialize(_step(work.select(*cols)))
 
 
 def checkout(items: DataFrame, requests: DataFrame, legacy: bool = False, max_rounds: int = 500,
@@ -188,32 +195,32 @@ def checkout(items: DataFrame, requests: DataFrame, legacy: bool = False, max_ro
         "sstatus",
         F.when(~F.col("valid"), F.lit("invalid_line")).when(~F.col("known"), F.lit(unknown_status)),
     ).checkpoint()
-    statically_bad = lines.where(F.col("sstatus").isNotNull()).select("seq").distinct()
+    statically_bad = lines.where(F.col("sstatus").isNotNull()).select("seq", F.lit(True).alias("bad"))
     good_lines = lines.where(F.col("sstatus").isNull())
+    if legacy:
+        # The older till's conditional update never matches a NULL stock.
+        nulls = good_lines.where(F.col("stock_null")).select("seq", F.lit(True).alias("bad"))
+        statically_bad = statically_bad.unionByName(nulls)
+    statically_bad = statically_bad.distinct()
     demand = (
-        good_lines.join(statically_bad, "seq", "left_anti")
-        .groupBy("seq", "item_id")
+        good_lines.groupBy("seq", "item_id")
         .agg(F.sum("qty").alias("d"), F.first("stock").alias("stock"))
+        .join(statically_bad, "seq", "left")
+        .select("seq", "item_id", "d", "stock",
+                F.when(F.col("bad"), F.lit("R")).otherwise(F.lit("U")).alias("st"))
     )
-    if legacy:
-        # The older till's conditional update never matches a NULL stock.
-        nulls = good_lines.where(F.col("stock_null")).select("seq").distinct()
-        demand = demand.join(nulls, "seq", "left_anti")
-    demand = demand.checkpoint()
-    accepted, rounds = _decide(demand, max_rounds)
-    accepted = accepted.checkpoint()
+    spark = requests.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bounds = block_bounds(good_lines, "seq", n)
+    work = with_blocks(demand, "seq", bounds).repartitionByRange(n, "_blk")
+    final, rounds = _decide(work, max_rounds)
+    accepted = final.where(F.col("st") == "A").select("seq").distinct()
+    acc_flag = accepted.withColumn("acc", F.lit(True))
 
     # Where each rejected basket first fails, given the accepted set.
-    acc_flag = accepted.withColumn("acc", F.lit(True))
-    probe = (
-        good_lines.groupBy("seq", "item_id").agg(F.sum("qty").alias("d"))
-        .join(acc_flag, "seq", "left")
-        .select("seq", "item_id", F.when(F.col("acc"), F.col("d")).otherwise(F.lit(0)).alias("acc_d"))
-    )
-    before = sum_before(probe, ["item_id"], "seq", {"low": "acc_d"}).select("seq", "item_id", "low")
     in_basket = Window.partitionBy("seq", "item_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     dyn = (
-        good_lines.join(before, ["seq", "item_id"], "left")
+        good_lines.join(final.select("seq", "item_id", "low"), ["seq", "item_id"], "left")
         .withColumn("prior", F.coalesce(F.sum("qty").over(in_basket), F.lit(0)))
         .withColumn("available", F.col("stock") - F.col("low") - F.col("prior"))
     )

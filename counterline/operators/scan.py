@@ -2,34 +2,61 @@
 
 A plain ``Window.partitionBy(key).orderBy(order)`` sends every row of a key to one
 task; a best-selling item can hold a third of all basket lines.  Here rows are
-range-partitioned on the order column into blocks, each block sums per key, the
-block totals (a few rows per key and block) get their own running sum, and the
+cut into blocks of consecutive ``order`` values, each block sums per key, the
+block totals (one row per key and block) get their own running sum, and the
 final value is that block offset plus the running sum inside the block.  No task
-ever holds more than one block of one key.
+holds more than one block of one key.
+
+Blocks come from approximate quantiles of the order column (a bounded list of
+``blocks`` numbers) and a deterministic bucketizer, so every consumer of the same
+rows sees the same block numbers, also when a stage is recomputed.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sum_before(df: DataFrame, keys: list[str], order: str, values: dict[str, str], blocks: int | None = None) -> DataFrame:
+def block_bounds(df: DataFrame, order: str, blocks: int) -> list[float]:
+    """Split points cutting ``order`` into about ``blocks`` equally filled ranges."""
+    if blocks <= 1:
+        return [float("-inf"), float("inf")]
+    probs = [i / blocks for i in range(1, blocks)]
+    cuts = sorted(set(df.approxQuantile(order, probs, 1.0 / (4 * blocks))))
+    return [float("-inf"), *cuts, float("inf")]
+
+
+def with_blocks(df: DataFrame, order: str, bounds: list[float], out: str = "_blk") -> DataFrame:
+    """Add the block number of each row (monotone in ``order``)."""
+    tmp = f"{out}_src"
+    b = Bucketizer(splits=bounds, inputCol=tmp, outputCol=out)
+    return b.transform(df.withColumn(tmp, F.col(order).cast("double"))).drop(tmp).withColumn(out, F.col(out).cast("int"))
+
+
+def sum_before(df: DataFrame, keys: list[str], order: str, values: dict[str, str],
+               block_col: str | None = None, blocks: int | None = None) -> DataFrame:
     """Add, for each ``out: value`` pair, the sum of ``value`` over rows with the same ``keys``
     and a strictly smaller ``order`` (an integral column).  Rows tied on ``order`` do not
-    count each other."""
-    spark = df.sparkSession
-    n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, order).withColumn("_blk", F.spark_partition_id())
-    block_totals = ranged.groupBy("_blk", *keys).agg(*[F.sum(v).alias(f"_bt_{o}") for o, v in values.items()])
-    across = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    count each other.  ``block_col`` names precomputed block numbers; otherwise they
+    are derived here."""
+    if block_col is None:
+        n = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = with_blocks(df, order, block_bounds(df, order, n), "_blk")
+        block_col, drop_block = "_blk", True
+    else:
+        drop_block = False
+    block_totals = df.groupBy(block_col, *keys).agg(*[F.sum(v).alias(f"_bt_{o}") for o, v in values.items()])
+    across = Window.partitionBy(*keys).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = block_totals.select(
-        "_blk", *keys, *[F.sum(f"_bt_{o}").over(across).alias(f"_off_{o}") for o in values]
+        block_col, *keys, *[F.sum(f"_bt_{o}").over(across).alias(f"_off_{o}") for o in values]
     )
-    inside = Window.partitionBy("_blk", *keys).orderBy(F.col(order)).rangeBetween(Window.unboundedPreceding, -1)
-    within = ranged.select("*", *[F.sum(v).over(inside).alias(f"_in_{o}") for o, v in values.items()])
-    joined = within.join(offsets, ["_blk", *keys], "left")
+    inside = Window.partitionBy(block_col, *keys).orderBy(F.col(order)).rangeBetween(Window.unboundedPreceding, -1)
+    within = df.select("*", *[F.sum(v).over(inside).alias(f"_in_{o}") for o, v in values.items()])
+    joined = within.join(offsets, [block_col, *keys], "left")
+    keep = [c for c in df.columns if not (drop_block and c == block_col)]
     return joined.select(
-        *[c for c in df.columns],
+        *keep,
         *[(F.coalesce(F.col(f"_off_{o}"), F.lit(0)) + F.coalesce(F.col(f"_in_{o}"), F.lit(0))).alias(o) for o in values],
     )
