@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from counterline.operators import inventory, listings, reports
+from counterline.operators import changes, checkout, inventory, listings, reports
+from counterline.session import scratch_path
+from counterline.sources import sinks
 from counterline.sources.tables import Shop
 
 # Default report parameters: the reporting day and the date range of range reports.
@@ -159,3 +161,132 @@ def location_by_id_job(spark: SparkSession, root: str) -> DataFrame:
 
 def user_by_email_job(spark: SparkSession, root: str) -> DataFrame:
     return listings.user_by_email(Shop(spark, root).users, EMAILS)
+
+
+# ---------------------------------------------------------------------------------------------
+# Table changes and checkout: outcomes are written to a fresh folder under the session's
+# checkpoint root, published together, and the returned frame is read back from it.
+
+def _commit(spark: SparkSession, label: str, frames: dict[str, DataFrame]) -> dict[str, str]:
+    return sinks.commit_together(frames, scratch_path(spark, label))
+
+
+def _change_job(spark: SparkSession, label: str, result: changes.ChangeResult) -> DataFrame:
+    paths = _commit(spark, label, {"table": result.table, "returning": result.returning, "rejected": result.rejected})
+    return spark.read.parquet(paths["table"])
+
+
+def items_insert_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return _change_job(spark, "items_insert", changes.items_insert(shop.items, shop.requests))
+
+
+def items_patch_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return _change_job(spark, "items_patch", changes.items_patch(shop.items, shop.requests))
+
+
+def items_delete_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return _change_job(spark, "items_delete", changes.items_delete(shop.items, shop.requests))
+
+
+def offers_insert_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return _change_job(spark, "offers_insert", changes.offers_insert(shop.offers, shop.requests))
+
+
+def offers_decide_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return _change_job(spark, "offers_decide", changes.offers_decide(shop.offers, shop.requests))
+
+
+def users_insert_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return _change_job(spark, "users_insert", changes.users_insert(shop.users, shop.requests))
+
+
+def users_register_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return _change_job(spark, "users_register", changes.users_register(shop.users, shop.requests))
+
+
+def users_patch_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return _change_job(spark, "users_patch", changes.users_patch(shop.users, shop.requests))
+
+
+def users_delete_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return _change_job(spark, "users_delete", changes.users_delete(shop.users, shop.requests))
+
+
+def locations_insert_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return _change_job(spark, "locations_insert", changes.locations_insert(shop.locations, shop.requests))
+
+
+def locations_rename_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return _change_job(spark, "locations_rename", changes.locations_rename(shop.locations, shop.requests))
+
+
+def locations_delete_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return _change_job(spark, "locations_delete",
+                       changes.locations_delete(shop.locations, shop.sales, shop.items, shop.requests))
+
+
+def settings_upsert_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return _change_job(spark, "settings_upsert", changes.settings_upsert(shop.settings, shop.requests))
+
+
+def _checkout_run(spark: SparkSession, root: str, legacy: bool = False) -> tuple[checkout.CheckoutResult, dict]:
+    """Decide all sale requests once, then write stock, sales and rejections together."""
+    shop = Shop(spark, root)
+    result = checkout.checkout(shop.items, shop.requests, legacy=legacy, sales=shop.sales)
+    decisions = checkout.legacy_decisions(result) if legacy else checkout.checkout_decisions(result)
+    rejected = decisions.where(decisions["status"] != "accepted")
+    paths = _commit(spark, "checkout_legacy" if legacy else "checkout", {
+        "stock": result.stock, "sales": result.sales, "decisions": decisions, "rejected": rejected,
+    })
+    return result, paths
+
+
+def checkout_batch_job(spark: SparkSession, root: str) -> DataFrame:
+    _, paths = _checkout_run(spark, root)
+    return spark.read.parquet(paths["decisions"])
+
+
+def stock_after_checkout_job(spark: SparkSession, root: str) -> DataFrame:
+    _, paths = _checkout_run(spark, root)
+    return spark.read.parquet(paths["stock"])
+
+
+def sales_append_job(spark: SparkSession, root: str) -> DataFrame:
+    _, paths = _checkout_run(spark, root)
+    return spark.read.parquet(paths["sales"])
+
+
+def checkout_legacy_job(spark: SparkSession, root: str) -> DataFrame:
+    _, paths = _checkout_run(spark, root, legacy=True)
+    return spark.read.parquet(paths["decisions"])
+
+
+def stock_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    result, paths = _checkout_run(spark, root)
+    written = checkout.CheckoutResult(decisions=result.decisions, accepted_lines=result.accepted_lines,
+                                      stock=spark.read.parquet(paths["stock"]), sales=result.sales,
+                                      rounds=result.rounds)
+    return checkout.stock_reconciliation(shop.items, written)
+
+
+def sales_validate_job(spark: SparkSession, root: str) -> DataFrame:
+    return checkout.sales_validate(Shop(spark, root).requests)
+
+
+def stock_check_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return checkout.stock_check(shop.requests, shop.items)

@@ -64,9 +64,10 @@ def _items_array(v: Column) -> Column:
 def header_status(v: Column, check_role: bool = True) -> Column:
     """The first failing header rule of a sale request body (VARIANT), or NULL."""
     arr = _items_array(v)
-    status = F.when(F.lit(check_role) & _role_forbidden(), F.lit("forbidden"))
+    status = (F.when(_role_forbidden(), F.lit("forbidden")).when(~J.is_object(v), F.lit("bad_body")) if check_role
+              else F.when(~J.is_object(v), F.lit("bad_body")))
     return (
-        status.when(~J.is_object(v), F.lit("bad_body"))
+        status
         .when(F.coalesce(F.size(arr), F.lit(0)) == 0, F.lit("no_items"))
         .when(~J.truthy(J.field(v, "total")) | ~J.truthy(J.field(v, "payment_method")), F.lit("no_total_or_method"))
         .when(~J.truthy(J.field(v, "location_id")) | ~J.truthy(J.field(v, "served_by_cashier_id")),

@@ -106,3 +106,206 @@ def serial_checkout(requests, stock):
             result = ("accepted", None, None, None, None)
         out[seq] = result
     return out, left
+
+
+JS_BLANK = re.compile("^[\\s\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\ufeff]*$")
+NUMBER = re.compile(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
+
+
+def cast(v, dtype):
+    """A JSON value cast to a column type; raises ValueError when it cannot be."""
+    if v is None:
+        return None
+    if dtype == "string":
+        return text(v)
+    t = text(v)
+    if dtype in ("int", "bigint"):
+        if t is None or not WHOLE.match(t):
+            raise ValueError(t)
+        n = int(t.strip())
+        if dtype == "int" and not -2**31 <= n < 2**31:
+            raise ValueError(t)
+        return n
+    if dtype.startswith("decimal"):
+        if t is None or not NUMBER.match(t):
+            raise ValueError(t)
+        p, s = (int(x) for x in dtype[8:-1].split(","))
+        try:
+            d = Decimal(t.strip()).quantize(Decimal(1).scaleb(-s))
+        except InvalidOperation as e:
+            raise ValueError(t) from e
+        if abs(d) >= Decimal(10) ** (p - s):
+            raise ValueError(t)
+        return d
+    raise AssertionError(dtype)
+
+
+def castable(v, dtype) -> bool:
+    try:
+        cast(v, dtype)
+        return True
+    except ValueError:
+        return False
+
+
+def _sorted(reqs, kind):
+    return sorted((r for r in reqs if r["kind"] == kind), key=lambda r: r["seq"])
+
+
+def serial_items_insert(items, reqs, fields, base):
+    out, rej = dict(items), {}
+    for r in _sorted(reqs, "item_create"):
+        b = parse(r["body"])
+        if r["actor_role"] != "admin":
+            rej[r["seq"]] = 403
+            continue
+        if not isinstance(b, dict) or not truthy(get(b, "name")) or not truthy(get(b, "price")):
+            rej[r["seq"]] = 400
+            continue
+        if any(truthy(get(b, f)) and not castable(get(b, f), t) for f, t in fields.items()):
+            rej[r["seq"]] = 400
+            continue
+        row = {f: (cast(get(b, f), t) if truthy(get(b, f)) else None) for f, t in fields.items()}
+        row["name"] = text(get(b, "name"))
+        row["description"] = row["description"] if truthy(get(b, "description")) else ""
+        row["quantity"] = row["quantity"] if truthy(get(b, "quantity")) else 0
+        row["id"] = base + r["seq"]
+        row["created_at"] = r["ts"]
+        out[row["id"]] = row
+    return out, rej
+
+
+def serial_patch(table, reqs, kind, fields, role_check=None):
+    out, rej = {k: dict(v) for k, v in table.items()}, {}
+    for r in _sorted(reqs, kind):
+        b = parse(r["body"])
+        if r["actor_role"] != "admin":
+            rej[r["seq"]] = 403
+            continue
+        if not isinstance(b, dict):
+            rej[r["seq"]] = 400
+            continue
+        if role_check and "role" in b and b["role"] not in ("admin", "cashier"):
+            rej[r["seq"]] = 400
+            continue
+        present = [f for f in fields if f in b]
+        if not present or any(b[f] is not None and not castable(b[f], fields[f]) for f in present):
+            rej[r["seq"]] = 400
+            continue
+        if r["target_id"] not in out:
+            rej[r["seq"]] = 404
+            continue
+        for f in present:
+            out[r["target_id"]][f] = cast(b[f], fields[f])
+    return out, rej
+
+
+def serial_delete(table, reqs, kind):
+    out, rej = dict(table), {}
+    for r in _sorted(reqs, kind):
+        if r["actor_role"] != "admin":
+            rej[r["seq"]] = 403
+        elif r["target_id"] not in out:
+            rej[r["seq"]] = 404
+        else:
+            del out[r["target_id"]]
+    return out, rej
+
+
+def serial_users_add(users, reqs, kind, base, open_registration):
+    out, rej = dict(users), {}
+    held = {u["email"] for u in users.values() if u["email"] is not None}
+    for r in _sorted(reqs, kind):
+        b = parse(r["body"])
+        if not open_registration and r["actor_role"] != "admin":
+            rej[r["seq"]] = 403
+            continue
+        if not isinstance(b, dict) or not all(truthy(get(b, f)) for f in ("email", "password", "role")):
+            rej[r["seq"]] = 400
+            continue
+        if not open_registration and b["role"] not in ("admin", "cashier"):
+            rej[r["seq"]] = 400
+            continue
+        email = text(b["email"])
+        if email in held:
+            rej[r["seq"]] = 409
+            continue
+        held.add(email)
+        out[base + r["seq"]] = {"id": base + r["seq"], "email": email, "role": text(b["role"]),
+                                "name": text(b["name"]) if truthy(get(b, "name")) else None,
+                                "surname": text(b["surname"]) if truthy(get(b, "surname")) else None,
+                                "created_at": r["ts"]}
+    return out, rej
+
+
+def _bad_name(b):
+    return not isinstance(b, dict) or not isinstance(get(b, "name"), str) or bool(JS_BLANK.match(b["name"]))
+
+
+def serial_locations_insert(locs, reqs, base):
+    out, rej = dict(locs), {}
+    for r in _sorted(reqs, "location_create"):
+        b = parse(r["body"])
+        if r["actor_role"] != "admin":
+            rej[r["seq"]] = 403
+        elif _bad_name(b):
+            rej[r["seq"]] = 400
+        elif b["name"] in out.values():
+            rej[r["seq"]] = 409
+        else:
+            out[base + r["seq"]] = b["name"]
+    return out, rej
+
+
+def serial_locations_rename(locs, reqs):
+    out, rej = dict(locs), {}
+    for r in _sorted(reqs, "location_rename"):
+        b = parse(r["body"])
+        if r["actor_role"] != "admin":
+            rej[r["seq"]] = 403
+        elif _bad_name(b):
+            rej[r["seq"]] = 400
+        elif any(n == b["name"] and i != r["target_id"] for i, n in out.items()):
+            rej[r["seq"]] = 409
+        elif r["target_id"] not in out:
+            rej[r["seq"]] = 404
+        else:
+            out[r["target_id"]] = b["name"]
+    return out, rej
+
+
+def serial_locations_delete(locs, sale_locations, item_locations, reqs):
+    out, rej = dict(locs), {}
+    for r in _sorted(reqs, "location_delete"):
+        t = r["target_id"]
+        if r["actor_role"] != "admin":
+            rej[r["seq"]] = 403
+        elif t in sale_locations:
+            rej[r["seq"]] = 409
+        elif t in item_locations:
+            rej[r["seq"]] = 409
+        elif t not in out:
+            rej[r["seq"]] = 404
+        else:
+            del out[t]
+    return out, rej
+
+
+def serial_offers_decide(offers, reqs):
+    out, rej = {k: dict(v) for k, v in offers.items()}, {}
+    for r in _sorted(reqs, "offer_decide"):
+        b = parse(r["body"])
+        if r["actor_role"] != "admin":
+            rej[r["seq"]] = 403
+            continue
+        if (not isinstance(b, dict) or not truthy(get(b, "offer_id"))
+                or get(b, "status") not in ("approved", "rejected")):
+            rej[r["seq"]] = 400
+            continue
+        oid = whole(b["offer_id"])
+        if oid not in out:
+            rej[r["seq"]] = 404
+            continue
+        out[oid]["status"] = b["status"]
+        out[oid]["updated_at"] = r["ts"]
+    return out, rej
