@@ -8,10 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from counterline.operators import changes, checkout, inventory, listings, reports
-from counterline.session import scratch_path
-from counterline.sources import sinks
-from counterline.sources.tables import Shop
+from counterline import schemas
+from counterline.functions.baskets import basket_pack
+from counterline.operators import changes, checkout, images, inventory, listings, reports
+from counterline.operators import requests as requests_ops
+from counterline.plans import dashboards, exports
+from counterline.session import ensure_dir, scratch_path
+from counterline.sources import ingest, sinks
+from counterline.sources.ingest import read_declared
+from counterline.sources.tables import Shop, table_path
 
 # Default report parameters: the reporting day and the date range of range reports.
 AS_OF = "2025-12-18"
@@ -290,3 +295,78 @@ def sales_validate_job(spark: SparkSession, root: str) -> DataFrame:
 def stock_check_job(spark: SparkSession, root: str) -> DataFrame:
     shop = Shop(spark, root)
     return checkout.stock_check(shop.requests, shop.items)
+
+
+# ---------------------------------------------------------------------------------------------
+# Baskets, payments, requests, images, ingest, nested reports and exports
+
+IMAGE_BASE_URL = "https://images.example.com"
+
+
+def basket_pack_job(spark: SparkSession, root: str) -> DataFrame:
+    return basket_pack(reports.sale_lines(Shop(spark, root).sales))
+
+
+def payment_normalize_job(spark: SparkSession, root: str) -> DataFrame:
+    return requests_ops.payment_normalize(Shop(spark, root).sales)
+
+
+def requests_authorize_job(spark: SparkSession, root: str) -> DataFrame:
+    return requests_ops.requests_authorize(Shop(spark, root).requests)
+
+
+def request_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Typed request table written with its raw body; unparsable bodies also go to quarantine."""
+    typed = requests_ops.request_ingest(read_declared(spark, table_path(root, "change_requests"), schemas.REQUESTS))
+    paths = _commit(spark, "request_ingest", {
+        "requests": typed,
+        "quarantine": typed.where(~typed["parsed_ok"]).select("seq", "ts", "kind", "body"),
+    })
+    return spark.read.parquet(paths["requests"]).drop("body")
+
+
+def images_validate_job(spark: SparkSession, root: str) -> DataFrame:
+    return images.images_validate(Shop(spark, root).uploads)
+
+
+def image_intake_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    out = images.image_intake(shop.uploads, shop.items, IMAGE_BASE_URL)
+    paths = _commit(spark, "image_intake", out)
+    return spark.read.parquet(paths["items"]).select("id", "image_url")
+
+
+def sales_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    folder = scratch_path(spark, "sales_ingest")
+    return ingest.sales_ingest(spark, table_path(root, "pos_sales"), f"{folder}/sales", f"{folder}/quarantine")
+
+
+def dashboard_report_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    row = dashboards.dashboard(shop.sales, shop.items, shop.settings, AS_OF)
+    path = sinks.report_json(row, scratch_path(spark, "dashboard"))
+    return spark.read.schema(row.schema).json(path)
+
+
+def sales_range_report_job(spark: SparkSession, root: str) -> DataFrame:
+    row = dashboards.sales_report(Shop(spark, root).sales, START, END)
+    path = sinks.report_json(row, scratch_path(spark, "sales_report"))
+    return spark.read.schema(row.schema).json(path)
+
+
+def sales_csv_export_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    rows = exports.sales_export_rows(shop.sales, shop.users, START, END)
+    folder = scratch_path(spark, "export")
+    ensure_dir(folder)
+    exports.sales_export_csv(rows, folder, START, END)
+    return rows
+
+
+def sales_export_verbatim_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    lines = exports.verbatim_lines(exports.sales_export_rows(shop.sales, shop.users, START, END))
+    folder = scratch_path(spark, "export_verbatim")
+    ensure_dir(folder)
+    exports.sales_export_verbatim(lines, folder, START, END)
+    return lines

@@ -54,7 +54,16 @@ def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
+def local_path(path: str) -> str:
+    """A ``file:`` URI (or plain path) as a path the local file system accepts."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
+
+
 def ensure_dir(path: str) -> None:
     """Create a local folder; remote stores create prefixes on write."""
     if is_local_path(path):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+        os.makedirs(local_path(path), exist_ok=True)

@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from counterline.session import is_local_path
+from counterline.session import is_local_path, local_path
 
 MARKER = "_COMMITTED"
 
@@ -34,7 +34,8 @@ def table_write(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 def _write_marker(spark: SparkSession, folder: str, parts: list[str]) -> None:
     body = json.dumps({"parts": parts})
     if is_local_path(folder):
-        local = folder.replace("file:", "")
+        local = local_path(folder)
+        os.makedirs(local, exist_ok=True)
         with open(os.path.join(local, MARKER), "w", encoding="utf-8") as fh:
             fh.write(body)
     else:
@@ -55,7 +56,7 @@ def commit_together(frames: dict[str, DataFrame], folder: str) -> dict[str, str]
 
 
 def is_committed(folder: str) -> bool:
-    return os.path.exists(os.path.join(folder.replace("file:", ""), MARKER))
+    return os.path.exists(os.path.join(local_path(folder), MARKER))
 
 
 def report_json(df: DataFrame, path: str) -> str:
