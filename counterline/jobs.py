@@ -7,16 +7,18 @@ default to the values below; call the operators directly for other values.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from counterline import schemas
 from counterline.functions.baskets import basket_pack
 from counterline.operators import changes, checkout, images, inventory, listings, reports
 from counterline.operators import requests as requests_ops
-from counterline.plans import dashboards, exports
+from counterline.plans import dashboards, exports, replay
 from counterline.session import ensure_dir, scratch_path
 from counterline.sources import ingest, sinks
 from counterline.sources.ingest import read_declared
 from counterline.sources.tables import Shop, table_path
+from counterline.streaming import batches, checkout_stream, ingest_stream, totals
 
 # Default report parameters: the reporting day and the date range of range reports.
 AS_OF = "2025-12-18"
@@ -370,3 +372,77 @@ def sales_export_verbatim_job(spark: SparkSession, root: str) -> DataFrame:
     ensure_dir(folder)
     exports.sales_export_verbatim(lines, folder, START, END)
     return lines
+
+
+# ---------------------------------------------------------------------------------------------
+# Streams (run to completion over the files present, then read back) and the full replay
+
+
+def _stream_folders(spark: SparkSession, label: str) -> tuple[str, str]:
+    folder = scratch_path(spark, label)
+    return f"{folder}/out", f"{folder}/checkpoint"
+
+
+def sales_totals_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = _stream_folders(spark, "sales_totals_stream")
+    agg = totals.sales_totals(batches.table_stream(spark, root, "pos_sales"))
+    totals.run_merged_aggregate(spark, agg, ["day", "payment_method", "payment_bank"], out, ck).awaitTermination()
+    return totals.latest_snapshot(spark, out).select("day", "payment_method", "payment_bank",
+                                                    "transaction_count", "revenue")
+
+
+def product_sales_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = _stream_folders(spark, "product_sales_stream")
+    agg = totals.product_month_sales(batches.table_stream(spark, root, "pos_sales"))
+    totals.run_merged_aggregate(spark, agg, ["month", "product_id", "product_name"], out, ck).awaitTermination()
+    return totals.latest_snapshot(spark, out).select("month", "product_id", "product_name", "total_sold", "revenue")
+
+
+def sales_ingest_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = _stream_folders(spark, "sales_ingest_stream")
+    ingest_stream.run_sales_ingest_stream(spark, batches.table_stream(spark, root, "pos_sales"), out,
+                                          ck).awaitTermination()
+    return ingest_stream.ingested_table(spark, out)
+
+
+def _max_sale_id(shop: Shop) -> int:
+    return shop.sales.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+
+
+def checkout_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    out, ck = _stream_folders(spark, "checkout_stream")
+    checkout_stream.run_checkout_stream(spark, batches.table_stream(spark, root, "change_requests"), shop.items,
+                                        _max_sale_id(shop), out, ck).awaitTermination()
+    return checkout_stream.all_decisions(spark, out)
+
+
+def low_stock_alerts_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    out, ck = _stream_folders(spark, "low_stock_alerts_stream")
+    threshold = inventory.current_threshold(shop.settings)
+    checkout_stream.run_checkout_stream(spark, batches.table_stream(spark, root, "change_requests"), shop.items,
+                                        _max_sale_id(shop), out, ck, threshold=threshold).awaitTermination()
+    return checkout_stream.current_alerts(spark, out, shop.items, threshold)
+
+
+def item_changes_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    out, ck = _stream_folders(spark, "item_changes_stream")
+    id_base = shop.items.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    checkout_stream.run_item_changes_stream(spark, batches.table_stream(spark, root, "change_requests"), shop.items,
+                                            id_base, out, ck).awaitTermination()
+    return checkout_stream.final_catalogue(spark, out, shop.items)
+
+
+def change_replay_job(spark: SparkSession, root: str) -> DataFrame:
+    """Replay all change kinds; writes every final snapshot together and returns their row counts."""
+    shop = Shop(spark, root)
+    snapshots = replay.change_replay(shop.sales, shop.items, shop.users, shop.locations, shop.offers,
+                                     shop.settings, shop.requests)
+    paths = _commit(spark, "change_replay", snapshots)
+    counts = None
+    for name, path in paths.items():
+        c = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
+        counts = c if counts is None else counts.unionByName(c)
+    return counts

@@ -644,3 +644,55 @@ def settings_upsert(settings: DataFrame, requests: DataFrame, id_base: int | Non
     new = j.select(*cols, F.col("_key").isNotNull().alias("_edited"))
     returning = new.where("_edited").drop("_edited").unionByName(inserted).dropDuplicates(["id"])
     return ChangeResult(table=new.drop("_edited"), returning=returning, rejected=_rejections(r))
+
+
+ITEM_KINDS = ["item_create", "item_update", "item_delete"]
+
+
+def item_changes(items: DataFrame, requests: DataFrame, id_base: int | None = None) -> ChangeResult:
+    """Item creations, edits and deletions interleaved in one batch, applied in ``seq`` order.
+
+    Each kind keeps its own rules.  Order across kinds is resolved per item from
+    when it exists: an item created at seq ``c`` (id ``id_base + c``) exists after
+    ``c``; it stops existing at the first accepted delete after it began.  An edit
+    is accepted only while its item exists, a delete only for the first delete in
+    that span; the rest are 404.  The last accepted edit of each field wins.
+    """
+    created = items_insert(items, requests, id_base=id_base)
+    base = F.lit(id_base).cast("bigint") if id_base is not None else _max_id(items)
+    added = created.returning.withColumn("_born", F.col("id") - base)
+    rows = items.withColumn("_born", F.lit(None).cast("bigint")).unionByName(added)
+    alive = rows.select(F.col("id").alias("_row"), "_born")
+
+    d = requests.where(F.col("kind") == "item_delete").select("seq", "actor_role", "target_id")
+    d = d.join(alive, d["target_id"] == alive["_row"], "left")
+    can_delete = ~_not_admin() & F.col("_row").isNotNull() & (F.col("_born").isNull() | (F.col("seq") > F.col("_born")))
+    died = d.where(can_delete).groupBy(F.col("target_id").alias("_t")).agg(F.min("seq").alias("_died"))
+    d = d.join(died, d["target_id"] == died["_t"], "left")
+    dstatus, dreason = _status((_not_admin(), 403, "admin role required"),
+                               (~F.coalesce(F.col("seq") == F.col("_died"), F.lit(False)), 404, "item not found"))
+    d = d.withColumn("status", dstatus).withColumn("reason", dreason)
+
+    u = _requests(requests, "item_update", list(ITEM_FIELDS))
+    any_field = F.lit(False)
+    bad_cast = F.lit(False)
+    for f, dtype in ITEM_FIELDS.items():
+        any_field = any_field | _present(f)
+        bad_cast = bad_cast | _uncastable(f, dtype)
+    u = u.join(alive, u["target_id"] == alive["_row"], "left").join(died, u["target_id"] == died["_t"], "left")
+    exists = (F.col("_row").isNotNull() & (F.col("_born").isNull() | (F.col("seq") > F.col("_born")))
+              & (F.col("_died").isNull() | (F.col("seq") < F.col("_died"))))
+    ustatus, ureason = _status(
+        (_not_admin(), 403, "admin role required"),
+        (~F.col("is_obj"), 400, "body is not a JSON object"),
+        (~any_field, 400, "no fields to update"),
+        (bad_cast, 400, "a value cannot be cast to its column type"),
+        (~exists, 404, "item not found"),
+    )
+    u = u.withColumn("status", ustatus).withColumn("reason", ureason)
+    patches = _last_values(u.where(F.col("status").isNull()), "target_id", ITEM_FIELDS)
+    patched, edited = _apply_patches(rows.drop("_born"), patches, ITEM_FIELDS)
+    gone = died.select(F.col("_t").alias("_gone"))
+    table = patched.join(gone, patched["id"] == gone["_gone"], "left_anti")
+    rejected = created.rejected.unionByName(_rejections(d)).unionByName(_rejections(u))
+    return ChangeResult(table=table, returning=edited.drop("_last_ts"), rejected=rejected)
