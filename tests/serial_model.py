@@ -309,3 +309,23 @@ def serial_offers_decide(offers, reqs):
         out[oid]["status"] = b["status"]
         out[oid]["updated_at"] = r["ts"]
     return out, rej
+
+
+def serial_item_changes(items, reqs, fields, base):
+    """Item creates, edits and deletes interleaved, applied one by one in seq order."""
+    out, rej = {k: dict(v) for k, v in items.items()}, {}
+    kinds = ("item_create", "item_update", "item_delete")
+    for r in sorted((r for r in reqs if r["kind"] in kinds), key=lambda r: r["seq"]):
+        if r["kind"] == "item_create":
+            added, bad = serial_items_insert({}, [r], fields, base)
+            rej.update(bad)
+            out.update(added)
+        elif r["kind"] == "item_update":
+            new, bad = serial_patch(out, [r], "item_update", fields)
+            rej.update(bad)
+            out = new
+        else:
+            new, bad = serial_delete(out, [r], "item_delete")
+            rej.update(bad)
+            out = new
+    return out, rej
