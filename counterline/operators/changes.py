@@ -459,16 +459,26 @@ def _rename_round(reqs: DataFrame, orig: DataFrame, ids_by_name: DataFrame) -> D
     rows = timeline.unionByName(probes.select("x", "seq", "name", F.lit(None).cast("string").alias("st"),
                                               F.lit(1).alias("probe")))
     w = Window.partitionBy("x").orderBy("seq", "probe").rowsBetween(Window.unboundedPreceding, -1)
+    w_name = Window.partitionBy("x", "name").orderBy("seq", "probe").rowsBetween(Window.unboundedPreceding, -1)
     acc = (F.col("probe") == 0) & (F.col("st") == "A")
+    und = (F.col("probe") == 0) & (F.col("st") == "U")
     rows = rows.select(
         "*",
         F.last(F.when(acc, F.col("name")), ignorenulls=True).over(w).alias("acc_name"),
         F.max(F.when(acc, F.col("seq"))).over(w).alias("acc_seq"),
-        F.max(F.when((F.col("probe") == 0) & (F.col("st") == "U"), F.col("seq"))).over(w).alias("und_seq"),
+        F.max(F.when(und, F.col("seq"))).over(w).alias("und_seq"),
+        F.max(F.when(und, F.col("seq"))).over(w_name).alias("und_same_name_seq"),
     )
     checked = rows.where(F.col("probe") == 1).join(orig, "x", "left")
-    certain = F.col("und_seq").isNull() | (F.col("acc_seq").isNotNull() & (F.col("und_seq") < F.col("acc_seq")))
-    holds = certain & (F.coalesce(F.col("acc_name"), F.col("orig_name")) == F.col("name"))
+    after_acc = F.col("acc_seq").isNull()
+    name_now = F.coalesce(F.col("acc_name"), F.col("orig_name"))
+    # x surely holds the name: it has it now and no undecided rename of x lies in between.
+    no_pending = F.col("und_seq").isNull() | (~after_acc & (F.col("und_seq") < F.col("acc_seq")))
+    holds = no_pending & F.coalesce(name_now == F.col("name"), F.lit(False))
+    # x surely does not hold it: it does not have it now and no undecided rename of x takes it.
+    may_take = F.col("und_same_name_seq").isNotNull() & (after_acc | (F.col("und_same_name_seq") > F.col("acc_seq")))
+    lacks = ~F.coalesce(name_now == F.col("name"), F.lit(False)) & ~may_take
+    certain = holds | lacks
     per_req = checked.groupBy("seq").agg(F.max(holds).alias("taken"), F.min(certain).alias("all_certain"))
     j = reqs.join(per_req, "seq", "left")
     st = (
