@@ -215,3 +215,78 @@ SELECT id, name FROM shop_locations WHERE id IN ({', '.join(str(i) for i in LOCA
 USER_BY_EMAIL = """
 SELECT id, email, role, name, surname FROM staff WHERE email IN ({})
 """.format(", ".join("'" + e.replace("'", "''") + "'" for e in EMAILS))
+
+PAYMENT_NORMALIZE = f"""
+SELECT id,
+       CASE WHEN payment_method = 'card' THEN 'card' ELSE 'cash' END AS payment_method,
+       CASE WHEN payment_method = 'card' AND payment_bank IS NOT NULL AND payment_bank <> '' THEN upper(payment_bank)
+       END AS payment_bank
+FROM {_D} s
+"""
+
+REQUESTS_AUTHORIZE = """
+SELECT seq, kind, actor_role,
+       coalesce(kind = 'user_register' OR actor_role = 'admin'
+                OR (actor_role = 'cashier' AND kind IN ('sale_create', 'offer_create')), false) AS allowed
+FROM change_requests
+"""
+
+IMAGES_VALIDATE = """
+SELECT seq, item_id,
+       mime_type IN ('image/jpeg', 'image/jpg', 'image/png', 'image/gif', 'image/webp') AND size_bytes <= 5242880
+         AS accepted,
+       CASE WHEN mime_type NOT IN ('image/jpeg', 'image/jpg', 'image/png', 'image/gif', 'image/webp') THEN 'bad_type'
+            WHEN size_bytes > 5242880 THEN 'too_large' END AS reason
+FROM image_uploads
+"""
+
+REQUEST_INGEST = """
+SELECT r.seq, r.ts, r.kind, r.actor_id, r.actor_role, r.target_id,
+       coalesce(json_type(CASE WHEN json_valid(r.body) THEN r.body END) = 'OBJECT', false) AS parsed_ok,
+       CASE WHEN json_type(CASE WHEN json_valid(r.body) THEN r.body END) = 'OBJECT'
+            THEN list_sort(list_distinct(json_keys(CASE WHEN json_valid(r.body) THEN r.body END))) END AS fields,
+       (SELECT max(e.seq) FROM change_requests e
+        WHERE e.kind = r.kind AND e.body = r.body AND e.actor_id IS NOT DISTINCT FROM r.actor_id
+          AND e.target_id IS NOT DISTINCT FROM r.target_id AND e.seq < r.seq
+          AND abs(epoch_us(e.ts) - epoch_us(r.ts)) <= 60000000) AS duplicate_of
+FROM change_requests r
+"""
+
+SALES_INGEST = f"""
+SELECT id, cashier_id, items, total, payment_method, payment_bank, location_id, served_by_cashier_id,
+       partner_cashier_id, created_at, {_UTC_DATE} AS sale_date,
+       coalesce(json_type(CASE WHEN json_valid(items) THEN items END) = 'ARRAY'
+                AND NOT EXISTS (SELECT 1 FROM unnest(CAST(json_extract(CASE WHEN json_valid(items) THEN items END,
+                                                                       '$[*]') AS JSON[])) t(el)
+                                WHERE json_type(el) <> 'OBJECT'), false) AS basket_ok
+FROM {_D} s
+"""
+
+_EXPORT_ELEMENT = """
+(CASE WHEN json_extract(el, '$.{f}') IS NULL THEN 'undefined'
+      WHEN json_type(el, '$.{f}') = 'NULL' THEN 'null'
+      ELSE json_extract_string(el, '$.{f}') END)
+"""
+
+SALES_CSV_EXPORT = f"""
+SELECT s.id AS ID, strftime(timezone('UTC', s.created_at), '%Y-%m-%dT%H:%M:%S.%gZ') AS Date, u.email AS Cashier,
+       s.payment_method AS Payment_Method,
+       CASE WHEN s.payment_bank IS NULL OR s.payment_bank = '' THEN 'N/A' ELSE s.payment_bank END AS Bank,
+       CAST(s.total AS VARCHAR) AS Total,
+       coalesce(CASE WHEN json_type(CASE WHEN json_valid(s.items) THEN s.items END) = 'ARRAY' THEN
+         (SELECT coalesce(string_agg({_EXPORT_ELEMENT.format(f='name')} || ' (' || {_EXPORT_ELEMENT.format(f='qty')} || ')',
+                                     '; ' ORDER BY pos), '')
+          FROM (SELECT unnest(CAST(json_extract(CASE WHEN json_valid(s.items) THEN s.items END, '$[*]') AS JSON[])) AS el,
+                       generate_subscripts(CAST(json_extract(CASE WHEN json_valid(s.items) THEN s.items END, '$[*]')
+                                                AS JSON[]), 1) AS pos))
+       END, '') AS Items
+FROM {_D} s JOIN staff u ON u.id = s.cashier_id
+WHERE s.created_at >= {_ts(START)} AND s.created_at <= {_ts(END)}
+ORDER BY s.created_at DESC, s.id DESC
+"""
+
+TOP_PRODUCTS_APPROX = f"""
+SELECT product_id, product_name, CAST(sum(qty) AS BIGINT) AS est_sold
+FROM ({_LINES.format(src=_D)}) l WHERE qty IS NOT NULL
+GROUP BY 1, 2 ORDER BY est_sold DESC, product_id ASC NULLS LAST, product_name ASC NULLS LAST LIMIT 10
+"""

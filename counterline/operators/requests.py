@@ -40,7 +40,7 @@ def request_ingest(requests: DataFrame, window_seconds: int = RETRY_WINDOW_SECON
     typed = requests.select(
         "seq", "ts", "kind", "actor_id", "actor_role", "target_id",
         parsed_ok.alias("parsed_ok"),
-        F.when(parsed_ok, F.array_sort(F.json_object_keys(F.col("body")))).alias("fields"),
+        F.when(parsed_ok, F.array_sort(F.array_distinct(F.json_object_keys(F.col("body"))))).alias("fields"),
         "body",
     )
     bucket = F.floor(F.unix_seconds(F.col("ts")) / window_seconds)

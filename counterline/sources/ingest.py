@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from counterline import schemas
 from counterline.functions import jsonfields as J
 from counterline.operators.sales import distinct_sales
+from counterline.session import apply_required_settings
 
 INGESTED_COLUMNS = [*schemas.SALE_COLUMNS, "sale_date", "basket_ok"]
 
@@ -21,6 +22,7 @@ def read_declared(spark: SparkSession, path: str, schema) -> DataFrame:
 
     The check reads only the file footers.  Extra columns in the files are ignored.
     """
+    apply_required_settings(spark)
     found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     problems = [f"{f.name}: expected {f.dataType.simpleString()}, found "
                 f"{found[f.name].simpleString() if f.name in found else 'nothing'}"

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from counterline import schemas
+from counterline.session import apply_required_settings
 
 
 def table_path(root: str, name: str) -> str:
@@ -21,6 +22,7 @@ def table_scan(spark: SparkSession, name: str, source: str, fmt: str = "parquet"
     the usual partitioning options (partitionColumn, lowerBound, upperBound,
     numPartitions) so the read is split across executors.
     """
+    apply_required_settings(spark)
     schema = schemas.TABLES[name]
     if fmt == "jdbc":
         df = spark.read.format("jdbc").option("url", source).option("dbtable", options.pop("dbtable", name))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterline import schemas
-from counterline.session import is_local_path, local_path
+from counterline.session import apply_required_settings, is_local_path, local_path
 from counterline.sources.tables import table_path
 
 
@@ -25,6 +25,7 @@ def table_stream(spark: SparkSession, source: str, name: str, max_files_per_trig
     ``source/<name>.parquet`` may be a folder that receives new files, or the files
     ``source/<name>*.parquet`` side by side.
     """
+    apply_required_settings(spark)
     path = table_path(source, name)
     if not (is_local_path(path) and os.path.isdir(local_path(path))):
         path = f"{source.rstrip('/')}/{name}*.parquet"

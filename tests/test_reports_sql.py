@@ -24,3 +24,15 @@ def test_job_matches_sql(spark, data, name, ordered):
     root = folder(data)
     df = getattr(jobs, f"{name}_job")(spark, root)
     assert_same_rows(df, duck(root), getattr(jobs_sql, name.upper()), ordered=ordered)
+
+
+MORE = [("payment_normalize", False), ("requests_authorize", False), ("images_validate", False),
+        ("request_ingest", False), ("sales_ingest", False), ("sales_csv_export", True), ("top_products_approx", True)]
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,ordered", MORE)
+def test_more_jobs_match_sql(spark, data, name, ordered):
+    root = folder(data)
+    df = getattr(jobs, f"{name}_job")(spark, root)
+    assert_same_rows(df, duck(root), getattr(jobs_sql, name.upper()), ordered=ordered)
