@@ -153,11 +153,69 @@ def _materialize(df: DataFrame) -> DataFrame:
     return out
 
 
+# Rows (basket lines on contended items) up to which the undecided remainder is finished by one
+# serial pass; above it the distributed rounds continue.
+RESIDUAL_ROWS = 200_000
+
+
+def _finish_serially(work: DataFrame) -> DataFrame:
+    """Decide the remaining undecided baskets with one ordered pass over the rows that matter.
+
+    For each item touched by an undecided basket, only rows from its earliest
+    undecided basket on are replayed; accepted demand before that point is folded
+    into the item's stock.  Returns (seq, st) for the baskets still undecided.
+    """
+    und = work.where(F.col("st") == "U")
+    first_u = und.groupBy("item_id").agg(F.min("seq").alias("first_u"))
+    w = work.join(first_u, "item_id")
+    folded = (w.where((F.col("seq") < F.col("first_u")) & (F.col("st") == "A"))
+              .groupBy("item_id").agg(F.sum("d").alias("taken")))
+    start = first_u.join(folded, "item_id", "left").join(
+        work.select("item_id", "stock").distinct(), "item_id").select(
+        "item_id", (F.col("stock") - F.coalesce(F.col("taken"), F.lit(0))).alias("left"))
+    rows = w.where((F.col("seq") >= F.col("first_u")) & (F.col("st") != "R")).select("seq", "item_id", "d", "st")
+    tagged = rows.select(F.lit(0).alias("g"), "seq", "item_id", "d", "st", F.lit(None).cast("bigint").alias("left"))
+    tagged = tagged.unionByName(start.select(F.lit(0).alias("g"), F.lit(None).cast("bigint").alias("seq"), "item_id",
+                                             F.lit(None).cast("bigint").alias("d"), F.lit(None).cast("string").alias("st"),
+                                             "left"))
+
+    def replay(pdf):
+        import pandas as pd
+
+        stock_rows = pdf[pdf["seq"].isna()]
+        left = dict(zip(stock_rows["item_id"].tolist(), stock_rows["left"].tolist()))
+        lines = pdf[pdf["seq"].notna()].sort_values("seq", kind="stable")
+        seqs = lines["seq"].astype("int64").tolist()
+        items, ds, sts = lines["item_id"].tolist(), lines["d"].tolist(), lines["st"].tolist()
+        out_seq, out_st = [], []
+        i, n = 0, len(seqs)
+        while i < n:
+            j = i
+            while j < n and seqs[j] == seqs[i]:
+                j += 1
+            if sts[i] == "A":
+                ok = True
+            else:
+                ok = all(left[items[k]] >= ds[k] for k in range(i, j))
+                out_seq.append(seqs[i])
+                out_st.append("A" if ok else "R")
+            if ok:
+                for k in range(i, j):
+                    left[items[k]] -= ds[k]
+            i = j
+        return pd.DataFrame({"seq": pd.Series(out_seq, dtype="int64"), "st": pd.Series(out_st, dtype="object")})
+
+    return tagged.groupBy("g").applyInPandas(replay, "seq bigint, st string")
+
+
 def _decide(work: DataFrame, max_rounds: int) -> tuple[DataFrame, int]:
     """Run rounds until no basket is undecided; returns the final working table and round count.
 
-    The final table carries ``low`` (units taken by earlier accepted baskets) for
-    every line, which places the first failing line of each rejected basket.
+    After each round, when the rows of the contended items (from their earliest
+    undecided basket on) number at most ``RESIDUAL_ROWS``, the remainder is decided
+    by one ordered pass instead of further rounds.  The final table carries
+    ``low`` (units taken by earlier accepted baskets) for every line, which places
+    the first failing line of each rejected basket.
     """
     rounds = 0
     cols = ["seq", "item_id", "d", "stock", "_blk", "st"]
@@ -169,6 +227,13 @@ def _decide(work: DataFrame, max_rounds: int) -> tuple[DataFrame, int]:
         if rounds >= max_rounds:
             raise CheckoutDidNotConverge(f"{undecided} basket lines still undecided after {rounds} rounds")
         rounds += 1
+        contended = work.join(work.where(F.col("st") == "U").groupBy("item_id").agg(F.min("seq").alias("first_u")),
+                              "item_id").where(F.col("seq") >= F.col("first_u")).count()
+        if contended <= RESIDUAL_ROWS:
+            decided = _finish_serially(work.select(*cols)).withColumnRenamed("st", "st_final")
+            settled = (work.select(*cols).join(decided, "seq", "left")
+                       .select(*[F.coalesce("st_final", "st").alias("st") if c == "st" else F.col(c) for c in cols]))
+            return _materialize(_step(settled)), rounds
         work = _materialize(_step(work.select(*cols)))
 
 
@@ -192,10 +257,10 @@ def checkout(items: DataFrame, requests: DataFrame, legacy: bool = False, max_ro
                          F.col("quantity").isNull().alias("stock_null"))
     lines = _lines(ok_req, legacy).join(stock, "item_id", "left").withColumn("known", F.col("stock").isNotNull())
     unknown_status = "insufficient_stock" if legacy else "unknown_item"
-    lines = lines.withColumn(
+    lines = _materialize(lines.withColumn(
         "sstatus",
         F.when(~F.col("valid"), F.lit("invalid_line")).when(~F.col("known"), F.lit(unknown_status)),
-    ).checkpoint()
+    ))
     statically_bad = lines.where(F.col("sstatus").isNotNull()).select("seq", F.lit(True).alias("bad"))
     good_lines = lines.where(F.col("sstatus").isNull())
     if legacy:

@@ -70,3 +70,16 @@ def test_basket_ties_items_together(spark):
 def test_short_first_line_outranks_invalid_second(spark):
     decided, _ = _decide(spark, {1: 1}, [_sale(1, [{"id": 1, "qty": 2}, {"id": 1, "qty": 0}])])
     assert decided[0][:2] == ("insufficient_stock", 0)
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_rounds_alone_equal_serial_replay(spark, data, monkeypatch):
+    """With the serial finish disabled, the distributed rounds alone reach the same decisions."""
+    monkeypatch.setattr(C, "RESIDUAL_ROWS", -1)
+    shop = Shop(spark, folder(data))
+    result = C.checkout(shop.items, shop.requests, sales=shop.sales)
+    got = {r.seq: (r.status, r.line_pos, r.item_id, r.available, r.requested)
+           for r in C.checkout_decisions(result).collect()}
+    want, _ = _serial_for(shop)
+    assert got == want
+    assert result.rounds >= 1
