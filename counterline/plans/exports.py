@@ -2,8 +2,9 @@
 
 Rows are built on executors (basket text rendered with ``transform`` and
 ``array_join``), range-partitioned by the export order, and written by executors;
-nothing passes through the Spark driver.  A one-file export is requested with
-``single_file=True``: that final merge runs in one task by definition.
+nothing passes through the Spark driver.  For a one-file export the sort still
+runs in parallel: the sorted parts are checkpointed first, and only the final
+streaming of those parts into one file runs in a single task.
 """
 
 from __future__ import annotations
@@ -79,7 +80,10 @@ def sales_export_csv(rows: DataFrame, folder: str, start, end, single_file: bool
     the parts (one per partition, in order).
     """
     out = rows.withColumnRenamed("Payment_Method", "Payment Method")
-    w = (out.coalesce(1) if single_file else out).write.mode("overwrite").option("header", "true") \
+    if single_file:
+        # Sort in parallel and keep the sorted parts; one writer then only streams them in order.
+        out = out.checkpoint().coalesce(1)
+    w = out.write.mode("overwrite").option("header", "true") \
         .option("quote", '"').option("escape", '"').option("quoteAll", "false") \
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false") \
         .option("emptyValue", '""')
@@ -110,7 +114,8 @@ def sales_export_verbatim(lines: DataFrame, folder: str, start, end) -> str:
     """Write the lines joined by line feeds with no final newline, as one text file."""
     name = export_name(start, end)
     tmp = os.path.join(folder, f".{name}.parts")
-    lines.orderBy("line_no").select("line").coalesce(1).write.mode("overwrite").option("lineSep", "\n").text(tmp)
+    ordered = lines.orderBy("line_no").select("line").checkpoint()
+    ordered.coalesce(1).write.mode("overwrite").option("lineSep", "\n").text(tmp)
     target = _single_file(tmp, os.path.join(folder, name))
     with open(target, "rb+") as fh:
         fh.seek(0, os.SEEK_END)
