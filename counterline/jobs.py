@@ -78,6 +78,15 @@ def cashier_performance_report_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.cashier_performance(shop.users, shop.sales, START, END)
 
 
+def served_by_performance_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return reports.served_by_performance(shop.users, shop.sales, START, END)
+
+
+def offers_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.offers_summary(Shop(spark, root).offers)
+
+
 def store_daily_sales_job(spark: SparkSession, root: str) -> DataFrame:
     shop = Shop(spark, root)
     return reports.store_daily_sales(shop.sales, shop.locations, START, END)
@@ -135,9 +144,13 @@ def sales_search_job(spark: SparkSession, root: str) -> DataFrame:
     return listings.sales_search(shop.sales, shop.users, shop.locations, payment_method="cash", start=START, end=END)
 
 
+SALE_DETAIL_COLUMNS = [*schemas.SALE_COLUMNS, "cashier_email", "served_by_email", "partner_email", "location_name"]
+
+
 def sale_detail_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sale detail for the configured ids, with the sale columns, the three emails and the store name."""
     shop = Shop(spark, root)
-    return listings.sale_detail(shop.sales, shop.users, shop.locations, SALE_IDS)
+    return listings.sale_detail(shop.sales, shop.users, shop.locations, SALE_IDS).select(*SALE_DETAIL_COLUMNS)
 
 
 def sales_history_job(spark: SparkSession, root: str) -> DataFrame:

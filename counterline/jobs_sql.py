@@ -177,7 +177,9 @@ SALES_ENRICHED = _ENRICHED + " ORDER BY s.created_at DESC, s.id DESC"
 SALES_SEARCH = (_ENRICHED + f" WHERE s.payment_method = 'cash' AND s.created_at >= {_ts(START)}"
                 f" AND s.created_at <= {_ts(END)} ORDER BY s.created_at DESC, s.id DESC")
 
-SALE_DETAIL = _ENRICHED + f" WHERE s.id IN ({', '.join(str(i) for i in SALE_IDS)})"
+SALE_DETAIL = ("SELECT id, cashier_id, items, total, payment_method, payment_bank, location_id, served_by_cashier_id, "
+               "partner_cashier_id, created_at, cashier_email, served_by_email, partner_email, location_name FROM ("
+               + _ENRICHED + f" WHERE s.id IN ({', '.join(str(i) for i in SALE_IDS)})) d")
 
 SALES_HISTORY = f"""
 SELECT s.id, s.total, s.payment_method, s.created_at, s.items, u.email AS cashier_email
@@ -290,3 +292,25 @@ SELECT product_id, product_name, CAST(sum(qty) AS BIGINT) AS est_sold
 FROM ({_LINES.format(src=_D)}) l WHERE qty IS NOT NULL
 GROUP BY 1, 2 ORDER BY est_sold DESC, product_id ASC NULLS LAST, product_name ASC NULLS LAST LIMIT 10
 """
+
+SERVED_BY_PERFORMANCE = f"""
+WITH s AS (SELECT * FROM {_D} x WHERE {_RANGE} AND served_by_cashier_id IS NOT NULL),
+     a AS (SELECT served_by_cashier_id AS sid, count(*) AS n, sum(total) AS rev, min(created_at) AS f,
+                  max(created_at) AS l
+           FROM s GROUP BY 1)
+SELECT u.id, u.email, u.role, CAST(coalesce(a.n, 0) AS BIGINT) AS total_transactions,
+       CAST(coalesce(a.rev, 0) AS DECIMAL(22,2)) AS total_revenue,
+       CASE WHEN coalesce(a.n, 0) > 0 THEN CAST(a.rev AS DOUBLE) / a.n ELSE 0.0 END AS avg_transaction_value,
+       a.f AS first_sale, a.l AS last_sale
+FROM staff u LEFT JOIN a ON a.sid = u.id
+ORDER BY total_revenue DESC, u.id
+"""
+
+OFFERS_SUMMARY = f"""
+WITH units AS (SELECT sale_id AS id, sum(qty) AS units FROM ({_LINES.format(src="shop_offers")}) l GROUP BY 1)
+SELECT lower(trim(o.from_shop)) AS shop_key, o.status, count(*)::BIGINT AS offers,
+       CAST(coalesce(sum(u.units), 0) AS BIGINT) AS units, min(o.created_at) AS first_offer,
+       max(o.created_at) AS last_offer
+FROM shop_offers o LEFT JOIN units u ON u.id = o.id
+GROUP BY 1, 2
+"""

@@ -85,9 +85,19 @@ def _restrict(df: DataFrame, col: str, keys, dtype: str) -> DataFrame:
     return df.where(F.col(col).isin(keys)) if keys else df.where(F.lit(False))
 
 
-def sale_detail(sales: DataFrame, users: DataFrame, locations: DataFrame, ids: Iterable | DataFrame) -> DataFrame:
-    """Enriched rows for the given sale ids; ids not found or dropped by the joins give no row."""
-    return sales_enriched(_restrict(sales, "id", ids, "bigint"), users, locations)
+def sale_detail(sales: DataFrame, users: DataFrame, locations: DataFrame, ids: Iterable | DataFrame,
+                legacy: bool = False) -> DataFrame:
+    """Enriched rows for the given sale ids; ids not found or dropped by the joins give no row.
+
+    ``legacy=True`` gives the older detail view: only the cashier is joined (inner)
+    and only cashier_email is added.
+    """
+    picked = _restrict(sales, "id", ids, "bigint")
+    if legacy:
+        s = distinct_sales(picked)
+        u = users.select(F.col("id").alias("_uid"), F.col("email").alias("cashier_email"))
+        return s.join(u, s["cashier_id"] == u["_uid"], "inner").select(*SALE_COLUMNS, "cashier_email")
+    return sales_enriched(picked, users, locations)
 
 
 def sales_history(sales: DataFrame, users: DataFrame) -> DataFrame:

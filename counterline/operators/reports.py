@@ -144,15 +144,16 @@ def top_products(sales: DataFrame, as_of, limit=10) -> DataFrame:
 
 
 def cashier_performance(users: DataFrame, sales: DataFrame, start, end, role: str | None = None,
-                        whole_end_day: bool = False) -> DataFrame:
+                        whole_end_day: bool = False, credit: str = "cashier_id") -> DataFrame:
     """Per staff member: transactions, revenue, average, first and last sale over a range.
 
-    Credit follows cashier_id.  Sales are aggregated per cashier before the join
+    Credit follows ``credit`` (cashier_id by default: the logged-in till account;
+    served_by_cashier_id credits the person who served).  Sales are aggregated per cashier before the join
     (partial aggregation absorbs a hot till account), so the join sees one row per
     cashier.  Idle staff get zeros and NULL times.
     """
-    s = distinct_sales(sales.where(in_range(start, end, whole_end_day)), ["cashier_id", "total", "created_at"])
-    per_cashier = s.groupBy("cashier_id").agg(
+    s = distinct_sales(sales.where(in_range(start, end, whole_end_day)), [credit, "total", "created_at"])
+    per_cashier = s.where(F.col(credit).isNotNull()).groupBy(F.col(credit).alias("cashier_id")).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("total").alias("rev"),
         F.min("created_at").alias("first_sale"),
@@ -204,3 +205,31 @@ def top_products_approx(sales: DataFrame, k: int = 10) -> DataFrame:
     per_product = lines.groupBy("product_id", "product_name").agg(F.sum("qty").cast("bigint").alias("est_sold"))
     return per_product.orderBy(F.col("est_sold").desc(), F.col("product_id").asc_nulls_last(),
                                F.col("product_name").asc_nulls_last()).limit(k)
+
+
+def served_by_performance(users: DataFrame, sales: DataFrame, start, end, whole_end_day: bool = False) -> DataFrame:
+    """Staff performance credited to the serving cashier instead of the logged-in till account.
+
+    A shared till account takes a large share of sales under cashier_id; crediting
+    served_by_cashier_id shows who actually served.  Sales without a server are left out.
+    """
+    return cashier_performance(users, sales, start, end, whole_end_day=whole_end_day, credit="served_by_cashier_id")
+
+
+def offers_summary(offers: DataFrame) -> DataFrame:
+    """Offers per other shop and status: count, units requested in their baskets, first and last offer.
+
+    The shop is matched ignoring case and surrounding spaces (shop_key), since the
+    same partner is typed several ways; a NULL status is its own group.
+    """
+    o = offers.select("id", "items", "status", "created_at",
+                      F.lower(F.trim(F.col("from_shop"))).alias("shop_key"))
+    units = basket_lines(o.select("id", "items"), "items", keep=["id"]).groupBy("id").agg(
+        F.sum("qty").alias("units"))
+    j = o.join(units, "id", "left")
+    return j.groupBy("shop_key", "status").agg(
+        F.count(F.lit(1)).alias("offers"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
+        F.min("created_at").alias("first_offer"),
+        F.max("created_at").alias("last_offer"),
+    )
