@@ -329,3 +329,25 @@ def serial_item_changes(items, reqs, fields, base):
             rej.update(bad)
             out = new
     return out, rej
+
+
+def serial_stock_check(requests, stock):
+    """Each line of each parsable sale request tested alone against current stock."""
+    out = {}
+    for r in requests:
+        b = parse(r["body"])
+        if not isinstance(b, dict) or not isinstance(get(b, "items"), list):
+            continue
+        taken = {}
+        for pos, line in enumerate(b["items"]):
+            q = whole(get(line, "qty"))
+            iid = whole(get(line, "id"))
+            if q is None or q <= 0:
+                out[(r["seq"], pos)] = ("invalid_line", iid, None, q)
+            elif iid not in stock:
+                out[(r["seq"], pos)] = ("unknown_item", iid, None, q)
+            else:
+                avail = (stock[iid] or 0) - taken.get(iid, 0)
+                out[(r["seq"], pos)] = ("insufficient_stock" if q > avail else "ok", iid, avail, q)
+                taken[iid] = taken.get(iid, 0) + q
+    return out

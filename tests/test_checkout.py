@@ -83,3 +83,15 @@ def test_rounds_alone_equal_serial_replay(spark, data, monkeypatch):
     want, _ = _serial_for(shop)
     assert got == want
     assert result.rounds >= 1
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_stock_check_equals_line_by_line_model(spark, data):
+    from tests.serial_model import serial_stock_check
+
+    shop = Shop(spark, folder(data))
+    got = {(r.seq, r.pos): (r.result, r.item_id, r.available, r.requested)
+           for r in C.stock_check(shop.requests, shop.items).collect()}
+    reqs = [r.asDict() for r in shop.requests.where("kind = 'sale_create'").collect()]
+    stock = {r.id: r.quantity for r in shop.items.collect()}
+    assert got == serial_stock_check(reqs, stock)
