@@ -309,7 +309,8 @@ def checkout(items: DataFrame, requests: DataFrame, legacy: bool = False, max_ro
     dec = req.join(first_fail, "seq", "left").join(acc_flag, "seq", "left")
     decisions = dec.select(
         "seq",
-        F.coalesce(F.col("hstatus"), F.when(F.col("acc"), F.lit("accepted")), F.col("f.status")).alias("status"),
+        F.coalesce(F.col("hstatus"), F.when(F.col("acc"), F.lit("accepted")), F.col("f.status"),
+                   F.lit("accepted")).alias("status"),
         F.when(F.col("hstatus").isNull() & F.col("acc").isNull(), F.col("f.pos")).cast("int").alias("line_pos"),
         F.when(F.col("hstatus").isNull() & F.col("acc").isNull(), F.col("f.item_id")).alias("item_id"),
         F.when(F.col("hstatus").isNull() & F.col("acc").isNull(), F.col("f.available")).alias("available"),

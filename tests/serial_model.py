@@ -351,3 +351,89 @@ def serial_stock_check(requests, stock):
                 out[(r["seq"], pos)] = ("insufficient_stock" if q > avail else "ok", iid, avail, q)
                 taken[iid] = taken.get(iid, 0) + q
     return out
+
+
+def js_number(v):
+    """A JSON value read as a JavaScript number; None stands for NaN."""
+    if v is MISSING or isinstance(v, (list, dict)):
+        return None
+    if v is None:
+        return Decimal(0)
+    if isinstance(v, bool):
+        return Decimal(1 if v else 0)
+    if isinstance(v, (int, float, Decimal)):
+        return Decimal(str(v))
+    t = v.strip()
+    if t == "":
+        return Decimal(0)
+    return Decimal(t) if NUMBER.match(t) else None
+
+
+def serial_checkout_legacy(requests, stock):
+    left = dict(stock)
+    out = {}
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        seq = r["seq"]
+        if r["actor_role"] not in ("admin", "cashier"):
+            out[seq] = ("forbidden", None, None, None)
+            continue
+        b = parse(r["body"])
+        total = get(b, "total")
+        if (not isinstance(b, dict) or not isinstance(get(b, "items"), list)
+                or isinstance(total, bool) or not isinstance(total, (int, float, Decimal))
+                or not truthy(get(b, "payment_method"))):
+            out[seq] = ("bad_request", None, None, None)
+            continue
+        taken, result = {}, None
+        for pos, line in enumerate(b["items"]):
+            q, i = js_number(get(line, "qty")), js_number(get(line, "id"))
+            iid = int(i) if i is not None and i == i.to_integral_value() else None
+            if q is None or i is None or q != q.to_integral_value() or q <= 0 or i != i.to_integral_value():
+                result = ("invalid_line", pos, iid, None)
+                break
+            q = int(q)
+            if left.get(iid) is None or left[iid] - taken.get(iid, 0) < q:
+                result = ("insufficient_stock", pos, iid, None)
+                break
+            taken[iid] = taken.get(iid, 0) + q
+        if result is None:
+            for iid, q in taken.items():
+                left[iid] -= q
+            result = ("accepted", None, None, "card" if b["payment_method"] == "card" else "cash")
+        out[seq] = result
+    return out, left
+
+
+SETTINGS_TYPES = {"shop_name": "string", "tax_rate": "decimal(7,4)", "currency": "string",
+                  "receipt_header": "string", "receipt_footer": "string", "low_stock_threshold": "int"}
+SETTINGS_DEFAULTS = {"shop_name": "Clothing Shop", "tax_rate": Decimal(0), "currency": "GEL",
+                     "receipt_header": "Thank you for shopping with us!", "receipt_footer": "Please come again",
+                     "low_stock_threshold": 5}
+
+
+def serial_settings(settings, reqs, base):
+    out, rej = {k: dict(v) for k, v in settings.items()}, {}
+    for r in _sorted(reqs, "settings_update"):
+        b = parse(r["body"])
+        if r["actor_role"] != "admin":
+            rej[r["seq"]] = 403
+            continue
+        if not isinstance(b, dict) or any(f in b and b[f] is not None and not castable(b[f], t)
+                                          for f, t in SETTINGS_TYPES.items()):
+            rej[r["seq"]] = 400
+            continue
+        if not out:
+            row = {f: (cast(b[f], t) if truthy(get(b, f)) else SETTINGS_DEFAULTS[f]) for f, t in SETTINGS_TYPES.items()}
+            row["locations"] = json.dumps(b["locations"]) if truthy(get(b, "locations")) else "[]"
+            row["id"], row["updated_at"] = base + r["seq"], r["ts"]
+            out[row["id"]] = row
+            continue
+        present = [f for f in [*SETTINGS_TYPES, "locations"] if f in b]
+        if not present:
+            rej[r["seq"]] = 400
+            continue
+        row = out[max(out)]
+        for f in present:
+            row[f] = json.dumps(b[f]) if f == "locations" else cast(b[f], SETTINGS_TYPES[f])
+        row["updated_at"] = r["ts"]
+    return out, rej

@@ -153,3 +153,38 @@ def test_rename_frees_a_name_for_a_later_request(spark):
     res = changes.locations_rename(locs, reqs)
     assert {r.id: r.name for r in res.table.collect()} == {1: "Old Main", 2: "Main"}
     assert _rejected(res) == {1: 409, 5: 404, 6: 404, 7: 400, 8: 409}
+
+
+@pytest.mark.parametrize("data", DATA)
+def test_settings_upsert(spark, data):
+    import json
+
+    shop = Shop(spark, folder(data))
+    res = changes.settings_upsert(shop.settings, shop.requests)
+    settings = _table(shop.settings)
+    want, rej = M.serial_settings(settings, _reqs(shop), _max_id(settings))
+    got = _table(res.table)
+    assert set(got) == set(want)
+    for k, row in want.items():
+        for f in M.SETTINGS_TYPES:
+            assert got[k][f] == row[f], (k, f)
+        norm = (lambda t: json.loads(t) if t is not None else None)
+        assert norm(got[k]["locations"]) == norm(row["locations"])
+        assert got[k]["updated_at"] == row["updated_at"]
+    assert _rejected(res) == rej
+
+
+def test_settings_insert_into_empty_table(spark):
+    from counterline.schemas import REQUESTS, SETTINGS
+
+    empty = spark.createDataFrame([], SETTINGS)
+    reqs = spark.createDataFrame([
+        (1, None, "settings_update", 1, "admin", None, '{"low_stock_threshold":0,"currency":"USD"}'),
+        (2, None, "settings_update", 1, "admin", None, '{"low_stock_threshold":0,"locations":null}'),
+        (3, None, "settings_update", 1, "admin", None, "{}"),
+    ], REQUESTS)
+    res = changes.settings_upsert(empty, reqs)
+    row = res.table.first()
+    assert (row.id, row.currency, row.low_stock_threshold, row.locations, row.shop_name) == (
+        1, "USD", 0, "null", "Clothing Shop")
+    assert _rejected(res) == {3: 400}

@@ -95,3 +95,30 @@ def test_stock_check_equals_line_by_line_model(spark, data):
     reqs = [r.asDict() for r in shop.requests.where("kind = 'sale_create'").collect()]
     stock = {r.id: r.quantity for r in shop.items.collect()}
     assert got == serial_stock_check(reqs, stock)
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_legacy_checkout_equals_serial_replay(spark, data):
+    from tests.serial_model import serial_checkout_legacy
+
+    shop = Shop(spark, folder(data))
+    result = C.checkout(shop.items, shop.requests, legacy=True, sales=shop.sales)
+    got = {r.seq: (r.status, r.line_pos, r.item_id, r.stored_method) for r in C.legacy_decisions(result).collect()}
+    reqs = [r.asDict() for r in shop.requests.where("kind = 'sale_create'").collect()]
+    want, left = serial_checkout_legacy(reqs, {r.id: r.quantity for r in shop.items.collect()})
+    assert got == want
+    assert {r.id: r.quantity for r in result.stock.collect()} == left
+
+
+def test_appended_sales_carry_the_request_values(spark):
+    reqs = [_sale(1, [{"id": 1, "qty": 1}]), _sale(2, [{"id": 1, "qty": 9}])]
+    body = json.loads(reqs[0][6])
+    body.update({"payment_bank": "", "partner_cashier_id": 0, "total": "12.5"})
+    reqs[0] = reqs[0][:6] + (json.dumps(body),)
+    result = C.checkout(_items(spark, {1: 5}), spark.createDataFrame(reqs, REQUESTS), id_base=1000)
+    rows = result.sales.collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.id, r.cashier_id, r.total, r.payment_bank, r.partner_cashier_id, r.location_id) == (
+        1001, 7, __import__("decimal").Decimal("12.50"), None, None, 1)
+    assert json.loads(r.items) == [{"id": 1, "qty": 1}]
