@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,9 +49,10 @@ def commit_together(frames: dict[str, DataFrame], folder: str) -> dict[str, str]
     if not frames:
         return {}
     spark = next(iter(frames.values())).sparkSession
-    paths = {}
-    for name, df in frames.items():
-        paths[name] = table_write(df, f"{folder}/{name}")
+    # The parts are independent Spark jobs; submitting them together lets the scheduler overlap them.
+    with ThreadPoolExecutor(max_workers=min(4, len(frames))) as pool:
+        futures = {name: pool.submit(table_write, df, f"{folder}/{name}") for name, df in frames.items()}
+        paths = {name: f.result() for name, f in futures.items()}
     _write_marker(spark, folder, list(frames))
     return paths
 
