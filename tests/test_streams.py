@@ -134,3 +134,41 @@ def test_item_changes_stream_equals_batch(spark, shop, workdir):
     got = _rows(checkout_stream.final_catalogue(spark, out, shop.items))
     want = _rows(changes.item_changes(shop.items, shop.requests, id_base=base).table)
     assert got == want
+
+
+def test_low_stock_alerts_equal_brute_force(spark, shop, workdir):
+    """first_seq is the accepted request after which an item first sat in (0, threshold)."""
+    from counterline.operators import inventory
+
+    parts = _split(shop.requests, F.col("seq"), 2, workdir, "src")
+    stream_dir = os.path.join(workdir, "in", "change_requests.parquet")
+    out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
+    threshold = inventory.current_threshold(shop.settings)
+
+    def run():
+        s = batches.table_stream(spark, os.path.join(workdir, "in"), "change_requests", max_files_per_trigger=1)
+        return checkout_stream.run_checkout_stream(spark, s, shop.items, 0, out, ck, threshold=threshold)
+
+    _two_runs(run, parts, stream_dir)
+    got = {r.id: (r.quantity, r.first_seq) for r in checkout_stream.current_alerts(spark, out, shop.items, threshold)
+           .collect()}
+
+    thr = inventory.settings_current(shop.settings).first().low_stock_threshold
+    reqs = [r.asDict() for r in shop.requests.where("kind = 'sale_create'").collect()]
+    stock = {r.id: r.quantity for r in shop.items.collect()}
+    decisions, _ = M.serial_checkout(reqs, stock)
+    q = dict(stock)
+    first = {}
+    low = (lambda v: v is not None and thr is not None and 0 < v < thr)
+    for r in sorted(reqs, key=lambda r: r["seq"]):
+        if decisions[r["seq"]][0] != "accepted":
+            continue
+        for line in M.parse(r["body"])["items"]:
+            iid = M.whole(line["id"])
+            before = q[iid]
+            q[iid] = before - M.whole(line["qty"])
+        for iid in {M.whole(line["id"]) for line in M.parse(r["body"])["items"]}:
+            if low(q[iid]) and not low(stock[iid]) and iid not in first:
+                first[iid] = r["seq"]
+    want = {i: (v, first.get(i)) for i, v in q.items() if low(v)}
+    assert got == want
