@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterline.functions import jsonfields as J
-from counterline.operators.scan import block_bounds, sum_before, with_blocks
+from counterline.operators.scan import block_bounds, choose_blocks, sum_before, with_blocks
 
 SALE_KIND = "sale_create"
 CHECKOUT_ROLES = ["admin", "cashier"]
@@ -275,8 +275,7 @@ def checkout(items: DataFrame, requests: DataFrame, legacy: bool = False, max_ro
         .select("seq", "item_id", "d", "stock",
                 F.when(F.col("bad"), F.lit("R")).otherwise(F.lit("U")).alias("st"))
     )
-    spark = requests.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = choose_blocks(good_lines)
     bounds = block_bounds(good_lines, "seq", n)
     work = with_blocks(demand, "seq", bounds).repartitionByRange(n, "_blk")
     final, rounds = _decide(work, max_rounds)

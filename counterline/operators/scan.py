@@ -19,6 +19,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+ROWS_PER_BLOCK = 100_000
+
+
+def choose_blocks(df: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> int:
+    """Enough blocks for about ``rows_per_block`` rows each, at most the shuffle partition count."""
+    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.count()
+    return max(1, min(cap, -(-rows // rows_per_block)))
+
+
 def block_bounds(df: DataFrame, order: str, blocks: int) -> list[float]:
     """Split points cutting ``order`` into about ``blocks`` equally filled ranges."""
     if blocks <= 1:
@@ -30,6 +40,8 @@ def block_bounds(df: DataFrame, order: str, blocks: int) -> list[float]:
 
 def with_blocks(df: DataFrame, order: str, bounds: list[float], out: str = "_blk") -> DataFrame:
     """Add the block number of each row (monotone in ``order``)."""
+    if len(bounds) <= 2:
+        return df.withColumn(out, F.lit(0))
     tmp = f"{out}_src"
     b = Bucketizer(splits=bounds, inputCol=tmp, outputCol=out)
     return b.transform(df.withColumn(tmp, F.col(order).cast("double"))).drop(tmp).withColumn(out, F.col(out).cast("int"))
@@ -42,7 +54,7 @@ def sum_before(df: DataFrame, keys: list[str], order: str, values: dict[str, str
     count each other.  ``block_col`` names precomputed block numbers; otherwise they
     are derived here."""
     if block_col is None:
-        n = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n = blocks or choose_blocks(df)
         df = with_blocks(df, order, block_bounds(df, order, n), "_blk")
         block_col, drop_block = "_blk", True
     else:
