@@ -66,7 +66,12 @@ def sum_before(df: DataFrame, keys: list[str], order: str, values: dict[str, str
     )
     inside = Window.partitionBy(block_col, *keys).orderBy(F.col(order)).rangeBetween(Window.unboundedPreceding, -1)
     within = df.select("*", *[F.sum(v).over(inside).alias(f"_in_{o}") for o, v in values.items()])
-    joined = within.join(offsets, [block_col, *keys], "left")
+    off = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in [block_col, *keys]],
+                         *[f"_off_{o}" for o in values])
+    cond = within[block_col] == off[f"_o_{block_col}"]
+    for k in keys:
+        cond = cond & within[k].eqNullSafe(off[f"_o_{k}"])
+    joined = within.join(off, cond, "left")
     keep = [c for c in df.columns if not (drop_block and c == block_col)]
     return joined.select(
         *keep,
