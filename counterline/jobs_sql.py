@@ -129,12 +129,11 @@ WHERE i.quantity > 0 AND i.quantity < {_CUR_THRESHOLD}
 ORDER BY i.quantity, i.id
 """
 
-ITEMS_CASHIER_VIEW = f"""
+ITEMS_CASHIER_VIEW = """
 SELECT i.id, i.name, i.description, i.price, i.quantity, i.size, i.image_url, i.location_id, i.created_at,
        l.name AS location_name
 FROM stock_items i LEFT JOIN shop_locations l ON l.id = i.location_id
-WHERE i.quantity > 0 AND i.quantity < {_CUR_THRESHOLD}
-ORDER BY i.quantity, i.id
+ORDER BY i.created_at DESC NULLS FIRST, i.id
 """
 
 ITEMS_OUT_OF_STOCK = """

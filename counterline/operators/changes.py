@@ -490,6 +490,56 @@ def _rename_round(reqs: DataFrame, orig: DataFrame, ids_by_name: DataFrame) -> D
     return j.select("seq", "target_id", "name", "exists", st.alias("st"))
 
 
+# Renames (from the earliest undecided one on) up to which the remainder is finished by one ordered
+# pass; above it the rounds continue.
+RENAME_RESIDUAL_ROWS = 200_000
+
+
+def _finish_renames(state: DataFrame, locations: DataFrame) -> DataFrame:
+    """Decide the undecided renames with one ordered pass from the earliest undecided one.
+
+    Store names at that point come from the accepted renames before it; accepted
+    renames after it are replayed as decided.  Returns (seq, st) for the undecided.
+    """
+    first_u = state.where(F.col("st") == "U").agg(F.min("seq")).scalar()
+    before = (state.where((F.col("st") == "A") & (F.col("seq") < first_u))
+              .groupBy(F.col("target_id").alias("id")).agg(F.max_by("name", "seq").alias("_acc")))
+    names = locations.join(before, "id", "left").select(
+        F.lit(0).alias("g"), F.lit(None).cast("bigint").alias("seq"), F.col("id").alias("target_id"),
+        F.coalesce("_acc", "name").alias("name"), F.lit(True).alias("exists"), F.lit(None).cast("string").alias("st"))
+    rows = state.where((F.col("seq") >= first_u) & F.col("st").isin("A", "U")).select(
+        F.lit(0).alias("g"), "seq", "target_id", "name", "exists", "st")
+
+    def replay(pdf):
+        import pandas as pd
+
+        start = pdf[pdf["seq"].isna()]
+        name_of = dict(zip(start["target_id"].tolist(), start["name"].tolist()))
+        holders = {}
+        for i, n in name_of.items():
+            holders.setdefault(n, set()).add(i)
+        reqs = pdf[pdf["seq"].notna()].sort_values("seq", kind="stable")
+        out_seq, out_st = [], []
+        for seq, t, n, exists, st in zip(reqs["seq"].astype("int64").tolist(), reqs["target_id"].tolist(),
+                                         reqs["name"].tolist(), reqs["exists"].tolist(), reqs["st"].tolist()):
+            if st == "U":
+                if holders.get(n, set()) - {t}:
+                    st = "C"
+                elif not exists:
+                    st = "N"
+                else:
+                    st = "A"
+                out_seq.append(seq)
+                out_st.append(st)
+            if st == "A":
+                holders.get(name_of.get(t), set()).discard(t)
+                name_of[t] = n
+                holders.setdefault(n, set()).add(t)
+        return pd.DataFrame({"seq": pd.Series(out_seq, dtype="int64"), "st": pd.Series(out_st, dtype="object")})
+
+    return names.unionByName(rows).groupBy("g").applyInPandas(replay, "seq bigint, st string")
+
+
 def locations_rename(locations: DataFrame, requests: DataFrame, max_rounds: int = 500) -> ChangeResult:
     """Store renames (``location_rename``) applied one by one in ``seq`` order.
 
@@ -523,6 +573,13 @@ def locations_rename(locations: DataFrame, requests: DataFrame, max_rounds: int
         nxt = _rename_round(state, orig, ids_by_name).persist()
         state = nxt.checkpoint()
         nxt.unpersist()
+        first_u = state.where(F.col("st") == "U").agg(F.min("seq")).scalar()
+        residual = state.where((F.col("seq") >= first_u) & F.col("st").isin("A", "U")).count()
+        if 0 < residual <= RENAME_RESIDUAL_ROWS:
+            decided = _finish_renames(state, locations).withColumnRenamed("st", "st_final")
+            state = (state.join(decided, "seq", "left")
+                     .select("seq", "target_id", "name", "exists", F.coalesce("st_final", "st").alias("st"))
+                     .persist().checkpoint())
     last = (state.where(F.col("st") == "A").groupBy(F.col("target_id").alias("_key"))
             .agg(F.max_by(F.col("name"), F.col("seq")).alias("_new")))
     j = locations.join(last, locations["id"] == last["_key"], "left")

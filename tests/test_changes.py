@@ -188,3 +188,14 @@ def test_settings_insert_into_empty_table(spark):
     assert (row.id, row.currency, row.low_stock_threshold, row.locations, row.shop_name) == (
         1, "USD", 0, "null", "Clothing Shop")
     assert _rejected(res) == {3: 400}
+
+
+@pytest.mark.parametrize("data", DATA)
+def test_locations_rename_by_rounds_alone(spark, data, monkeypatch):
+    """With the ordered finishing pass disabled, the rounds alone reach the serial outcome."""
+    monkeypatch.setattr(changes, "RENAME_RESIDUAL_ROWS", -1)
+    shop = Shop(spark, folder(data))
+    res = changes.locations_rename(shop.locations, shop.requests)
+    want, rej = M.serial_locations_rename(_locs(shop), _reqs(shop))
+    assert {r.id: r.name for r in res.table.collect()} == want
+    assert _rejected(res) == rej
