@@ -61,17 +61,28 @@ def _items_array(v: Column) -> Column:
     return F.try_variant_get(v, "$.items", "array<variant>")
 
 
+HEADER_FIELDS = ["total", "payment_method", "location_id", "served_by_cashier_id"]
+
+
+def with_header_fields(df: DataFrame, v: str = "v") -> DataFrame:
+    """Add each header field's JSON text once (``j_<field>``), so the rules below reuse it."""
+    return df.select("*", *[J.jtext(J.field(F.col(v), f)).alias(f"j_{f}") for f in HEADER_FIELDS],
+                     F.coalesce(F.size(_items_array(F.col(v))), F.lit(-1)).alias("n_items"))
+
+
 def header_status(v: Column, check_role: bool = True) -> Column:
-    """The first failing header rule of a sale request body (VARIANT), or NULL."""
-    arr = _items_array(v)
+    """The first failing header rule of a sale request body (VARIANT), or NULL.
+
+    Expects the columns added by :func:`with_header_fields`.
+    """
+    t = {f: J.truthy_of(F.col(f"j_{f}")) for f in HEADER_FIELDS}
     status = (F.when(_role_forbidden(), F.lit("forbidden")).when(~J.is_object(v), F.lit("bad_body")) if check_role
               else F.when(~J.is_object(v), F.lit("bad_body")))
     return (
         status
-        .when(F.coalesce(F.size(arr), F.lit(0)) == 0, F.lit("no_items"))
-        .when(~J.truthy(J.field(v, "total")) | ~J.truthy(J.field(v, "payment_method")), F.lit("no_total_or_method"))
-        .when(~J.truthy(J.field(v, "location_id")) | ~J.truthy(J.field(v, "served_by_cashier_id")),
-              F.lit("no_location_or_server"))
+        .when(F.col("n_items") <= 0, F.lit("no_items"))
+        .when(~t["total"] | ~t["payment_method"], F.lit("no_total_or_method"))
+        .when(~t["location_id"] | ~t["served_by_cashier_id"], F.lit("no_location_or_server"))
     )
 
 
@@ -105,6 +116,8 @@ def _js_number(f: Column) -> Column:
 def _lines(req: DataFrame, legacy: bool) -> DataFrame:
     """One row per basket line of requests that passed the header: seq, pos, item_id, qty, valid."""
     ex = req.select("seq", F.posexplode(_items_array(F.col("v"))).alias("pos", "el"))
+    ex = ex.select("seq", "pos", "el", J.jtext(J.field(F.col("el"), "id")).alias("j_id"),
+                   J.jtext(J.field(F.col("el"), "qty")).alias("j_qty"))
     el = F.col("el")
     id_f, qty_f = J.field(el, "id"), J.field(el, "qty")
     if legacy:
@@ -113,9 +126,9 @@ def _lines(req: DataFrame, legacy: bool) -> DataFrame:
         item_id = F.when(idn == F.floor(idn), idn.try_cast("bigint"))
         qty = F.when(qn == F.floor(qn), qn.try_cast("bigint"))
     else:
-        qty = J.whole_from_text(J.text(qty_f), "bigint")
-        valid = J.truthy(id_f) & F.coalesce(qty > 0, F.lit(False))
-        item_id = J.whole_from_text(J.text(id_f), "bigint")
+        qty = J.whole_from_text(J.text_of(F.col("j_qty")), "bigint")
+        valid = J.truthy_of(F.col("j_id")) & F.coalesce(qty > 0, F.lit(False))
+        item_id = J.whole_from_text(J.text_of(F.col("j_id")), "bigint")
     return ex.select("seq", F.col("pos").cast("int").alias("pos"), item_id.alias("item_id"), qty.alias("qty"),
                      F.coalesce(valid, F.lit(False)).alias("valid"))
 
@@ -250,6 +263,8 @@ def checkout(items: DataFrame, requests: DataFrame, legacy: bool = False, max_ro
     req = requests.where(F.col("kind") == SALE_KIND).select(
         "seq", "ts", "actor_id", "actor_role", J.parse(F.col("body")).alias("v")
     )
+    if not legacy:
+        req = with_header_fields(req)
     hstatus = legacy_header_status(F.col("v")) if legacy else header_status(F.col("v"))
     req = req.withColumn("hstatus", hstatus)
     ok_req = req.where(F.col("hstatus").isNull())
@@ -389,7 +404,7 @@ def legacy_decisions(result: CheckoutResult) -> DataFrame:
 def sales_validate(requests: DataFrame) -> DataFrame:
     """Header and line rules only (no role, no stock): seq, status (ok when none fails), line_pos."""
     req = requests.where(F.col("kind") == SALE_KIND).select("seq", J.parse(F.col("body")).alias("v"))
-    req = req.withColumn("hstatus", header_status(F.col("v"), check_role=False))
+    req = with_header_fields(req).withColumn("hstatus", header_status(F.col("v"), check_role=False))
     lines = _lines(req.where(F.col("hstatus").isNull()), legacy=False)
     first_bad = lines.where(~F.col("valid")).groupBy("seq").agg(F.min("pos").alias("bad_pos"))
     j = req.join(first_bad, "seq", "left")
