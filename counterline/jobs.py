@@ -401,7 +401,7 @@ def sales_totals_stream_job(spark: SparkSession, root: str) -> DataFrame:
     out, ck = _stream_folders(spark, "sales_totals_stream")
     agg = totals.sales_totals(batches.table_stream(spark, root, "pos_sales"))
     totals.run_merged_aggregate(spark, agg, ["day", "payment_method", "payment_bank"], out, ck).awaitTermination()
-    return totals.latest_snapshot(spark, out).select("day", "payment_method", "payment_bank",
+    return totals.latest_snapshot(spark, out, agg.schema).select("day", "payment_method", "payment_bank",
                                                     "transaction_count", "revenue")
 
 
@@ -409,7 +409,7 @@ def product_sales_stream_job(spark: SparkSession, root: str) -> DataFrame:
     out, ck = _stream_folders(spark, "product_sales_stream")
     agg = totals.product_month_sales(batches.table_stream(spark, root, "pos_sales"))
     totals.run_merged_aggregate(spark, agg, ["month", "product_id", "product_name"], out, ck).awaitTermination()
-    return totals.latest_snapshot(spark, out).select("month", "product_id", "product_name", "total_sold", "revenue")
+    return totals.latest_snapshot(spark, out, agg.schema).select("month", "product_id", "product_name", "total_sold", "revenue")
 
 
 def sales_ingest_stream_job(spark: SparkSession, root: str) -> DataFrame:

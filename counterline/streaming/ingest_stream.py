@@ -9,13 +9,21 @@ written twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
+from counterline import schemas
 from counterline.sources.ingest import INGESTED_COLUMNS, basket_ok
 from counterline.streaming.batches import BatchLog
 
 
+INGESTED_SCHEMA = T.StructType([*schemas.SALES.fields, T.StructField("sale_date", T.DateType()),
+                                T.StructField("basket_ok", T.BooleanType())])
+
+
 def run_sales_ingest_stream(spark: SparkSession, sales_stream: DataFrame, out: str, checkpoint: str,
                             available_now: bool = True):
     log = BatchLog(spark, out)
@@ -39,5 +47,12 @@ def run_sales_ingest_stream(spark: SparkSession, sales_stream: DataFrame, out: s
 
 def ingested_table(spark: SparkSession, out: str) -> DataFrame:
     """The written table restricted to finished batches, in the declared column order."""
-    done = BatchLog(spark, out).committed()
-    return spark.read.parquet(f"{out}/sales").join(done, "batch", "left_semi").select(*INGESTED_COLUMNS)
+    log = BatchLog(spark, out)
+    if log.last() is None:
+        return spark.createDataFrame([], INGESTED_SCHEMA)
+    stored = T.StructType([*INGESTED_SCHEMA.fields, T.StructField("batch", T.LongType())])
+    try:
+        table = spark.read.schema(stored).parquet(f"{out}/sales")
+    except AnalysisException:
+        return spark.createDataFrame([], INGESTED_SCHEMA)
+    return table.join(log.committed(), "batch", "left_semi").select(*INGESTED_COLUMNS)

@@ -64,8 +64,11 @@ def run_merged_aggregate(spark: SparkSession, agg: DataFrame, keys: list[str], o
     return writer.start()
 
 
-def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
+def latest_snapshot(spark: SparkSession, out: str, schema=None) -> DataFrame:
+    """The newest complete snapshot; an empty frame of ``schema`` when no batch has finished."""
     last = BatchLog(spark, out).last()
     if last is None:
-        raise RuntimeError(f"no finished batch under {out}")
+        if schema is None:
+            raise RuntimeError(f"no finished batch under {out}")
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(version_path(out, "snapshot", last))

@@ -227,3 +227,17 @@ def test_range_report_parts_agree(spark):
     assert sum(p.total for p in row.payment_breakdown) == row.total_revenue
     empty = dashboards.sales_report(s, "2030-01-01", "2030-01-02").first()
     assert (empty.total_transactions, empty.total_revenue, empty.daily, empty.payment_breakdown) == (0, 0, [], [])
+
+
+def test_no_sales(spark):
+    s = spark.createDataFrame([], schemas.SALES)
+    users = spark.createDataFrame([(1, "a@x.test", "admin", None, None, ts("2024-01-01 00:00:00")),
+                                   (2, "b@x.test", "cashier", None, None, ts("2024-01-01 00:00:00"))], schemas.USERS)
+    for op in (reports.sales_today, reports.sales_week, reports.sales_month):
+        assert tuple(op(s, "2024-02-01").first()) == (0, Decimal("0.00"))
+    assert tuple(reports.sales_summary(s, "2024-01-01", "2024-02-01").first()) == (0, Decimal("0.00"), 0.0)
+    assert reports.payment_mix_today(s, "2024-02-01").count() == 0
+    assert reports.payment_mix_range(s, "2024-01-01", "2024-02-01").count() == 0
+    assert reports.sales_daily(s, "2024-01-01", "2024-02-01").count() == 0
+    perf = reports.cashier_performance(users, s, "2024-01-01", "2024-02-01").collect()
+    assert [(r.id, r.total_transactions, r.first_sale) for r in perf] == [(1, 0, None), (2, 0, None)]
