@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 ROWS_PER_BLOCK = 100_000
 
 
-def choose_blocks(df: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> int:
+def choose_blocks(df: DataFrame, rows_per_block: int | None = None) -> int:
     """Enough blocks for about ``rows_per_block`` rows each, at most the shuffle partition count."""
+    rows_per_block = rows_per_block or ROWS_PER_BLOCK
     cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = df.count()
     return max(1, min(cap, -(-rows // rows_per_block)))

@@ -122,3 +122,19 @@ def test_appended_sales_carry_the_request_values(spark):
     assert (r.id, r.cashier_id, r.total, r.payment_bank, r.partner_cashier_id, r.location_id) == (
         1001, 7, __import__("decimal").Decimal("12.50"), None, None, 1)
     assert json.loads(r.items) == [{"id": 1, "qty": 1}]
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_many_small_blocks_equal_serial_replay(spark, data, monkeypatch):
+    """Forcing many blocks of arrival order (as at scale) and no serial finish keeps the decisions."""
+    from counterline.operators import scan
+
+    monkeypatch.setattr(scan, "ROWS_PER_BLOCK", 40)
+    monkeypatch.setattr(C, "RESIDUAL_ROWS", -1)
+    shop = Shop(spark, folder(data))
+    assert scan.choose_blocks(shop.requests) > 1
+    result = C.checkout(shop.items, shop.requests, sales=shop.sales)
+    got = {r.seq: (r.status, r.line_pos, r.item_id, r.available, r.requested)
+           for r in C.checkout_decisions(result).collect()}
+    want, _ = _serial_for(shop)
+    assert got == want
