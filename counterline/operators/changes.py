@@ -324,13 +324,24 @@ def offers_decide(offers: DataFrame, requests: DataFrame) -> ChangeResult:
 # Staff
 
 
-def _users_add(users: DataFrame, requests: DataFrame, kind: str, open_registration: bool, id_base: int | None,
-               check_taken: bool = True) -> ChangeResult:
-    r = _requests(requests, kind, ["email", "password", "role", "name", "surname"])
-    role_ok = _truthy("role") if open_registration else F.coalesce(
-        (J.kind_of(_j("role")) == "STRING") & _text("role").isin(STAFF_ROLES), F.lit(False))
+def _users_add(users: DataFrame, requests: DataFrame, kind: str | list[str], open_registration: bool | None,
+               id_base: int | None, check_taken: bool = True) -> ChangeResult:
+    """Add staff from creation and/or registration requests; email claims are shared by all kinds given.
+
+    ``open_registration`` None decides per row: ``user_register`` rows are open,
+    ``user_create`` rows need an admin caller and a role of admin or cashier.
+    """
+    kinds = [kind] if isinstance(kind, str) else kind
+    r = requests.where(F.col("kind").isin(kinds)).select(
+        "seq", "ts", "actor_id", "actor_role", "target_id", "kind", "body", J.parse(F.col("body")).alias("v"))
+    r = r.withColumn("is_obj", J.is_object_text(F.col("body")))
+    r = r.select("*", *[J.jtext(J.field(F.col("v"), f)).alias(f"j_{f}")
+                        for f in ["email", "password", "role", "name", "surname"]])
+    is_open = F.lit(open_registration) if open_registration is not None else (F.col("kind") == "user_register")
+    staff_role = F.coalesce((J.kind_of(_j("role")) == "STRING") & _text("role").isin(STAFF_ROLES), F.lit(False))
+    role_ok = F.when(is_open, _truthy("role")).otherwise(staff_role)
     pre_status, pre_reason = _status(
-        (F.lit(not open_registration) & _not_admin(), 403, "admin role required"),
+        (~is_open & _not_admin(), 403, "admin role required"),
         (~F.col("is_obj"), 400, "body is not a JSON object"),
         (~(_truthy("email") & _truthy("password") & _truthy("role")), 400, "email, password and role are required"),
         (~role_ok, 400, "invalid role"),
@@ -361,6 +372,12 @@ def _users_add(users: DataFrame, requests: DataFrame, kind: str, open_registrati
     return ChangeResult(table=users.unionByName(added), returning=added, rejected=_rejections(r))
 
 
+def users_add_all(users: DataFrame, requests: DataFrame, id_base: int | None = None) -> ChangeResult:
+    """Admin creations and open registrations together, in ``seq`` order: an email claimed by
+    either kind is taken for both."""
+    return _users_add(users, requests, ["user_create", "user_register"], None, id_base)
+
+
 def users_insert(users: DataFrame, requests: DataFrame, id_base: int | None = None) -> ChangeResult:
     """Staff accounts created by admins (``user_create``); a taken email is 409.  Passwords are never stored."""
     return _users_add(users, requests, "user_create", False, id_base)

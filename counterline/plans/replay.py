@@ -1,7 +1,7 @@
 """Replaying the whole change-request log against every shop table.
 
 Kinds are applied in phases, each phase in ``seq`` order with its own operator:
-stores (create, rename), staff (register, create, edit), catalogue (create,
+stores (create, rename), staff (create and register together, then edit), catalogue (create,
 edit, delete interleaved), checkout against the resulting catalogue, offers
 (create, decide), settings, then staff and store deletions, which check the
 sales and items as they stand after the earlier phases.  Requests of different
@@ -31,10 +31,8 @@ def change_replay(sales: DataFrame, items: DataFrame, users: DataFrame, location
     keep("location_rename", r2.rejected)
     locs = r2.table
 
-    u = changes.users_register(users, requests)
-    keep("user_register", u.rejected)
-    u = changes.users_insert(u.table, requests)
-    keep("user_create", u.rejected)
+    u = changes.users_add_all(users, requests)
+    keep("user_create_or_register", u.rejected)
     u = changes.users_patch(u.table, requests)
     keep("user_update", u.rejected)
     staff = u.table

@@ -199,3 +199,19 @@ def test_locations_rename_by_rounds_alone(spark, data, monkeypatch):
     want, rej = M.serial_locations_rename(_locs(shop), _reqs(shop))
     assert {r.id: r.name for r in res.table.collect()} == want
     assert _rejected(res) == rej
+
+
+def test_creation_and_registration_share_email_claims(spark):
+    from counterline.schemas import REQUESTS, USERS
+
+    users = spark.createDataFrame([], USERS)
+    body = '{"email":"same@x.test","password":"p","role":"cashier"}'
+    reqs = spark.createDataFrame([
+        (1, None, "user_create", 1, "admin", None, body),
+        (2, None, "user_register", None, None, None, body),
+        (3, None, "user_register", None, None, None, '{"email":"m@x.test","password":"p","role":"manager"}'),
+        (4, None, "user_create", 1, "admin", None, '{"email":"m2@x.test","password":"p","role":"manager"}'),
+    ], REQUESTS)
+    res = changes.users_add_all(users, reqs)
+    assert sorted(r.email for r in res.table.collect()) == ["m@x.test", "same@x.test"]
+    assert _rejected(res) == {2: 409, 4: 400}
