@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from counterline.functions import jsonfields as J
 from counterline.functions.ordering import number_rows
 from counterline.operators.sales import distinct_sales, in_range
-from counterline.session import local_path
+from counterline.session import is_local_path, local_path
 
 HEADER = ["ID", "Date", "Cashier", "Payment Method", "Bank", "Total", "Items"]
 ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
@@ -88,9 +88,10 @@ def sales_export_csv(rows: DataFrame, folder: str, start, end, single_file: bool
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false") \
         .option("emptyValue", '""')
     name = export_name(start, end)
-    if not single_file:
-        w.csv(os.path.join(folder, name))
-        return os.path.join(folder, name)
+    if not single_file or not is_local_path(folder):
+        # On a shared object store the export is the folder of that name holding its part(s).
+        w.csv(f"{folder.rstrip('/')}/{name}")
+        return f"{folder.rstrip('/')}/{name}"
     tmp = os.path.join(folder, f".{name}.parts")
     w.csv(tmp)
     return _single_file(tmp, os.path.join(folder, name))
@@ -113,8 +114,11 @@ def verbatim_lines(rows: DataFrame) -> DataFrame:
 def sales_export_verbatim(lines: DataFrame, folder: str, start, end) -> str:
     """Write the lines joined by line feeds with no final newline, as one text file."""
     name = export_name(start, end)
-    tmp = os.path.join(folder, f".{name}.parts")
     ordered = lines.orderBy("line_no").select("line").checkpoint()
+    if not is_local_path(folder):
+        ordered.coalesce(1).write.mode("overwrite").option("lineSep", "\n").text(f"{folder.rstrip('/')}/{name}")
+        return f"{folder.rstrip('/')}/{name}"
+    tmp = os.path.join(folder, f".{name}.parts")
     ordered.coalesce(1).write.mode("overwrite").option("lineSep", "\n").text(tmp)
     target = _single_file(tmp, os.path.join(folder, name))
     with open(target, "rb+") as fh:
