@@ -557,28 +557,33 @@ def _finish_renames(state: DataFrame, locations: DataFrame) -> DataFrame:
     return names.unionByName(rows).groupBy("g").applyInPandas(replay, "seq bigint, st string")
 
 
-def locations_rename(locations: DataFrame, requests: DataFrame, max_rounds: int = 500) -> ChangeResult:
-    """Store renames (``location_rename``) applied one by one in ``seq`` order.
-
-    First failing: not admin (403); name absent, not a string or blank (400);
-    another store holds exactly this name at that point (409); unknown store (404).
-    Renaming a store to its own name is accepted; names are stored untrimmed.
-    Decided in rounds (each checkpointed); the earliest undecided rename is always
-    decidable, so the loop ends, and it raises rather than return a partial answer.
-    """
-    r = _requests(requests, "location_rename", ["name"])
+def _store_requests(requests: DataFrame, kind: str) -> DataFrame:
+    r = _requests(requests, kind, ["name"])
     bad_name, name = _name_rules(r)
     r = r.withColumn("_name", name).withColumn("_bad", bad_name)
     pre_status, pre_reason = _status((_not_admin(), 403, "admin role required"),
                                      (F.col("_bad"), 400, "location name is required"))
-    r = r.withColumn("_pre", pre_status).withColumn("_pre_reason", pre_reason)
-    known = locations.select(F.col("id").alias("_row"))
+    return r.withColumn("_pre", pre_status).withColumn("_pre_reason", pre_reason)
+
+
+def _decide_names(stores: DataFrame, r: DataFrame, max_rounds: int) -> DataFrame:
+    """Rounds (and the ordered finishing pass) over name claims; returns (seq, target_id, name, exists, st).
+
+    ``stores``: id, name of every store that can hold a name (a NULL name holds none).
+    ``r``: requests with seq, target_id (the store claiming a name), _name and _pre.
+    """
+    fresh = F.col("_fresh") if "_fresh" in stores.columns else F.lit(False)
+    known = stores.select(F.col("id").alias("_row"), fresh.alias("_row_fresh"))
+    creating = F.col("_create") if "_create" in r.columns else F.lit(False)
+    # A store made in this batch exists for its own creation; renames may target only older stores.
+    exists = F.col("_row").isNotNull() & (~F.col("_row_fresh") | creating)
     cand = (r.where(F.col("_pre").isNull())
             .join(known, r["target_id"] == known["_row"], "left")
-            .select("seq", "target_id", F.col("_name").alias("name"), F.col("_row").isNotNull().alias("exists"),
+            .select("seq", "target_id", F.col("_name").alias("name"), F.coalesce(exists, F.lit(False)).alias("exists"),
                     F.lit("U").alias("st")))
-    orig = locations.select(F.col("id").alias("x"), F.col("name").alias("orig_name"))
-    ids_by_name = (locations.select("name", F.col("id").alias("x"))
+    stores = stores.select("id", "name")
+    orig = stores.select(F.col("id").alias("x"), F.col("name").alias("orig_name"))
+    ids_by_name = (stores.where(F.col("name").isNotNull()).select("name", F.col("id").alias("x"))
                    .unionByName(cand.where("exists").select("name", F.col("target_id").alias("x")))
                    .distinct())
     state = cand.persist().checkpoint()
@@ -593,20 +598,68 @@ def locations_rename(locations: DataFrame, requests: DataFrame, max_rounds: int
         first_u = state.where(F.col("st") == "U").agg(F.min("seq")).scalar()
         residual = state.where((F.col("seq") >= first_u) & F.col("st").isin("A", "U")).count()
         if 0 < residual <= RENAME_RESIDUAL_ROWS:
-            decided = _finish_renames(state, locations).withColumnRenamed("st", "st_final")
+            decided = _finish_renames(state, stores.select("id", "name")).withColumnRenamed("st", "st_final")
             state = (state.join(decided, "seq", "left")
                      .select("seq", "target_id", "name", "exists", F.coalesce("st_final", "st").alias("st"))
                      .persist().checkpoint())
+    return state
+
+
+def _name_outcome(stores: DataFrame, r: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     last = (state.where(F.col("st") == "A").groupBy(F.col("target_id").alias("_key"))
             .agg(F.max_by(F.col("name"), F.col("seq")).alias("_new")))
-    j = locations.join(last, locations["id"] == last["_key"], "left")
-    new = j.select("id", F.coalesce(F.col("_new"), F.col("name")).alias("name"), F.col("_key").isNotNull().alias("_e"))
+    j = stores.join(last, stores["id"] == last["_key"], "left")
+    extra = ["_fresh"] if "_fresh" in stores.columns else []
+    new = j.select("id", F.coalesce(F.col("_new"), F.col("name")).alias("name"), F.col("_key").isNotNull().alias("_e"),
+                   *extra)
+    if extra:
+        new = new.where(F.col("name").isNotNull() | ~F.col("_fresh")).drop("_fresh")
     decided = r.join(state.select("seq", "st"), "seq", "left")
     status = F.coalesce(F.col("_pre"), F.when(F.col("st") == "C", F.lit(409)).when(F.col("st") == "N", F.lit(404)))
     reason = F.coalesce(F.col("_pre_reason"), F.when(F.col("st") == "C", F.lit("location name already exists"))
                         .when(F.col("st") == "N", F.lit("location not found")))
     decided = decided.withColumn("status", status).withColumn("reason", reason)
-    return ChangeResult(table=new.drop("_e"), returning=new.where("_e").drop("_e"), rejected=_rejections(decided))
+    return new.drop("_e"), new.where("_e").drop("_e"), _rejections(decided)
+
+
+def locations_rename(locations: DataFrame, requests: DataFrame, max_rounds: int = 500) -> ChangeResult:
+    """Store renames (``location_rename``) applied one by one in ``seq`` order.
+
+    First failing: not admin (403); name absent, not a string or blank (400);
+    another store holds exactly this name at that point (409); unknown store (404).
+    Renaming a store to its own name is accepted; names are stored untrimmed.
+    Decided in rounds (each checkpointed); the earliest undecided rename is always
+    decidable, so the loop ends, and it raises rather than return a partial answer.
+    """
+    r = _store_requests(requests, "location_rename")
+    stores = locations.select("id", "name")
+    state = _decide_names(stores, r, max_rounds)
+    table, returning, rejected = _name_outcome(stores, r, state)
+    return ChangeResult(table=table, returning=returning, rejected=rejected)
+
+
+def locations_create_and_rename(locations: DataFrame, requests: DataFrame, id_base: int | None = None,
+                                max_rounds: int = 500) -> ChangeResult:
+    """Store creations and renames interleaved in ``seq`` order.
+
+    A creation claims its name for a new store ``id_base + seq`` exactly as a rename
+    claims it for an existing one (409 when another store holds it), so both kinds
+    run through the same rounds; a name freed by a rename can be taken by a later
+    creation and the other way round.  Renames may target only stores that existed
+    before the batch.
+    """
+    base = _base(locations, id_base)
+    renames = _store_requests(requests, "location_rename").withColumn("_create", F.lit(False))
+    creates = (_store_requests(requests, "location_create")
+               .withColumn("target_id", (base + F.col("seq")).cast("bigint")).withColumn("_create", F.lit(True)))
+    r = renames.unionByName(creates)
+    fresh = creates.where(F.col("_pre").isNull()).select(F.col("target_id").alias("id"),
+                                                         F.lit(None).cast("string").alias("name"))
+    stores = (locations.select("id", "name", F.lit(False).alias("_fresh"))
+              .unionByName(fresh.withColumn("_fresh", F.lit(True))))
+    state = _decide_names(stores, r, max_rounds)
+    table, returning, rejected = _name_outcome(stores, r, state)
+    return ChangeResult(table=table, returning=returning, rejected=rejected)
 
 
 def locations_delete(locations: DataFrame, sales: DataFrame, items: DataFrame, requests: DataFrame) -> ChangeResult:

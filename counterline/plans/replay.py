@@ -1,7 +1,7 @@
 """Replaying the whole change-request log against every shop table.
 
 Kinds are applied in phases, each phase in ``seq`` order with its own operator:
-stores (create, rename), staff (create and register together, then edit), catalogue (create,
+stores (create and rename together), staff (create and register together, then edit), catalogue (create,
 edit, delete interleaved), checkout against the resulting catalogue, offers
 (create, decide), settings, then staff and store deletions, which check the
 sales and items as they stand after the earlier phases.  Requests of different
@@ -25,11 +25,9 @@ def change_replay(sales: DataFrame, items: DataFrame, users: DataFrame, location
         rejected.append(res_rejected.select(F.lit(kind_label).alias("phase"), "seq",
                                             F.col("status").cast("string").alias("status")))
 
-    r = changes.locations_insert(locations, requests)
-    keep("location_create", r.rejected)
-    r2 = changes.locations_rename(r.table, requests)
-    keep("location_rename", r2.rejected)
-    locs = r2.table
+    r = changes.locations_create_and_rename(locations, requests)
+    keep("location_create_or_rename", r.rejected)
+    locs = r.table
 
     u = changes.users_add_all(users, requests)
     keep("user_create_or_register", u.rejected)

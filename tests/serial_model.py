@@ -437,3 +437,27 @@ def serial_settings(settings, reqs, base):
             row[f] = json.dumps(b[f]) if f == "locations" else cast(b[f], SETTINGS_TYPES[f])
         row["updated_at"] = r["ts"]
     return out, rej
+
+
+def serial_locations_create_rename(locs, reqs, base):
+    """Creations and renames interleaved; renames may target only stores that existed before."""
+    out, rej, original = dict(locs), {}, set(locs)
+    kinds = ("location_create", "location_rename")
+    for r in sorted((r for r in reqs if r["kind"] in kinds), key=lambda r: r["seq"]):
+        b = parse(r["body"])
+        if r["actor_role"] != "admin":
+            rej[r["seq"]] = 403
+        elif _bad_name(b):
+            rej[r["seq"]] = 400
+        elif r["kind"] == "location_create":
+            if b["name"] in out.values():
+                rej[r["seq"]] = 409
+            else:
+                out[base + r["seq"]] = b["name"]
+        elif any(n == b["name"] and i != r["target_id"] for i, n in out.items()):
+            rej[r["seq"]] = 409
+        elif r["target_id"] not in original or r["target_id"] not in out:
+            rej[r["seq"]] = 404
+        else:
+            out[r["target_id"]] = b["name"]
+    return out, rej

@@ -215,3 +215,13 @@ def test_creation_and_registration_share_email_claims(spark):
     res = changes.users_add_all(users, reqs)
     assert sorted(r.email for r in res.table.collect()) == ["m@x.test", "same@x.test"]
     assert _rejected(res) == {2: 409, 4: 400}
+
+
+@pytest.mark.parametrize("data", DATA)
+def test_locations_create_and_rename_interleaved(spark, data):
+    shop = Shop(spark, folder(data))
+    res = changes.locations_create_and_rename(shop.locations, shop.requests)
+    locs = _locs(shop)
+    want, rej = M.serial_locations_create_rename(locs, _reqs(shop), _max_id(locs))
+    assert {r.id: r.name for r in res.table.collect()} == want
+    assert _rejected(res) == rej
