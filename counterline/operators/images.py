@@ -53,3 +53,23 @@ def image_intake(uploads: DataFrame, items: DataFrame, base_url: str) -> dict[st
         "accepted": accepted,
         "rejected": u.where(F.col("reason").isNotNull()).select("seq", "reason"),
     }
+
+
+def image_files(spark, folder: str) -> DataFrame:
+    """The uploaded files under ``folder`` as (path, length, content) via Spark's binaryFile source."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select(
+        "path", "length", "content")
+
+
+def attach_image_bytes(accepted: DataFrame, uploads: DataFrame, files: DataFrame) -> DataFrame:
+    """Accepted uploads with their file bytes: seq, item_id, key, content (NULL when the file is missing).
+
+    Files are matched on their path (``file:`` prefixes ignored) by a distributed join;
+    the bytes land in a binary column ready to be written with the image key.
+    """
+    def plain(c):
+        return F.regexp_replace(c, "^file:(//)?", "")
+
+    f = files.select(plain(F.col("path")).alias("_path"), "content")
+    a = accepted.join(uploads.select("seq", plain(F.col("path")).alias("_path")), "seq")
+    return a.join(f, "_path", "left").select("seq", "item_id", "key", "content")

@@ -21,13 +21,24 @@ MARKER = "_COMMITTED"
 
 
 def table_write(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None,
-                fmt: str = "parquet") -> str:
-    """Persist a snapshot or appended rows (parquet by default; ``fmt="jdbc"`` takes a URL in ``path``)."""
+                fmt: str = "parquet", **options) -> str:
+    """Persist a snapshot or appended rows.
+
+    Parquet by default.  With ``fmt="jdbc"``, ``path`` is the JDBC URL and the options
+    name the table (``dbtable``) and connection settings; each partition writes
+    through its own connection (``numPartitions`` caps them).
+    """
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     if fmt == "jdbc":
-        raise ValueError("use df.write.jdbc(url, table, mode, properties) for JDBC targets")
+        w = w.format("jdbc").option("url", path)
+        for k, v in options.items():
+            w = w.option(k, v)
+        w.save()
+        return path
+    for k, v in options.items():
+        w = w.option(k, v)
     w.format(fmt).save(path)
     return path
 

@@ -25,10 +25,11 @@ def table_scan(spark: SparkSession, name: str, source: str, fmt: str = "parquet"
     apply_required_settings(spark)
     schema = schemas.TABLES[name]
     if fmt == "jdbc":
-        df = spark.read.format("jdbc").option("url", source).option("dbtable", options.pop("dbtable", name))
+        reader = spark.read.format("jdbc").option("url", source).option("dbtable", options.pop("dbtable", name))
         for k, v in options.items():
-            df = df.option(k, v)
-        return df.load().select([df_col.name for df_col in schema.fields])
+            reader = reader.option(k, v)
+        loaded = reader.load()
+        return loaded.select([loaded[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     path = table_path(source, name) if fmt == "parquet" else source
     return spark.read.schema(schema).options(**options).format(fmt).load(path)
 

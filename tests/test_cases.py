@@ -241,3 +241,19 @@ def test_no_sales(spark):
     assert reports.sales_daily(s, "2024-01-01", "2024-02-01").count() == 0
     perf = reports.cashier_performance(users, s, "2024-01-01", "2024-02-01").collect()
     assert [(r.id, r.total_transactions, r.first_sale) for r in perf] == [(1, 0, None), (2, 0, None)]
+
+
+def test_image_bytes_are_attached_by_path(spark, workdir):
+    folder_ = os.path.join(workdir, "uploads")
+    os.makedirs(folder_)
+    for name, data in (("a", b"\x89PNG fake bytes for the test"), ("b", b"GIF89a fake")):
+        with open(os.path.join(folder_, name), "wb") as fh:
+            fh.write(data)
+    uploads = spark.createDataFrame([
+        (1, ts("2025-10-01 00:00:00"), 1, os.path.join(folder_, "a"), "a.png", "image/png", 29),
+        (2, ts("2025-10-01 00:00:01"), 1, os.path.join(folder_, "missing"), "m.gif", "image/gif", 5),
+    ], schemas.UPLOADS)
+    out = images.image_intake(uploads, _items(spark, [1]), "https://img.example")
+    got = {r.seq: r.content for r in images.attach_image_bytes(out["accepted"], uploads,
+                                                               images.image_files(spark, folder_)).collect()}
+    assert got == {1: bytearray(b"\x89PNG fake bytes for the test"), 2: None}
