@@ -268,7 +268,7 @@ def _checkout_run(spark: SparkSession, root: str, legacy: bool = False) -> tuple
     shop = Shop(spark, root)
     result = checkout.checkout(shop.items, shop.requests, legacy=legacy, sales=shop.sales)
     decisions = checkout.legacy_decisions(result) if legacy else checkout.checkout_decisions(result)
-    rejected = decisions.where(decisions["status"] != "accepted")
+    rejected = checkout.checkout_rejections(checkout.checkout_decisions(result))
     paths = _commit(spark, "checkout_legacy" if legacy else "checkout", {
         "stock": result.stock, "sales": result.sales, "decisions": decisions, "rejected": rejected,
     })

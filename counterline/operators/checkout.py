@@ -390,6 +390,32 @@ def checkout_decisions(result: CheckoutResult) -> DataFrame:
     return result.decisions.select("seq", "status", "line_pos", "item_id", "available", "requested")
 
 
+# Messages for refused sale requests, by status (the item id and numbers are filled in).
+REASONS = {
+    "forbidden": "cashier or admin role required",
+    "bad_body": "body is not a JSON object",
+    "bad_request": "invalid sale payload",
+    "no_items": "Items are required",
+    "no_total_or_method": "Total and payment method are required",
+    "no_location_or_server": "Location and served by cashier are required",
+    "invalid_line": "Invalid item quantity",
+}
+
+
+def checkout_rejections(decisions: DataFrame) -> DataFrame:
+    """seq, status and a readable reason for every refused sale request."""
+    reason = F.coalesce(
+        F.when(F.col("status") == "unknown_item",
+               F.format_string("Item with id %s not found", F.col("item_id").cast("string"))),
+        F.when(F.col("status") == "insufficient_stock",
+               F.format_string("Insufficient stock for item %s. Available: %s, Requested: %s",
+                               F.col("item_id").cast("string"), F.col("available").cast("string"),
+                               F.col("requested").cast("string"))),
+        F.element_at(F.create_map(*[x for k, v in REASONS.items() for x in (F.lit(k), F.lit(v))]), F.col("status")),
+    )
+    return decisions.where(F.col("status") != "accepted").select("seq", "status", reason.alias("reason"))
+
+
 def legacy_decisions(result: CheckoutResult) -> DataFrame:
     """Older till result columns: seq, status, line_pos, item_id, stored_method, stored_bank."""
     method = J.text(J.field(F.col("v"), "payment_method"))

@@ -51,6 +51,8 @@ def run_checkout_stream(spark: SparkSession, requests_stream: DataFrame, items:
         result.sales.write.mode("overwrite").parquet(per_batch_path(out, "sales", batch_id))
         decisions = checkout.checkout_decisions(result)
         decisions.write.mode("overwrite").parquet(per_batch_path(out, "decisions", batch_id))
+        checkout.checkout_rejections(decisions).write.mode("overwrite").parquet(
+            per_batch_path(out, "rejected", batch_id))
         if threshold is not None:
             low_stock_alerts(stock, result, threshold).write.mode("overwrite").parquet(
                 per_batch_path(out, "alerts", batch_id))

@@ -138,3 +138,12 @@ def test_many_small_blocks_equal_serial_replay(spark, data, monkeypatch):
            for r in C.checkout_decisions(result).collect()}
     want, _ = _serial_for(shop)
     assert got == want
+
+
+def test_rejections_carry_readable_reasons(spark):
+    result = C.checkout(_items(spark, {1: 2}), spark.createDataFrame(
+        [_sale(1, [{"id": 1, "qty": 3}]), _sale(2, [{"id": 9, "qty": 1}]), _sale(3, [{"id": 1, "qty": 0}]),
+         _sale(4, [{"id": 1, "qty": 1}], role="guest")], REQUESTS))
+    got = {r.seq: r.reason for r in C.checkout_rejections(C.checkout_decisions(result)).collect()}
+    assert got == {1: "Insufficient stock for item 1. Available: 2, Requested: 3", 2: "Item with id 9 not found",
+                   3: "Invalid item quantity", 4: "cashier or admin role required"}
