@@ -86,13 +86,14 @@ def header_status(v: Column, check_role: bool = True) -> Column:
     )
 
 
-def legacy_header_status(v: Column) -> Column:
+def legacy_header_status(v: Column, check_role: bool = True) -> Column:
     """Older till rules: an object body, an items array (empty passes), a JSON-number total
     (0 passes) and a truthy payment method; location and server are not checked."""
     arr = _items_array(v)
+    first = (F.when(_role_forbidden(), F.lit("forbidden")).when(~J.is_object(v), F.lit("bad_request")) if check_role
+             else F.when(~J.is_object(v), F.lit("bad_request")))
     return (
-        F.when(_role_forbidden(), F.lit("forbidden"))
-        .when(~J.is_object(v), F.lit("bad_request"))
+        first
         .when(arr.isNull(), F.lit("bad_request"))
         .when(F.coalesce(J.kind(J.field(v, "total")) != "NUMBER", F.lit(True)), F.lit("bad_request"))
         .when(~J.truthy(J.field(v, "payment_method")), F.lit("bad_request"))
@@ -332,9 +333,9 @@ def checkout(items: DataFrame, requests: DataFrame, legacy: bool = False, max_ro
         "ts", "actor_id", "v",
     )
     accepted_lines = good_lines.join(accepted, "seq", "left_semi").select("seq", "pos", "item_id", "qty")
-    new_stock = stock_after(items, accepted_lines)
+    new_stock = stock_decrement(items, accepted_lines)
     accepted_req = decisions.where(F.col("status") == "accepted")
-    new_sales = sales_rows(accepted_req, legacy, id_base if id_base is not None else _max_id(sales))
+    new_sales = sales_append(accepted_req, legacy, id_base if id_base is not None else _max_id(sales))
     return CheckoutResult(decisions=decisions, accepted_lines=accepted_lines, stock=new_stock, sales=new_sales,
                           rounds=rounds)
 
@@ -345,7 +346,7 @@ def _max_id(table: DataFrame | None) -> Column:
     return F.coalesce(table.agg(F.max("id")).scalar(), F.lit(0))
 
 
-def stock_after(items: DataFrame, accepted_lines: DataFrame) -> DataFrame:
+def stock_decrement(items: DataFrame, accepted_lines: DataFrame) -> DataFrame:
     """Items with quantity lowered by the units of accepted lines; other items unchanged.
 
     Units are summed per item before the join (map-side), so a hot item is one row.
@@ -359,7 +360,7 @@ def stock_after(items: DataFrame, accepted_lines: DataFrame) -> DataFrame:
     )
 
 
-def sales_rows(accepted: DataFrame, legacy: bool, id_base) -> DataFrame:
+def sales_append(accepted: DataFrame, legacy: bool, id_base) -> DataFrame:
     """Sales rows for accepted requests: id = id_base + seq, cashier is the caller, created_at = ts."""
     v = F.col("v")
     base = id_base if isinstance(id_base, Column) else F.lit(id_base)
@@ -427,11 +428,18 @@ def legacy_decisions(result: CheckoutResult) -> DataFrame:
     )
 
 
-def sales_validate(requests: DataFrame) -> DataFrame:
-    """Header and line rules only (no role, no stock): seq, status (ok when none fails), line_pos."""
-    req = requests.where(F.col("kind") == SALE_KIND).select("seq", J.parse(F.col("body")).alias("v"))
-    req = with_header_fields(req).withColumn("hstatus", header_status(F.col("v"), check_role=False))
-    lines = _lines(req.where(F.col("hstatus").isNull()), legacy=False)
+def sales_validate(requests: DataFrame, legacy: bool = False) -> DataFrame:
+    """Header and line rules only (no role, no stock): seq, status (ok when none fails), line_pos.
+
+    ``legacy=True`` applies the older till rules (one bad_request header status; ids
+    and quantities read as numbers).
+    """
+    req = requests.where(F.col("kind") == SALE_KIND).select("seq", "actor_role", J.parse(F.col("body")).alias("v"))
+    if legacy:
+        req = req.withColumn("hstatus", legacy_header_status(F.col("v"), check_role=False))
+    else:
+        req = with_header_fields(req).withColumn("hstatus", header_status(F.col("v"), check_role=False))
+    lines = _lines(req.where(F.col("hstatus").isNull()), legacy=legacy)
     first_bad = lines.where(~F.col("valid")).groupBy("seq").agg(F.min("pos").alias("bad_pos"))
     j = req.join(first_bad, "seq", "left")
     return j.select(

@@ -147,3 +147,18 @@ def test_rejections_carry_readable_reasons(spark):
     got = {r.seq: r.reason for r in C.checkout_rejections(C.checkout_decisions(result)).collect()}
     assert got == {1: "Insufficient stock for item 1. Available: 2, Requested: 3", 2: "Item with id 9 not found",
                    3: "Invalid item quantity", 4: "cashier or admin role required"}
+
+
+@pytest.mark.parametrize("legacy", [False, True])
+def test_validation_agrees_with_checkout(spark, legacy):
+    """Requests that validation passes are exactly those checkout judges on stock (or accepts)."""
+    shop = Shop(spark, folder("odd"))
+    val = {r.seq: (r.status, r.line_pos) for r in C.sales_validate(shop.requests, legacy=legacy).collect()}
+    result = C.checkout(shop.items, shop.requests, legacy=legacy, sales=shop.sales)
+    dec = {r.seq: (r.status, r.line_pos) for r in C.checkout_decisions(result).collect()}
+    header = {"bad_body", "no_items", "no_total_or_method", "no_location_or_server", "bad_request"}
+    for seq, (status, pos) in dec.items():
+        if status in header:
+            assert val[seq] == (status, None)
+        if val[seq][0] == "ok":
+            assert status not in header and status != "invalid_line"
