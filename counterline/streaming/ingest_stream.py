@@ -30,9 +30,12 @@ def run_sales_ingest_stream(spark: SparkSession, sales_stream: DataFrame, out: s
     deduped = sales_stream.dropDuplicates(["id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # Range-partitioned on (sale_date, id) so each day of the batch lands in one or two files.
         prepared = batch.select("*", F.to_date("created_at").alias("sale_date"),
                                 basket_ok(F.col("items")).alias("basket_ok"),
-                                F.lit(batch_id).cast("bigint").alias("batch")).persist()
+                                F.lit(batch_id).cast("bigint").alias("batch")).repartitionByRange(
+            n, "sale_date", "id").persist()
         (prepared.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("sale_date", "batch").parquet(f"{out}/sales"))
         (prepared.where(~F.col("basket_ok")).select("id", "created_at", F.col("items").alias("raw_items"), "batch")
