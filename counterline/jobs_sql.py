@@ -5,7 +5,7 @@ jobs; they use the same default parameters as ``counterline.jobs``.  Times are
 compared as UTC instants.
 """
 
-from counterline.jobs import AS_OF, EMAILS, END, LOCATION_IDS, SALE_IDS, START
+from counterline.jobs import AS_OF, EMAILS, END, IMAGE_BASE_URL, LOCATION_IDS, SALE_IDS, START
 
 _D = "(SELECT * FROM pos_sales QUALIFY row_number() OVER (PARTITION BY id) = 1)"
 
@@ -313,3 +313,39 @@ SELECT lower(trim(o.from_shop)) AS shop_key, o.status, count(*)::BIGINT AS offer
 FROM shop_offers o LEFT JOIN units u ON u.id = o.id
 GROUP BY 1, 2
 """
+
+# Deletions: the first admin delete of an existing row removes it; later ones are 404.
+ITEMS_DELETE = """
+SELECT * FROM stock_items
+WHERE id NOT IN (SELECT target_id FROM change_requests
+                 WHERE kind = 'item_delete' AND actor_role = 'admin' AND target_id IS NOT NULL)
+"""
+
+USERS_DELETE = """
+SELECT * FROM staff
+WHERE id NOT IN (SELECT target_id FROM change_requests
+                 WHERE kind = 'user_delete' AND actor_role = 'admin' AND target_id IS NOT NULL)
+"""
+
+LOCATIONS_DELETE = """
+SELECT * FROM shop_locations
+WHERE id NOT IN (SELECT target_id FROM change_requests
+                 WHERE kind = 'location_delete' AND actor_role = 'admin' AND target_id IS NOT NULL
+                   AND target_id NOT IN (SELECT location_id FROM pos_sales WHERE location_id IS NOT NULL)
+                   AND target_id NOT IN (SELECT location_id FROM stock_items WHERE location_id IS NOT NULL))
+"""
+
+IMAGE_INTAKE = f"""
+WITH accepted AS (
+  SELECT u.seq, u.item_id,
+         'items/' || CAST(epoch_us(u.ts) // 1000 AS VARCHAR) || '-' ||
+         substr(sha256(concat_ws('|', CAST(u.seq AS VARCHAR), u.path, u.original_name)), 1, 10) || '.' ||
+         regexp_extract(u.original_name, '[^.]*$') AS key
+  FROM image_uploads u
+  WHERE u.mime_type IN ('image/jpeg', 'image/jpg', 'image/png', 'image/gif', 'image/webp')
+    AND u.size_bytes BETWEEN 0 AND 5242880
+    AND u.item_id IN (SELECT id FROM stock_items)),
+newest AS (SELECT item_id, arg_max(key, seq) AS key FROM accepted GROUP BY item_id)
+SELECT i.id, coalesce('{IMAGE_BASE_URL}/' || n.key, i.image_url) AS image_url
+FROM stock_items i LEFT JOIN newest n ON n.item_id = i.id
+"""
