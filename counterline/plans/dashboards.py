@@ -47,9 +47,14 @@ def _sorted_list_nulls_last(df: DataFrame, order: list[str], fields: list[str],
     )
 
 
-def dashboard(sales: DataFrame, items: DataFrame, settings: DataFrame, as_of, top_limit: int = 5) -> DataFrame:
+def dashboard(sales: DataFrame, items: DataFrame, settings: DataFrame, as_of, top_limit: int = 5,
+              out_of_stock_limit: int | None = None) -> DataFrame:
     """One nested row: today/week/month totals, inventory value, low-stock top 10, all
-    out-of-stock items, today's payment mix and the month's top products."""
+    out-of-stock items, today's payment mix and the month's top products.
+
+    ``out_of_stock_limit`` caps the out-of-stock list (first by name, then id) for very
+    large catalogues; by default every zero-stock item is listed.
+    """
     start = min(week_start(as_of), month_start(as_of))
     s = distinct_sales(sales.where(since(start)), ["created_at", "total"])
     today, week, month = on_day(as_of), since(week_start(as_of)), since(month_start(as_of))
@@ -64,8 +69,10 @@ def dashboard(sales: DataFrame, items: DataFrame, settings: DataFrame, as_of, to
     value = inventory.inventory_value(items).select(F.col("total_value").alias("inventory_value"))
     low = _sorted_list(inventory.low_stock_top(items, settings), ["rank"], ["id", "name", "quantity", "price"],
                        "low_stock")
-    out = _sorted_list_nulls_last(items.where(F.col("quantity") == 0), ["name", "id"],
-                                  ["id", "name", "quantity", "price"], "out_of_stock")
+    zero = items.where(F.col("quantity") == 0)
+    if out_of_stock_limit is not None:
+        zero = zero.orderBy(F.col("name").asc_nulls_last(), F.col("id").asc()).limit(out_of_stock_limit)
+    out = _sorted_list_nulls_last(zero, ["name", "id"], ["id", "name", "quantity", "price"], "out_of_stock")
     pay = _sorted_list_nulls_last(reports.payment_mix_today(sales, as_of), ["payment_method", "payment_bank"],
                                   ["payment_method", "payment_bank", "count", "total"], "payment_methods")
     top = _sorted_list(reports.top_products(sales, as_of, top_limit), ["rank"],

@@ -257,3 +257,22 @@ def test_image_bytes_are_attached_by_path(spark, workdir):
     got = {r.seq: r.content for r in images.attach_image_bytes(out["accepted"], uploads,
                                                                images.image_files(spark, folder_)).collect()}
     assert got == {1: bytearray(b"\x89PNG fake bytes for the test"), 2: None}
+
+
+def test_dashboard_equals_its_parts(spark):
+    from counterline.sources.tables import Shop
+    from tests.conftest import folder
+
+    shop = Shop(spark, folder("odd"))
+    as_of = "2025-12-18"
+    row = dashboards.dashboard(shop.sales, shop.items, shop.settings, as_of).first()
+    assert (row.today_transactions, row.today_revenue) == tuple(reports.sales_today(shop.sales, as_of).first())
+    assert (row.week_transactions, row.week_revenue) == tuple(reports.sales_week(shop.sales, as_of).first())
+    assert (row.month_transactions, row.month_revenue) == tuple(reports.sales_month(shop.sales, as_of).first())
+    assert row.inventory_value == inventory.inventory_value(shop.items).first().total_value
+    assert [r.id for r in row.out_of_stock] == [r.id for r in inventory.items_out_of_stock(shop.items).collect()]
+    assert [r.id for r in row.low_stock] == [r.id for r in inventory.low_stock_top(shop.items, shop.settings).collect()]
+    top = reports.top_products(shop.sales, as_of, 5).collect()
+    assert [(p.product_id, p.total_sold) for p in row.top_products] == [(t.product_id, t.total_sold) for t in top]
+    capped = dashboards.dashboard(shop.sales, shop.items, shop.settings, as_of, out_of_stock_limit=3).first()
+    assert [r.id for r in capped.out_of_stock] == [r.id for r in row.out_of_stock][:3]

@@ -172,3 +172,27 @@ def test_low_stock_alerts_equal_brute_force(spark, shop, workdir):
                 first[iid] = r["seq"]
     want = {i: (v, first.get(i)) for i, v in q.items() if low(v)}
     assert got == want
+
+
+def test_product_sales_stream_ranks_like_the_report(spark, shop, workdir):
+    """Filtering the streamed month totals to as_of's month and ranking them gives top_products."""
+    from counterline.operators import reports
+
+    parts = _split(shop.sales, F.col("created_at"), 2, workdir, "src")
+    stream_dir = os.path.join(workdir, "in", "pos_sales.parquet")
+    out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
+
+    def run():
+        s = batches.table_stream(spark, os.path.join(workdir, "in"), "pos_sales", max_files_per_trigger=1)
+        return totals.run_merged_aggregate(spark, totals.product_month_sales(s),
+                                           ["month", "product_id", "product_name"], out, ck)
+
+    _two_runs(run, parts, stream_dir)
+    last_month = shop.sales.agg(F.max("created_at")).first()[0].date().replace(day=1)
+    snap = totals.latest_snapshot(spark, out).where(F.col("month") >= F.lit(last_month))
+    ranked = (snap.groupBy("product_id", "product_name")
+              .agg(F.sum("total_sold").cast("bigint").alias("total_sold"),
+                   F.sum("revenue").cast("decimal(38,6)").alias("revenue"))
+              .orderBy(*reports.top_order()).limit(10))
+    want = reports.top_products(shop.sales, last_month.isoformat(), 10)
+    assert [tuple(r) for r in ranked.collect()] == [tuple(r)[1:] for r in want.collect()]
