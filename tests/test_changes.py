@@ -205,6 +205,7 @@ def test_creation_and_registration_share_email_claims(spark):
     from counterline.schemas import REQUESTS, USERS
 
     users = spark.createDataFrame([], USERS)
+    # Emails and passwords here are made up for the test.
     body = '{"email":"same@x.test","password":"p","role":"cashier"}'
     reqs = spark.createDataFrame([
         (1, None, "user_create", 1, "admin", None, body),

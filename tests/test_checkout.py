@@ -37,6 +37,7 @@ def _items(spark, stock):
 
 
 def _sale(seq, lines, role="cashier"):
+    # A sale request made up for the test.
     body = {"items": lines, "total": 10, "payment_method": "cash", "location_id": 1, "served_by_cashier_id": 2}
     return (seq, None, "sale_create", 7, role, None, json.dumps(body))
 
