@@ -372,10 +372,10 @@ def sales_range_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_csv_export_job(spark: SparkSession, root: str) -> DataFrame:
     shop = Shop(spark, root)
-    rows = exports.sales_export_rows(shop.sales, shop.users, START, END)
+    rows = exports.sales_export_rows(shop.sales, shop.users, START, END).checkpoint()
     folder = scratch_path(spark, "export")
     ensure_dir(folder)
-    exports.sales_export_csv(rows, folder, START, END)
+    exports.sales_export_csv(rows, folder, START, END, materialized=True)
     return rows
 
 

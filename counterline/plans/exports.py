@@ -72,17 +72,20 @@ def _single_file(tmp_dir: str, target: str) -> str:
     return target
 
 
-def sales_export_csv(rows: DataFrame, folder: str, start, end, single_file: bool = True) -> str:
+def sales_export_csv(rows: DataFrame, folder: str, start, end, single_file: bool = True,
+                     materialized: bool = False) -> str:
     """Write the export as valid CSV with a header; quotes are doubled, values are not trimmed.
 
     With ``single_file`` the part is written by one task and moved to
     ``folder/sales_<start>_to_<end>.csv``; otherwise the folder of that name holds
-    the parts (one per partition, in order).
+    the parts (one per partition, in order).  ``materialized`` says the rows are already
+    sorted and checkpointed.
     """
     out = rows.withColumnRenamed("Payment_Method", "Payment Method")
     if single_file:
-        # Sort in parallel and keep the sorted parts; one writer then only streams them in order.
-        out = out.checkpoint().coalesce(1)
+        # Sort in parallel and keep the sorted parts (unless the caller already did); one writer
+        # then only streams them in order.
+        out = (out if materialized else out.checkpoint()).coalesce(1)
     w = out.write.mode("overwrite").option("header", "true") \
         .option("quote", '"').option("escape", '"').option("quoteAll", "false") \
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false") \
