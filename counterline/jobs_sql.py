@@ -349,3 +349,46 @@ newest AS (SELECT item_id, arg_max(key, seq) AS key FROM accepted GROUP BY item_
 SELECT i.id, coalesce('{IMAGE_BASE_URL}/' || n.key, i.image_url) AS image_url
 FROM stock_items i LEFT JOIN newest n ON n.item_id = i.id
 """
+
+
+def _truthy_sql(doc: str, path: str) -> str:
+    """JavaScript truthiness of a JSON value at ``path`` (absent counts as falsy)."""
+    v = f"json_extract({doc}, '{path}')"
+    return (f"(CASE WHEN {v} IS NULL THEN false "
+            f"WHEN json_type({v}) = 'NULL' THEN false "
+            f"WHEN json_type({v}) = 'VARCHAR' THEN json_extract_string({doc}, '{path}') <> '' "
+            f"WHEN json_type({v}) = 'BOOLEAN' THEN json_extract_string({doc}, '{path}') = 'true' "
+            f"WHEN json_type({v}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(CAST({v} AS VARCHAR) AS DOUBLE) <> 0 "
+            f"ELSE true END)")
+
+
+_OBJ = "(CASE WHEN json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT' THEN body END)"
+
+SALES_VALIDATE = f"""
+WITH r AS (SELECT seq, {_OBJ} AS b FROM change_requests WHERE kind = 'sale_create'),
+h AS (
+  SELECT seq, b,
+         CASE WHEN b IS NULL THEN 'bad_body'
+              WHEN coalesce(json_type(b, '$.items') <> 'ARRAY' OR json_array_length(b, '$.items') = 0, true)
+                THEN 'no_items'
+              WHEN NOT {_truthy_sql('b', '$.total')} OR NOT {_truthy_sql('b', '$.payment_method')}
+                THEN 'no_total_or_method'
+              WHEN NOT {_truthy_sql('b', '$.location_id')} OR NOT {_truthy_sql('b', '$.served_by_cashier_id')}
+                THEN 'no_location_or_server'
+         END AS hstatus
+  FROM r),
+l AS (
+  SELECT h.seq, e.pos - 1 AS pos,
+         NOT ({_truthy_sql('e.el', '$.id')}
+              AND coalesce(regexp_full_match(json_extract_string(e.el, '$.qty'), '\\s*[+-]?[0-9]+\\s*')
+                           AND TRY_CAST(trim(json_extract_string(e.el, '$.qty')) AS BIGINT) > 0, false)) AS bad
+  FROM h, LATERAL (SELECT unnest(CAST(json_extract(h.b, '$.items[*]') AS JSON[])) AS el,
+                          generate_subscripts(CAST(json_extract(h.b, '$.items[*]') AS JSON[]), 1) AS pos) e
+  WHERE h.hstatus IS NULL)
+SELECT h.seq,
+       coalesce(h.hstatus, CASE WHEN min(l.pos) FILTER (WHERE l.bad) IS NOT NULL THEN 'invalid_line' END, 'ok')
+         AS status,
+       CAST(CASE WHEN h.hstatus IS NULL THEN min(l.pos) FILTER (WHERE l.bad) END AS INTEGER) AS line_pos
+FROM h LEFT JOIN l ON l.seq = h.seq
+GROUP BY h.seq, h.hstatus
+"""
