@@ -392,3 +392,33 @@ SELECT h.seq,
 FROM h LEFT JOIN l ON l.seq = h.seq
 GROUP BY h.seq, h.hstatus
 """
+
+_WHOLE = "\\s*[+-]?[0-9]+\\s*"
+
+STOCK_CHECK = f"""
+WITH r AS (SELECT seq, {_OBJ} AS b FROM change_requests WHERE kind = 'sale_create'),
+l AS (
+  SELECT r.seq, CAST(e.pos - 1 AS INTEGER) AS pos,
+         CASE WHEN regexp_full_match(json_extract_string(e.el, '$.qty'), '{_WHOLE}')
+              THEN TRY_CAST(trim(json_extract_string(e.el, '$.qty')) AS BIGINT) END AS qty,
+         CASE WHEN regexp_full_match(json_extract_string(e.el, '$.id'), '{_WHOLE}')
+              THEN TRY_CAST(trim(json_extract_string(e.el, '$.id')) AS BIGINT) END AS item_id
+  FROM r, LATERAL (SELECT unnest(CAST(json_extract(r.b, '$.items[*]') AS JSON[])) AS el,
+                          generate_subscripts(CAST(json_extract(r.b, '$.items[*]') AS JSON[]), 1) AS pos) e
+  WHERE json_type(r.b, '$.items') = 'ARRAY'),
+j AS (
+  SELECT l.*, coalesce(l.qty > 0, false) AS qty_ok, CAST(coalesce(i.quantity, 0) AS BIGINT) AS stock,
+         i.id IS NOT NULL AS known
+  FROM l LEFT JOIN stock_items i ON i.id = l.item_id),
+p AS (
+  SELECT j.*, coalesce(sum(CASE WHEN qty_ok AND known THEN qty END)
+                         OVER (PARTITION BY seq, item_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                       0) AS prior
+  FROM j)
+SELECT seq, pos, item_id,
+       CASE WHEN NOT qty_ok THEN 'invalid_line' WHEN NOT known THEN 'unknown_item'
+            WHEN qty > stock - prior THEN 'insufficient_stock' ELSE 'ok' END AS result,
+       CASE WHEN qty_ok AND known THEN stock - prior END AS available,
+       qty AS requested
+FROM p
+"""

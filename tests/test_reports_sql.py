@@ -29,7 +29,8 @@ def test_job_matches_sql(spark, data, name, ordered):
 MORE = [("payment_normalize", False), ("requests_authorize", False), ("images_validate", False),
         ("request_ingest", False), ("sales_ingest", False), ("sales_csv_export", True), ("top_products_approx", True),
         ("served_by_performance", False), ("offers_summary", False), ("items_delete", False),
-        ("users_delete", False), ("locations_delete", False), ("image_intake", False), ("sales_validate", False)]
+        ("users_delete", False), ("locations_delete", False), ("image_intake", False), ("sales_validate", False),
+        ("stock_check", False)]
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
