@@ -422,3 +422,30 @@ SELECT seq, pos, item_id,
        qty AS requested
 FROM p
 """
+
+
+def _users_add_sql(kind: str, admin_only: bool) -> str:
+    role_ok = ("json_type(b, '$.role') = 'VARCHAR' AND json_extract_string(b, '$.role') IN ('admin', 'cashier')"
+               if admin_only else "true")
+    caller_ok = "coalesce(actor_role = 'admin', false)" if admin_only else "true"
+    return f"""
+WITH r AS (SELECT seq, ts, actor_role, {_OBJ} AS b FROM change_requests WHERE kind = '{kind}'),
+v AS (
+  SELECT seq, ts, b, json_extract_string(b, '$.email') AS email FROM r
+  WHERE {caller_ok} AND b IS NOT NULL
+    AND {_truthy_sql('b', '$.email')} AND {_truthy_sql('b', '$.password')} AND {_truthy_sql('b', '$.role')}
+    AND {role_ok}),
+fresh AS (SELECT * FROM v WHERE email NOT IN (SELECT email FROM staff WHERE email IS NOT NULL)),
+won AS (SELECT * FROM fresh QUALIFY row_number() OVER (PARTITION BY email ORDER BY seq) = 1)
+SELECT id, email, role, name, surname, created_at FROM staff
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM staff) + seq AS id, email, json_extract_string(b, '$.role') AS role,
+       CASE WHEN {_truthy_sql('b', '$.name')} THEN json_extract_string(b, '$.name') END AS name,
+       CASE WHEN {_truthy_sql('b', '$.surname')} THEN json_extract_string(b, '$.surname') END AS surname,
+       ts AS created_at
+FROM won
+"""
+
+
+USERS_INSERT = _users_add_sql("user_create", admin_only=True)
+USERS_REGISTER = _users_add_sql("user_register", admin_only=False)
