@@ -449,3 +449,18 @@ FROM won
 
 USERS_INSERT = _users_add_sql("user_create", admin_only=True)
 USERS_REGISTER = _users_add_sql("user_register", admin_only=False)
+
+# Blank after JavaScript's trim: white space (vertical tab included) and Unicode spaces.
+_JS_BLANK_RE2 = "^[\\s\\x{000b}\\x{00a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{feff}]*$"
+
+LOCATIONS_INSERT = f"""
+WITH r AS (SELECT seq, actor_role, {_OBJ} AS b FROM change_requests WHERE kind = 'location_create'),
+v AS (SELECT seq, json_extract_string(b, '$.name') AS name FROM r
+      WHERE coalesce(actor_role = 'admin', false) AND b IS NOT NULL AND json_type(b, '$.name') = 'VARCHAR'
+        AND NOT regexp_matches(json_extract_string(b, '$.name'), '{_JS_BLANK_RE2}')),
+won AS (SELECT * FROM v WHERE name NOT IN (SELECT name FROM shop_locations)
+        QUALIFY row_number() OVER (PARTITION BY name ORDER BY seq) = 1)
+SELECT id, name FROM shop_locations
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM shop_locations) + seq AS id, name FROM won
+"""

@@ -30,7 +30,8 @@ MORE = [("payment_normalize", False), ("requests_authorize", False), ("images_va
         ("request_ingest", False), ("sales_ingest", False), ("sales_csv_export", True), ("top_products_approx", True),
         ("served_by_performance", False), ("offers_summary", False), ("items_delete", False),
         ("users_delete", False), ("locations_delete", False), ("image_intake", False), ("sales_validate", False),
-        ("stock_check", False), ("users_insert", False), ("users_register", False)]
+        ("stock_check", False), ("users_insert", False), ("users_register", False),
+        ("locations_insert", False)]
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
