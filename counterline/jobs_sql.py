@@ -464,3 +464,19 @@ SELECT id, name FROM shop_locations
 UNION ALL
 SELECT (SELECT coalesce(max(id), 0) FROM shop_locations) + seq AS id, name FROM won
 """
+
+OFFERS_DECIDE = f"""
+WITH r AS (SELECT seq, ts, actor_role, {_OBJ} AS b FROM change_requests WHERE kind = 'offer_decide'),
+v AS (SELECT seq, ts, json_extract_string(b, '$.status') AS status,
+             CASE WHEN regexp_full_match(json_extract_string(b, '$.offer_id'), '{_WHOLE}')
+                  THEN TRY_CAST(trim(json_extract_string(b, '$.offer_id')) AS BIGINT) END AS offer_id
+      FROM r
+      WHERE coalesce(actor_role = 'admin', false) AND b IS NOT NULL AND {_truthy_sql('b', '$.offer_id')}
+        AND json_type(b, '$.status') = 'VARCHAR'
+        AND json_extract_string(b, '$.status') IN ('approved', 'rejected')),
+last AS (SELECT offer_id, arg_max(status, seq) AS status, arg_max(ts, seq) AS ts FROM v GROUP BY offer_id)
+SELECT o.id, o.from_shop, o.items, o.requested_discount, o.payment_method, o.cashier_id,
+       CASE WHEN l.offer_id IS NOT NULL THEN l.status ELSE o.status END AS status, o.created_at,
+       CASE WHEN l.offer_id IS NOT NULL THEN l.ts ELSE o.updated_at END AS updated_at
+FROM shop_offers o LEFT JOIN last l ON l.offer_id = o.id
+"""

@@ -31,7 +31,7 @@ MORE = [("payment_normalize", False), ("requests_authorize", False), ("images_va
         ("served_by_performance", False), ("offers_summary", False), ("items_delete", False),
         ("users_delete", False), ("locations_delete", False), ("image_intake", False), ("sales_validate", False),
         ("stock_check", False), ("users_insert", False), ("users_register", False),
-        ("locations_insert", False)]
+        ("locations_insert", False), ("offers_decide", False)]
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
