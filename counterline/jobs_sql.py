@@ -480,3 +480,4 @@ SELECT o.id, o.from_shop, o.items, o.requested_discount, o.payment_method, o.cas
        CASE WHEN l.offer_id IS NOT NULL THEN l.ts ELSE o.updated_at END AS updated_at
 FROM shop_offers o LEFT JOIN last l ON l.offer_id = o.id
 """
+
