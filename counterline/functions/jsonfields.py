@@ -25,13 +25,20 @@ OBJECT_START = r"^\s*\{"
 
 
 def parse(text: Column) -> Column:
-    """JSON text to VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """JSON text to VARIANT; NULL when the text as a whole is not one JSON value.
+
+    The parser stops after the first value, so the text is read inside brackets, where anything
+    left over is an error, and inside an object, which refuses text that closes the bracket itself.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    single = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    return F.when(named.isNotNull() & single, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def is_object_text(text: Column) -> Column:
     """The text is valid JSON and its top level is an object."""
-    return F.coalesce(F.try_parse_json(text).isNotNull() & text.rlike(OBJECT_START), F.lit(False))
+    return F.coalesce(text.rlike(OBJECT_START) & parse(text).isNotNull(), F.lit(False))
 
 
 def is_object(v: Column) -> Column:

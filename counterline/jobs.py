@@ -127,7 +127,7 @@ def items_catalog_job(spark: SparkSession, root: str) -> DataFrame:
 def items_cashier_view_job(spark: SparkSession, root: str) -> DataFrame:
     """The catalogue as a cashier sees it (no low-stock flag given, so the whole catalogue)."""
     shop = Shop(spark, root)
-    return inventory.items_for_role(listings.items_catalog(shop.items, shop.locations), "cashier")
+    return listings.items_view(shop.items, shop.locations, shop.settings, "cashier")
 
 
 def offers_enriched_job(spark: SparkSession, root: str) -> DataFrame:

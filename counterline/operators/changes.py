@@ -160,10 +160,10 @@ def items_insert(items: DataFrame, requests: DataFrame, id_base: int | None = No
         bad_cast = bad_cast | (_truthy(f) & typed(f, dtype).isNull())
     required = _truthy("name") & _truthy("price") & (_truthy("quantity") if legacy else F.lit(True))
     status, reason = _status(
-        (_not_admin(), 403, "admin role required"),
-        (~F.col("is_obj"), 400, "body is not a JSON object"),
-        (~required, 400, "name and price are required"),
-        (bad_cast, 400, "a value cannot be cast to its column type"),
+        (_not_admin(), 403, "forbidden"),
+        (~F.col("is_obj"), 400, "bad_body"),
+        (~required, 400, "field_missing"),
+        (bad_cast, 400, "bad_value"),
     )
     r = r.withColumn("status", status).withColumn("reason", reason)
     ok = r.where(F.col("status").isNull())
@@ -205,11 +205,11 @@ def items_patch(items: DataFrame, requests: DataFrame) -> ChangeResult:
     ids = items.select(F.col("id").alias("_item"))
     r = r.join(ids, r["target_id"] == ids["_item"], "left")
     status, reason = _status(
-        (_not_admin(), 403, "admin role required"),
-        (~F.col("is_obj"), 400, "body is not a JSON object"),
-        (~any_field, 400, "no fields to update"),
-        (bad_cast, 400, "a value cannot be cast to its column type"),
-        (F.col("_item").isNull(), 404, "item not found"),
+        (_not_admin(), 403, "forbidden"),
+        (~F.col("is_obj"), 400, "bad_body"),
+        (~any_field, 400, "no_change"),
+        (bad_cast, 400, "bad_value"),
+        (F.col("_item").isNull(), 404, "unknown_target"),
     )
     r = r.withColumn("status", status).withColumn("reason", reason)
     patches = _last_values(r.where(F.col("status").isNull()), "target_id", ITEM_FIELDS)
@@ -226,7 +226,7 @@ def _delete(table: DataFrame, requests: DataFrame, kind: str, what: str, allowed
     winners = _first_per_key(candidates, "target_id").select("seq", F.lit(True).alias("_wins"))
     r = r.join(winners, "seq", "left")
     status, reason = _status(
-        (forbidden, 403, "admin role required"),
+        (forbidden, 403, "forbidden"),
         (F.col("_wins").isNull(), 404, f"{what} not found"),
     )
     r = r.withColumn("status", status).withColumn("reason", reason)
@@ -259,9 +259,9 @@ def offers_insert(offers: DataFrame, requests: DataFrame, id_base: int | None =
         items_ok = items_ok & F.coalesce(F.size(F.try_variant_get(F.col("v"), "$.items", "array<variant>")) > 0,
                                          F.lit(False))
     status, reason = _status(
-        (_not_staff(), 403, "admin or cashier role required"),
-        (~F.col("is_obj"), 400, "body is not a JSON object"),
-        (~(_truthy("from_shop") & items_ok), 400, "from_shop and items are required"),
+        (_not_staff(), 403, "forbidden"),
+        (~F.col("is_obj"), 400, "bad_body"),
+        (~(_truthy("from_shop") & items_ok), 400, "field_missing"),
     )
     r = r.withColumn("status", status).withColumn("reason", reason)
     ok = r.where(F.col("status").isNull())
@@ -296,12 +296,12 @@ def offers_decide(offers: DataFrame, requests: DataFrame) -> ChangeResult:
     r = r.join(ids, r["_offer"] == ids["_known"], "left")
     new_status = _text("status")
     status, reason = _status(
-        (_not_admin(), 403, "admin role required"),
-        (~F.col("is_obj"), 400, "body is not a JSON object"),
-        (~_truthy("offer_id"), 400, "offer_id is required"),
+        (_not_admin(), 403, "forbidden"),
+        (~F.col("is_obj"), 400, "bad_body"),
+        (~_truthy("offer_id"), 400, "field_missing"),
         (~(F.coalesce((J.kind_of(_j("status")) == "STRING") & new_status.isin(DECISIONS), F.lit(False))), 400,
          "status must be approved or rejected"),
-        (F.col("_known").isNull(), 404, "offer not found"),
+        (F.col("_known").isNull(), 404, "unknown_target"),
     )
     r = r.withColumn("status", status).withColumn("reason", reason)
     ok = r.where(F.col("status").isNull())
@@ -341,10 +341,10 @@ def _users_add(users: DataFrame, requests: DataFrame, kind: str | list[str], ope
     staff_role = F.coalesce((J.kind_of(_j("role")) == "STRING") & _text("role").isin(STAFF_ROLES), F.lit(False))
     role_ok = F.when(is_open, _truthy("role")).otherwise(staff_role)
     pre_status, pre_reason = _status(
-        (~is_open & _not_admin(), 403, "admin role required"),
-        (~F.col("is_obj"), 400, "body is not a JSON object"),
-        (~(_truthy("email") & _truthy("password") & _truthy("role")), 400, "email, password and role are required"),
-        (~role_ok, 400, "invalid role"),
+        (~is_open & _not_admin(), 403, "forbidden"),
+        (~F.col("is_obj"), 400, "bad_body"),
+        (~(_truthy("email") & _truthy("password") & _truthy("role")), 400, "field_missing"),
+        (~role_ok, 400, "bad_role"),
     )
     r = r.withColumn("_pre", pre_status).withColumn("_pre_reason", pre_reason).withColumn("_email", _text("email"))
     if check_taken:
@@ -357,7 +357,7 @@ def _users_add(users: DataFrame, requests: DataFrame, kind: str | list[str], ope
     else:
         taken = F.lit(False)
     status = F.coalesce(F.col("_pre"), F.when(taken, F.lit(409)))
-    reason = F.coalesce(F.col("_pre_reason"), F.when(taken, F.lit("email already exists")))
+    reason = F.coalesce(F.col("_pre_reason"), F.when(taken, F.lit("email_taken")))
     r = r.withColumn("status", status).withColumn("reason", reason)
     ok = r.where(F.col("status").isNull())
     base = _base(users, id_base)
@@ -407,11 +407,11 @@ def users_patch(users: DataFrame, requests: DataFrame) -> ChangeResult:
     ids = users.select(F.col("id").alias("_user"))
     r = r.join(ids, r["target_id"] == ids["_user"], "left")
     status, reason = _status(
-        (_not_admin(), 403, "admin role required"),
-        (~F.col("is_obj"), 400, "body is not a JSON object"),
-        (bad_role, 400, "invalid role"),
-        (~any_field, 400, "no fields to update"),
-        (F.col("_user").isNull(), 404, "user not found"),
+        (_not_admin(), 403, "forbidden"),
+        (~F.col("is_obj"), 400, "bad_body"),
+        (bad_role, 400, "bad_role"),
+        (~any_field, 400, "no_change"),
+        (F.col("_user").isNull(), 404, "unknown_target"),
     )
     r = r.withColumn("status", status).withColumn("reason", reason)
     patches = _last_values(r.where(F.col("status").isNull()), "target_id", USER_FIELDS)
@@ -448,9 +448,9 @@ def locations_insert(locations: DataFrame, requests: DataFrame, id_base: int | N
     winners = _first_per_key(fresh, "_name").select("seq", F.lit(True).alias("_wins"))
     r = r.join(winners, "seq", "left")
     status, reason = _status(
-        (_not_admin(), 403, "admin role required"),
-        (F.col("_bad"), 400, "location name is required"),
-        (F.col("_wins").isNull(), 409, "location name already exists"),
+        (_not_admin(), 403, "forbidden"),
+        (F.col("_bad"), 400, "field_missing"),
+        (F.col("_wins").isNull(), 409, "name_taken"),
     )
     r = r.withColumn("status", status).withColumn("reason", reason)
     base = _base(locations, id_base)
@@ -561,8 +561,8 @@ def _store_requests(requests: DataFrame, kind: str) -> DataFrame:
     r = _requests(requests, kind, ["name"])
     bad_name, name = _name_rules(r)
     r = r.withColumn("_name", name).withColumn("_bad", bad_name)
-    pre_status, pre_reason = _status((_not_admin(), 403, "admin role required"),
-                                     (F.col("_bad"), 400, "location name is required"))
+    pre_status, pre_reason = _status((_not_admin(), 403, "forbidden"),
+                                     (F.col("_bad"), 400, "field_missing"))
     return r.withColumn("_pre", pre_status).withColumn("_pre_reason", pre_reason)
 
 
@@ -616,8 +616,8 @@ def _name_outcome(stores: DataFrame, r: DataFrame, state: DataFrame) -> tuple[Da
         new = new.where(F.col("name").isNotNull() | ~F.col("_fresh")).drop("_fresh")
     decided = r.join(state.select("seq", "st"), "seq", "left")
     status = F.coalesce(F.col("_pre"), F.when(F.col("st") == "C", F.lit(409)).when(F.col("st") == "N", F.lit(404)))
-    reason = F.coalesce(F.col("_pre_reason"), F.when(F.col("st") == "C", F.lit("location name already exists"))
-                        .when(F.col("st") == "N", F.lit("location not found")))
+    reason = F.coalesce(F.col("_pre_reason"), F.when(F.col("st") == "C", F.lit("name_taken"))
+                        .when(F.col("st") == "N", F.lit("unknown_target")))
     decided = decided.withColumn("status", status).withColumn("reason", reason)
     return new.drop("_e"), new.where("_e").drop("_e"), _rejections(decided)
 
@@ -679,17 +679,17 @@ def locations_delete(locations: DataFrame, sales: DataFrame, items: DataFrame, r
     winners = _first_per_key(candidates, "target_id").select("seq", F.lit(True).alias("_wins"))
     r = r.join(winners, "seq", "left")
     status, reason = _status(
-        (_not_admin(), 403, "admin role required"),
-        (F.col("sales_count").isNotNull(), 409, "location is used by sales"),
-        (F.col("items_count").isNotNull(), 409, "location is used by items"),
-        (F.col("_wins").isNull(), 404, "location not found"),
+        (_not_admin(), 403, "forbidden"),
+        (F.col("sales_count").isNotNull(), 409, "used_by_sales"),
+        (F.col("items_count").isNotNull(), 409, "used_by_items"),
+        (F.col("_wins").isNull(), 404, "unknown_target"),
     )
     r = r.withColumn("status", status).withColumn("reason", reason)
     deleted = r.where(F.col("status").isNull()).select(F.col("target_id").alias("_del"))
     rejected = r.where(F.col("status").isNotNull()).select(
         "seq", F.col("status").cast("int"), "reason",
-        F.when(F.col("reason") == "location is used by sales", F.col("sales_count"))
-        .when(F.col("reason") == "location is used by items", F.col("items_count")).alias("count"),
+        F.when(F.col("reason") == "used_by_sales", F.col("sales_count"))
+        .when(F.col("reason") == "used_by_items", F.col("items_count")).alias("count"),
     )
     return ChangeResult(
         table=locations.join(deleted, locations["id"] == deleted["_del"], "left_anti"),
@@ -724,25 +724,23 @@ def settings_upsert(settings: DataFrame, requests: DataFrame, id_base: int | Non
     (falsy fields replaced by the defaults) and later requests edit it.
     """
     r = _requests(requests, "settings_update", list(SETTINGS_FIELDS))
-    any_field = F.lit(False)
-    bad_cast = F.lit(False)
+    any_field = bad_cast = bad_insert = F.lit(False)
     for f, dtype in SETTINGS_FIELDS.items():
         any_field = any_field | _present(f)
         if dtype != "json":
             bad_cast = bad_cast | _uncastable(f, dtype)
+            bad_insert = bad_insert | (_truthy(f) & _uncastable(f, dtype))  # falsy values become defaults
     pre_status, pre_reason = _status(
-        (_not_admin(), 403, "admin role required"),
-        (~F.col("is_obj"), 400, "body is not a JSON object"),
-        (bad_cast, 400, "a value cannot be cast to its column type"),
+        (_not_admin(), 403, "forbidden"),
+        (~F.col("is_obj"), 400, "bad_body"),
+        (bad_cast, 400, "bad_value"),
     )
-    r = r.withColumn("_pre", pre_status).withColumn("_pre_reason", pre_reason)
     has_rows = settings.agg(F.count(F.lit(1))).scalar() > 0
-    valid = r.where(F.col("_pre").isNull())
-    first_valid = valid.agg(F.min("seq")).scalar()
-    inserts = ~has_rows & (F.col("seq") == first_valid)
-    r = r.withColumn("_insert", F.coalesce(inserts, F.lit(False)))
+    first_valid = r.where(~_not_admin() & F.col("is_obj") & ~bad_insert).agg(F.min("seq")).scalar()
+    r = r.withColumn("_insert", F.coalesce(~has_rows & (F.col("seq") == first_valid), F.lit(False)))
+    r = r.withColumn("_pre", F.when(~F.col("_insert"), pre_status)).withColumn("_pre_reason", F.when(~F.col("_insert"), pre_reason))
     status = F.coalesce(F.col("_pre"), F.when(~F.col("_insert") & ~any_field, F.lit(400)))
-    reason = F.coalesce(F.col("_pre_reason"), F.when(~F.col("_insert") & ~any_field, F.lit("no fields to update")))
+    reason = F.coalesce(F.col("_pre_reason"), F.when(~F.col("_insert") & ~any_field, F.lit("no_change")))
     r = r.withColumn("status", status).withColumn("reason", reason)
     ok = r.where(F.col("status").isNull())
 
@@ -806,8 +804,8 @@ def item_changes(items: DataFrame, requests: DataFrame, id_base: int | None = No
     can_delete = ~_not_admin() & F.col("_row").isNotNull() & (F.col("_born").isNull() | (F.col("seq") > F.col("_born")))
     died = d.where(can_delete).groupBy(F.col("target_id").alias("_t")).agg(F.min("seq").alias("_died"))
     d = d.join(died, d["target_id"] == died["_t"], "left")
-    dstatus, dreason = _status((_not_admin(), 403, "admin role required"),
-                               (~F.coalesce(F.col("seq") == F.col("_died"), F.lit(False)), 404, "item not found"))
+    dstatus, dreason = _status((_not_admin(), 403, "forbidden"),
+                               (~F.coalesce(F.col("seq") == F.col("_died"), F.lit(False)), 404, "unknown_target"))
     d = d.withColumn("status", dstatus).withColumn("reason", dreason)
 
     u = _requests(requests, "item_update", list(ITEM_FIELDS))
@@ -820,11 +818,11 @@ def item_changes(items: DataFrame, requests: DataFrame, id_base: int | None = No
     exists = (F.col("_row").isNotNull() & (F.col("_born").isNull() | (F.col("seq") > F.col("_born")))
               & (F.col("_died").isNull() | (F.col("seq") < F.col("_died"))))
     ustatus, ureason = _status(
-        (_not_admin(), 403, "admin role required"),
-        (~F.col("is_obj"), 400, "body is not a JSON object"),
-        (~any_field, 400, "no fields to update"),
-        (bad_cast, 400, "a value cannot be cast to its column type"),
-        (~exists, 404, "item not found"),
+        (_not_admin(), 403, "forbidden"),
+        (~F.col("is_obj"), 400, "bad_body"),
+        (~any_field, 400, "no_change"),
+        (bad_cast, 400, "bad_value"),
+        (~exists, 404, "unknown_target"),
     )
     u = u.withColumn("status", ustatus).withColumn("reason", ureason)
     patches = _last_values(u.where(F.col("status").isNull()), "target_id", ITEM_FIELDS)

@@ -5,19 +5,19 @@ A till accepts a basket only when every line fits the stock that earlier
 all baskets is therefore wrong (a refused basket would still consume), and items
 cannot be decided independently (a basket ties its items together).
 
-The decision runs in rounds over the baskets that pass the static checks:
-
-* per item, in ``seq`` order, ``low`` is the demand of earlier accepted baskets and
-  ``high`` that of earlier accepted or still undecided ones;
-* a basket is accepted when ``high + demand <= stock`` for all its items, and
-  rejected when ``low + demand > stock`` for any of them;
-* the earliest undecided basket always has ``low == high``, so each round decides
-  at least one basket; usually a handful of rounds decide them all.
-
-Each round's state is checkpointed to cut the lineage, and the loop raises rather
-than return a partial decision when ``max_rounds`` is exceeded.  The per-item
-running sums use :func:`counterline.operators.scan.sum_before`, so a best-selling
-item never lands in a single task.
+Baskets are cut into blocks of consecutive arrival order, each of bounded size, and
+decided in rounds:
+
+* per item, ``low`` is the demand of accepted baskets before a block and ``high`` that of
+  accepted or still undecided ones;
+* each block then goes through its own baskets in order: one that fits even on top of
+  ``high`` is accepted, one that does not fit on top of ``low`` is rejected, and the others
+  wait for the next round;
+* nothing before the first block with undecided baskets is in doubt, so each round decides
+  at least that block, however long the chain of baskets that depend on each other.
+
+Each round's state is checkpointed to cut the lineage.  A best-selling item is summed per
+block first, so it never lands in a single task.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ SALE_KIND = "sale_create"
 CHECKOUT_ROLES = ["admin", "cashier"]
 
 
-class CheckoutDidNotConverge(RuntimeError):
-    """Raised when the rounds limit is reached; no partial answer is returned."""
+class CheckoutStalled(RuntimeError):
+    """Raised when a round decides nothing; no partial answer is returned."""
 
 
 @dataclass
@@ -138,27 +138,6 @@ def _lines(req: DataFrame, legacy: bool) -> DataFrame:
 # The rounds
 
 
-def _step(work: DataFrame) -> DataFrame:
-    """One round over the working table (seq, item_id, d, stock, _blk, st).
-
-    ``work`` is range-partitioned on the block number and a basket's lines all share
-    one seq, hence one block: the in-block running sums and the per-basket decision
-    need no shuffle.  Only the per-(block, item) totals move between tasks.
-    """
-    x = work.select(
-        "*",
-        F.when(F.col("st") == "A", F.col("d")).otherwise(F.lit(0)).alias("acc"),
-        F.when(F.col("st") != "R", F.col("d")).otherwise(F.lit(0)).alias("hi"),
-    )
-    y = sum_before(x, ["item_id"], "seq", {"low": "acc", "high": "hi"}, block_col="_blk")
-    basket = Window.partitionBy("_blk", "seq")
-    fail_any = F.max(F.col("low") + F.col("d") > F.col("stock")).over(basket)
-    ok_all = F.min(F.col("high") + F.col("d") <= F.col("stock")).over(basket)
-    st = (F.when(F.col("st") != "U", F.col("st")).when(fail_any, F.lit("R"))
-          .when(ok_all, F.lit("A")).otherwise(F.lit("U")))
-    return y.select("seq", "item_id", "d", "stock", "_blk", st.alias("st"), "low")
-
-
 def _materialize(df: DataFrame) -> DataFrame:
     """Compute once, then cut the lineage with a reliable checkpoint written from the cached copy."""
     cached = df.persist()
@@ -167,91 +146,70 @@ def _materialize(df: DataFrame) -> DataFrame:
     return out
 
 
-# Rows (basket lines on contended items) up to which the undecided remainder is finished by one
-# serial pass; above it the distributed rounds continue.
-RESIDUAL_ROWS = 200_000
+WORK = "seq bigint, item_id bigint, d bigint, stock bigint, _blk int, st string"
 
 
-def _finish_serially(work: DataFrame) -> DataFrame:
-    """Decide the remaining undecided baskets with one ordered pass over the rows that matter.
+def _settle_block(pdf):
+    """Decide the baskets of one block in arrival order, as far as what came before it is known.
 
-    For each item touched by an undecided basket, only rows from its earliest
-    undecided basket on are replayed; accepted demand before that point is folded
-    into the item's stock.  Returns (seq, st) for the baskets still undecided.
+    ``low`` and ``high`` hold, per item, the units surely and possibly taken so far.
     """
-    und = work.where(F.col("st") == "U")
-    first_u = und.groupBy("item_id").agg(F.min("seq").alias("first_u"))
-    w = work.join(first_u, "item_id")
-    folded = (w.where((F.col("seq") < F.col("first_u")) & (F.col("st") == "A"))
-              .groupBy("item_id").agg(F.sum("d").alias("taken")))
-    start = first_u.join(folded, "item_id", "left").join(
-        work.select("item_id", "stock").distinct(), "item_id").select(
-        "item_id", (F.col("stock") - F.coalesce(F.col("taken"), F.lit(0))).alias("left"))
-    rows = w.where((F.col("seq") >= F.col("first_u")) & (F.col("st") != "R")).select("seq", "item_id", "d", "st")
-    tagged = rows.select(F.lit(0).alias("g"), "seq", "item_id", "d", "st", F.lit(None).cast("bigint").alias("left"))
-    tagged = tagged.unionByName(start.select(F.lit(0).alias("g"), F.lit(None).cast("bigint").alias("seq"), "item_id",
-                                             F.lit(None).cast("bigint").alias("d"), F.lit(None).cast("string").alias("st"),
-                                             "left"))
-
-    def replay(pdf):
-        import pandas as pd
-
-        stock_rows = pdf[pdf["seq"].isna()]
-        left = dict(zip(stock_rows["item_id"].tolist(), stock_rows["left"].tolist()))
-        lines = pdf[pdf["seq"].notna()].sort_values("seq", kind="stable")
-        seqs = lines["seq"].astype("int64").tolist()
-        items, ds, sts = lines["item_id"].tolist(), lines["d"].tolist(), lines["st"].tolist()
-        out_seq, out_st = [], []
-        i, n = 0, len(seqs)
-        while i < n:
-            j = i
-            while j < n and seqs[j] == seqs[i]:
-                j += 1
-            if sts[i] == "A":
-                ok = True
-            else:
-                ok = all(left[items[k]] >= ds[k] for k in range(i, j))
-                out_seq.append(seqs[i])
-                out_st.append("A" if ok else "R")
-            if ok:
-                for k in range(i, j):
-                    left[items[k]] -= ds[k]
-            i = j
-        return pd.DataFrame({"seq": pd.Series(out_seq, dtype="int64"), "st": pd.Series(out_st, dtype="object")})
-
-    return tagged.groupBy("g").applyInPandas(replay, "seq bigint, st string")
-
-
-def _decide(work: DataFrame, max_rounds: int) -> tuple[DataFrame, int]:
+    pdf = pdf.sort_values("seq", kind="stable")
+    items, low0, high0 = pdf["item_id"].tolist(), pdf["low"].tolist(), pdf["high"].tolist()
+    low, high = dict(zip(items, low0)), dict(zip(items, high0))
+    seqs, demand = pdf["seq"].tolist(), pdf["d"].tolist()
+    stock, status = pdf["stock"].tolist(), pdf["st"].tolist()
+    i = 0
+    while i < len(seqs):
+        j = i
+        while j < len(seqs) and seqs[j] == seqs[i]:
+            j += 1
+        now = status[i]
+        if now == "U":
+            if any(low[items[k]] + demand[k] > stock[k] for k in range(i, j)):
+                now = "R"
+            elif all(high[items[k]] + demand[k] <= stock[k] for k in range(i, j)):
+                now = "A"
+        for k in range(i, j):
+            status[k] = now
+            if now != "R":
+                high[items[k]] += demand[k]
+            if now == "A":
+                low[items[k]] += demand[k]
+        i = j
+    return pdf.assign(st=status)[["seq", "item_id", "d", "stock", "_blk", "st"]]
+
+
+def _round(work: DataFrame) -> DataFrame:
+    """Decide every basket that the blocks before its own leave no doubt about."""
+    x = work.select("*", F.when(F.col("st") == "A", F.col("d")).otherwise(F.lit(0)).alias("acc"),
+                    F.when(F.col("st") != "R", F.col("d")).otherwise(F.lit(0)).alias("hi"))
+    before = Window.partitionBy("item_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    sums = x.groupBy("_blk", "item_id").agg(F.sum("acc").alias("acc"), F.sum("hi").alias("hi")).select(
+        "_blk", "item_id", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(o) for c, o in (("acc", "low"), ("hi", "high"))])
+    return work.join(sums, ["_blk", "item_id"]).groupBy("_blk").applyInPandas(_settle_block, WORK)
+
+
+def _decide(work: DataFrame) -> tuple[DataFrame, int]:
     """Run rounds until no basket is undecided; returns the final working table and round count.
 
-    After each round, when the rows of the contended items (from their earliest
-    undecided basket on) number at most ``RESIDUAL_ROWS``, the remainder is decided
-    by one ordered pass instead of further rounds.  The final table carries
-    ``low`` (units taken by earlier accepted baskets) for every line, which places
-    the first failing line of each rejected basket.
+    The final table carries ``low`` (units taken by earlier accepted baskets) for every
+    line, summed after the last decision, which places the first failing line of each
+    rejected basket.
     """
-    rounds = 0
-    cols = ["seq", "item_id", "d", "stock", "_blk", "st"]
-    work = _materialize(_step(work))
-    while True:
-        undecided = work.where(F.col("st") == "U").count()
-        if undecided == 0:
-            return work, rounds
-        if rounds >= max_rounds:
-            raise CheckoutDidNotConverge(f"{undecided} basket lines still undecided after {rounds} rounds")
+    left, rounds = None, 0
+    while left != 0:
+        work = _materialize(_round(work))
         rounds += 1
-        contended = work.join(work.where(F.col("st") == "U").groupBy("item_id").agg(F.min("seq").alias("first_u")),
-                              "item_id").where(F.col("seq") >= F.col("first_u")).count()
-        if contended <= RESIDUAL_ROWS:
-            decided = _finish_serially(work.select(*cols)).withColumnRenamed("st", "st_final")
-            settled = (work.select(*cols).join(decided, "seq", "left")
-                       .select(*[F.coalesce("st_final", "st").alias("st") if c == "st" else F.col(c) for c in cols]))
-            return _materialize(_step(settled)), rounds
-        work = _materialize(_step(work.select(*cols)))
+        undecided = work.where(F.col("st") == "U").count()
+        if undecided == left:
+            raise CheckoutStalled(f"round {rounds} decided none of {undecided} basket lines")
+        left = undecided
+    taken = work.withColumn("acc", F.when(F.col("st") == "A", F.col("d")).otherwise(F.lit(0)))
+    return _materialize(sum_before(taken, ["item_id"], "seq", {"low": "acc"}, block_col="_blk").drop("acc")), rounds
 
 
-def checkout(items: DataFrame, requests: DataFrame, legacy: bool = False, max_rounds: int = 500,
+def checkout(items: DataFrame, requests: DataFrame, legacy: bool = False,
              id_base: int | None = None, sales: DataFrame | None = None) -> CheckoutResult:
     """Decide every ``sale_create`` request as if applied one by one in ``seq`` order.
 
@@ -293,8 +251,8 @@ def checkout(items: DataFrame, requests: DataFrame, legacy: bool = False, max_ro
     )
     n = choose_blocks(good_lines)
     bounds = block_bounds(good_lines, "seq", n)
-    work = with_blocks(demand, "seq", bounds).repartitionByRange(n, "_blk")
-    final, rounds = _decide(work, max_rounds)
+    work = with_blocks(demand, "seq", bounds)
+    final, rounds = _decide(work)
     accepted = final.where(F.col("st") == "A").select("seq").distinct()
     acc_flag = accepted.withColumn("acc", F.lit(True))
 
@@ -391,29 +349,13 @@ def checkout_decisions(result: CheckoutResult) -> DataFrame:
     return result.decisions.select("seq", "status", "line_pos", "item_id", "available", "requested")
 
 
-# Messages for refused sale requests, by status (the item id and numbers are filled in).
-REASONS = {
-    "forbidden": "cashier or admin role required",
-    "bad_body": "body is not a JSON object",
-    "bad_request": "invalid sale payload",
-    "no_items": "Items are required",
-    "no_total_or_method": "Total and payment method are required",
-    "no_location_or_server": "Location and served by cashier are required",
-    "invalid_line": "Invalid item quantity",
-}
-
-
 def checkout_rejections(decisions: DataFrame) -> DataFrame:
-    """seq, status and a readable reason for every refused sale request."""
-    reason = F.coalesce(
-        F.when(F.col("status") == "unknown_item",
-               F.format_string("Item with id %s not found", F.col("item_id").cast("string"))),
-        F.when(F.col("status") == "insufficient_stock",
-               F.format_string("Insufficient stock for item %s. Available: %s, Requested: %s",
-                               F.col("item_id").cast("string"), F.col("available").cast("string"),
-                               F.col("requested").cast("string"))),
-        F.element_at(F.create_map(*[x for k, v in REASONS.items() for x in (F.lit(k), F.lit(v))]), F.col("status")),
-    )
+    """Every refused sale request: seq, status, and ``reason`` as the place and size of the failure.
+
+    ``reason`` holds line, item, available and requested as JSON, without the parts that
+    a rule has no value for.
+    """
+    reason = F.to_json(F.struct(F.col("line_pos").alias("line"), F.col("item_id").alias("item"), "available", "requested"))
     return decisions.where(F.col("status") != "accepted").select("seq", "status", reason.alias("reason"))
 
 

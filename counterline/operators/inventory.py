@@ -9,7 +9,7 @@ from counterline.operators.sales import distinct_sales
 from counterline.schemas import SETTINGS
 
 # Settings used when the settings table has no row (the shop's built-in defaults).
-DEFAULT_SHOP_NAME = "Clothing Shop"
+DEFAULT_SHOP_NAME = "My Shop"
 DEFAULT_TAX_RATE = 0
 DEFAULT_CURRENCY = "GEL"
 DEFAULT_RECEIPT_HEADER = "Thank you for shopping with us!"

@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from counterline.operators.inventory import items_for_role, items_low_stock
 from counterline.operators.sales import distinct_sales, midnight
 from counterline.schemas import SALE_COLUMNS
 
@@ -192,3 +193,10 @@ def location_by_id(locations: DataFrame, ids: Iterable | DataFrame) -> DataFrame
 def user_by_email(users: DataFrame, emails: Iterable | DataFrame) -> DataFrame:
     """Staff whose email equals one of ``emails`` exactly (case, spaces and form all matter)."""
     return _restrict(users, "email", emails, "string").select("id", "email", "role", "name", "surname")
+
+
+def items_view(items: DataFrame, locations: DataFrame, settings: DataFrame, role: str | None,
+               low_stock: bool = False) -> DataFrame:
+    """The catalogue, or only the items running low, as ``role`` may see it."""
+    listing = items_low_stock(items, locations, settings) if low_stock else items_catalog(items, locations)
+    return items_for_role(listing, role)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterline.functions import jsonfields as J
@@ -33,9 +33,9 @@ def request_ingest(requests: DataFrame, window_seconds: int = RETRY_WINDOW_SECON
 
     duplicate_of is the seq of the most recent earlier request with equal kind,
     actor_id, target_id (NULL equal to NULL) and body whose ts lies within
-    ``window_seconds``.  Candidates are matched by an equi-join on those columns and
-    a one-minute time bucket (the request's bucket and its two neighbours), so
-    only requests close in time are ever compared.
+    ``window_seconds``.  That is nearly always the previous equal request.  Only where that one
+    is further away in time (late arrivals) are earlier ones looked up by time bucket, so many
+    retries within a minute are never compared pairwise.
     """
     parsed_ok = J.is_object_text(F.col("body"))
     typed = requests.select(
@@ -44,8 +44,13 @@ def request_ingest(requests: DataFrame, window_seconds: int = RETRY_WINDOW_SECON
         F.when(parsed_ok, F.array_sort(F.array_distinct(F.json_object_keys(F.col("body"))))).alias("fields"),
         "body",
     )
+    same = ["kind", "actor_id", "target_id", "body"]
+    in_order = Window.partitionBy(F.xxhash64("body"), *same).orderBy("seq")
+    apart = F.abs(F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(in_order))) <= window_seconds * 1_000_000
+    chained = requests.select("seq", "ts", *same, F.lag("seq").over(in_order).alias("prev"), apart.alias("near"))
+    direct = chained.where("near").select("seq", F.col("prev").alias("duplicate_of"))
     bucket = F.floor(F.unix_seconds(F.col("ts")) / window_seconds)
-    later = requests.select(
+    later = chained.where("prev is not null and not near").select(
         F.col("seq").alias("l_seq"), F.col("ts").alias("l_ts"), F.col("kind").alias("l_kind"),
         F.col("actor_id").alias("l_actor"), F.col("target_id").alias("l_target"), F.col("body").alias("l_body"),
         bucket.alias("l_bucket"),
@@ -65,6 +70,7 @@ def request_ingest(requests: DataFrame, window_seconds: int = RETRY_WINDOW_SECON
         & (F.abs(F.unix_micros(later["l_ts"]) - F.unix_micros(earlier["e_ts"])) <= window_seconds * 1_000_000)
     )
     dups = later.join(earlier, cond).groupBy(F.col("l_seq").alias("seq")).agg(F.max("e_seq").alias("duplicate_of"))
+    dups = dups.union(direct)
     return typed.join(dups, "seq", "left").select(
         "seq", "ts", "kind", "actor_id", "actor_role", "target_id", "parsed_ok", "fields", "duplicate_of", "body"
     )

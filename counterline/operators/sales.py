@@ -41,8 +41,10 @@ def month_start(as_of) -> dt.date:
 
 def distinct_sales(sales: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per sale id, keeping ``columns`` (all when None)."""
-    df = sales if columns is None else sales.select(*dict.fromkeys(["id", *columns]))
-    return df.dropDuplicates(["id"])
+    if columns is None:
+        return sales.dropDuplicates(["id"])
+    # Rows with one id are copies, so comparing the few columns as a whole gives the same rows by hashing alone.
+    return sales.select(*dict.fromkeys(["id", *columns])).distinct()
 
 
 def on_day(as_of) -> Column:

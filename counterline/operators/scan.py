@@ -23,11 +23,9 @@ ROWS_PER_BLOCK = 100_000
 
 
 def choose_blocks(df: DataFrame, rows_per_block: int | None = None) -> int:
-    """Enough blocks for about ``rows_per_block`` rows each, at most the shuffle partition count."""
+    """Enough blocks for about ``rows_per_block`` rows each."""
     rows_per_block = rows_per_block or ROWS_PER_BLOCK
-    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = df.count()
-    return max(1, min(cap, -(-rows // rows_per_block)))
+    return max(1, -(-df.count() // rows_per_block))
 
 
 def block_bounds(df: DataFrame, order: str, blocks: int) -> list[float]:

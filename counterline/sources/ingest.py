@@ -59,9 +59,9 @@ def sales_ingest(spark: SparkSession, source: str, target: str, quarantine: str)
     # Range-partition on (sale_date, id): each task holds a run of days, so a day lands in one or
     # two files, and a very busy day is still split across tasks.
     prepared = prepare_sales(read_declared(spark, source, schemas.SALES)).repartitionByRange(
-        n, "sale_date", "id").persist()
+        n, "sale_date", "id")
     prepared.write.mode("overwrite").partitionBy("sale_date").parquet(target)
-    (prepared.where(~F.col("basket_ok")).select("id", "created_at", "sale_date", F.col("items").alias("raw_items"))
+    written = spark.read.schema(prepared.schema).parquet(target).select(*INGESTED_COLUMNS)
+    (written.where(~F.col("basket_ok")).select("id", "created_at", "sale_date", F.col("items").alias("raw_items"))
      .write.mode("overwrite").parquet(quarantine))
-    prepared.unpersist()
-    return spark.read.parquet(target).select(*INGESTED_COLUMNS)
+    return written

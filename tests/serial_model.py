@@ -406,7 +406,7 @@ def serial_checkout_legacy(requests, stock):
 
 SETTINGS_TYPES = {"shop_name": "string", "tax_rate": "decimal(7,4)", "currency": "string",
                   "receipt_header": "string", "receipt_footer": "string", "low_stock_threshold": "int"}
-SETTINGS_DEFAULTS = {"shop_name": "Clothing Shop", "tax_rate": Decimal(0), "currency": "GEL",
+SETTINGS_DEFAULTS = {"shop_name": "My Shop", "tax_rate": Decimal(0), "currency": "GEL",
                      "receipt_header": "Thank you for shopping with us!", "receipt_footer": "Please come again",
                      "low_stock_threshold": 5}
 

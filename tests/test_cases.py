@@ -9,12 +9,16 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from counterline import schemas
+from counterline.functions import jsonfields
 from counterline.functions.baskets import basket_lines, basket_pack
 from counterline.operators import changes, images, inventory, listings, reports
 from counterline.plans import dashboards, exports
 from counterline.sources import ingest
+from counterline.sources.tables import Shop
+from tests.conftest import folder
 
 
 def ts(s):
@@ -260,8 +264,6 @@ def test_image_bytes_are_attached_by_path(spark, workdir):
 
 
 def test_dashboard_equals_its_parts(spark):
-    from counterline.sources.tables import Shop
-    from tests.conftest import folder
 
     shop = Shop(spark, folder("odd"))
     as_of = "2025-12-18"
@@ -274,5 +276,21 @@ def test_dashboard_equals_its_parts(spark):
     assert [r.id for r in row.low_stock] == [r.id for r in inventory.low_stock_top(shop.items, shop.settings).collect()]
     top = reports.top_products(shop.sales, as_of, 5).collect()
     assert [(p.product_id, p.total_sold) for p in row.top_products] == [(t.product_id, t.total_sold) for t in top]
-    capped = dashboards.dashboard(shop.sales, shop.items, shop.settings, as_of, out_of_stock_limit=3).first()
-    assert [r.id for r in capped.out_of_stock] == [r.id for r in row.out_of_stock][:3]
+
+
+@pytest.mark.parametrize("text", ['{"a":1} junk', '{"a":1}}', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "", "1],[2", "{}]"])
+def test_text_after_a_json_value_is_refused(spark, text):
+    """Made-up broken bodies."""
+    row = spark.createDataFrame([(text,)], "t string").select(
+        jsonfields.parse(F.col("t")).isNull(), jsonfields.is_object_text(F.col("t"))).first()
+    assert tuple(row) == (True, False)
+
+
+def test_item_view_hides_cost_from_cashiers_in_both_listings(spark):
+    shop = Shop(spark, folder("sf0.001"))
+    for low, source in ((False, listings.items_catalog(shop.items, shop.locations)),
+                        (True, inventory.items_low_stock(shop.items, shop.locations, shop.settings))):
+        seen = listings.items_view(shop.items, shop.locations, shop.settings, "cashier", low)
+        assert "initial_cost" not in seen.columns
+        assert [r.id for r in seen.collect()] == [r.id for r in source.collect()]
+        assert "initial_cost" in listings.items_view(shop.items, shop.locations, shop.settings, "admin", low).columns

@@ -186,7 +186,7 @@ def test_settings_insert_into_empty_table(spark):
     res = changes.settings_upsert(empty, reqs)
     row = res.table.first()
     assert (row.id, row.currency, row.low_stock_threshold, row.locations, row.shop_name) == (
-        1, "USD", 0, "null", "Clothing Shop")
+        1, "USD", 0, "null", "My Shop")
     assert _rejected(res) == {3: 400}
 
 
@@ -226,3 +226,11 @@ def test_locations_create_and_rename_interleaved(spark, data):
     want, rej = M.serial_locations_create_rename(locs, _reqs(shop), _max_id(locs))
     assert {r.id: r.name for r in res.table.collect()} == want
     assert _rejected(res) == rej
+
+
+def test_first_settings_row_takes_defaults_for_empty_values(spark):
+    from counterline.schemas import CHANGE_REQUESTS as REQUESTS, SETTINGS
+
+    reqs = spark.createDataFrame([(1, None, "settings_update", 1, "admin", None, '{"tax_rate":"","currency":"USD"}')], REQUESTS)
+    res = changes.settings_upsert(spark.createDataFrame([], SETTINGS), reqs)
+    assert (res.table.first().tax_rate, res.table.first().currency, _rejected(res)) == (0, "USD", {})

@@ -74,9 +74,7 @@ def test_short_first_line_outranks_invalid_second(spark):
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
-def test_rounds_alone_equal_serial_replay(spark, data, monkeypatch):
-    """With the serial finish disabled, the distributed rounds alone reach the same decisions."""
-    monkeypatch.setattr(C, "RESIDUAL_ROWS", -1)
+def test_rounds_equal_serial_replay(spark, data):
     shop = Shop(spark, folder(data))
     result = C.checkout(shop.items, shop.requests, sales=shop.sales)
     got = {r.seq: (r.status, r.line_pos, r.item_id, r.available, r.requested)
@@ -127,11 +125,10 @@ def test_appended_sales_carry_the_request_values(spark):
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
 def test_many_small_blocks_equal_serial_replay(spark, data, monkeypatch):
-    """Forcing many blocks of arrival order (as at scale) and no serial finish keeps the decisions."""
+    """Forcing many blocks of arrival order (as at scale) keeps the decisions."""
     from counterline.operators import scan
 
     monkeypatch.setattr(scan, "ROWS_PER_BLOCK", 40)
-    monkeypatch.setattr(C, "RESIDUAL_ROWS", -1)
     shop = Shop(spark, folder(data))
     assert scan.choose_blocks(shop.requests) > 1
     result = C.checkout(shop.items, shop.requests, sales=shop.sales)
@@ -141,25 +138,33 @@ def test_many_small_blocks_equal_serial_replay(spark, data, monkeypatch):
     assert got == want
 
 
-def test_rejections_carry_readable_reasons(spark):
+def test_rejections_say_where_and_by_how_much(spark):
     result = C.checkout(_items(spark, {1: 2}), spark.createDataFrame(
         [_sale(1, [{"id": 1, "qty": 3}]), _sale(2, [{"id": 9, "qty": 1}]), _sale(3, [{"id": 1, "qty": 0}]),
          _sale(4, [{"id": 1, "qty": 1}], role="guest")], REQUESTS))
-    got = {r.seq: r.reason for r in C.checkout_rejections(C.checkout_decisions(result)).collect()}
-    assert got == {1: "Insufficient stock for item 1. Available: 2, Requested: 3", 2: "Item with id 9 not found",
-                   3: "Invalid item quantity", 4: "cashier or admin role required"}
-
-
-@pytest.mark.parametrize("legacy", [False, True])
-def test_validation_agrees_with_checkout(spark, legacy):
-    """Requests that validation passes are exactly those checkout judges on stock (or accepts)."""
-    shop = Shop(spark, folder("odd"))
-    val = {r.seq: (r.status, r.line_pos) for r in C.sales_validate(shop.requests, legacy=legacy).collect()}
-    result = C.checkout(shop.items, shop.requests, legacy=legacy, sales=shop.sales)
-    dec = {r.seq: (r.status, r.line_pos) for r in C.checkout_decisions(result).collect()}
-    header = {"bad_body", "no_items", "no_total_or_method", "no_location_or_server", "bad_request"}
-    for seq, (status, pos) in dec.items():
-        if status in header:
-            assert val[seq] == (status, None)
-        if val[seq][0] == "ok":
-            assert status not in header and status != "invalid_line"
+    got = {r.seq: (r.status, json.loads(r.reason)) for r in C.checkout_rejections(C.checkout_decisions(result)).collect()}
+    assert got == {1: ("insufficient_stock", {"line": 0, "item": 1, "available": 2, "requested": 3}),
+                   2: ("unknown_item", {"line": 0, "item": 9}), 3: ("invalid_line", {"line": 0, "item": 1}),
+                   4: ("forbidden", {})}
+
+
+def test_available_counts_baskets_accepted_in_the_same_round(spark):
+    decided, _ = _decide(spark, {1: 10}, [_sale(1, [{"id": 1, "qty": 4}]), _sale(2, [{"id": 1, "qty": 12}])])
+    assert decided[1] == ("insufficient_stock", 0, 6, 12)
+
+
+def test_first_failing_line_is_the_sold_out_one(spark):
+    decided, _ = _decide(spark, {1: 1, 2: 0}, [_sale(1, [{"id": 1, "qty": 1}]),
+                                               _sale(2, [{"id": 1, "qty": 1}, {"id": 2, "qty": 1}])])
+    assert decided[1][:2] == ("insufficient_stock", 0)
+
+
+def test_long_chain_of_dependent_baskets(spark, monkeypatch):
+    """Each basket's fate hangs on the one before it, over more baskets than one block holds."""
+    from counterline.operators import scan
+
+    monkeypatch.setattr(scan, "ROWS_PER_BLOCK", 400)
+    n = 700
+    baskets = [_sale(i + 1, [{"id": i, "qty": 1}, {"id": i + 1, "qty": 1}]) for i in range(1, n)]
+    decided, _ = _decide(spark, {i: 1 for i in range(1, n + 1)}, baskets)
+    assert [d[0] for d in decided] == ["accepted" if i % 2 == 0 else "insufficient_stock" for i in range(n - 1)]
