@@ -19,7 +19,9 @@ import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from counterline.llm.textbytes import Texts, flatten, hash_spans, mix, ngram_hashes, pieces, schema_with, words
+from counterline.llm.textbytes import (
+    Texts, flatten, hash_spans, map_texts, mix, ngram_hashes, pieces, schema_with, words,
+)
 
 EQUAL_LANES = 32
 SHARED_LANES = 256
@@ -92,7 +94,7 @@ def document_fingerprints(documents: DataFrame, column: str = "fingerprint") ->
             yield pa.RecordBatch.from_arrays([*batch.columns, as_text(fingerprints(flatten(batch.column("text"))))],
                                              names=[*batch.schema.names, column])
 
-    return rest.mapInArrow(run, schema_with(rest, column, T.StringType()))
+    return map_texts(rest, run, schema_with(rest, column, T.StringType()))
 
 
 def _with_successors(documents: DataFrame) -> DataFrame:
@@ -103,9 +105,10 @@ def _with_successors(documents: DataFrame) -> DataFrame:
     """
     runs = max(1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     cuts = documents.approxQuantile("doc_id", [i / runs for i in range(1, runs)], 0.1 / runs) if runs > 1 else []
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    splits = [float("-inf"), *sorted(set(cuts or [0.0])), float("inf")]
     numbered = Bucketizer(splits=splits, inputCol="_id", outputCol="_run", handleInvalid="keep").transform(
-        documents.select("doc_id", "text", F.col("doc_id").cast("double").alias("_id"))).drop("_id")
+        documents.select("doc_id", "text", F.col("doc_id").cast("double").alias("_id"))).drop("_id") \
+        .withColumn("_run", F.coalesce("_run", F.lit(float(len(splits)))))
     heads = sorted(numbered.groupBy("_run").agg(F.min("doc_id").alias("head")).collect())
     before = [(row["head"], heads[i - 1]["_run"]) for i, row in enumerate(heads)]
     sent = documents.sparkSession.createDataFrame(before, "head long, before double")
@@ -154,8 +157,8 @@ def edit_likeness(documents: DataFrame) -> DataFrame:
                 pa.array(likeness(prints[at], after)), pa.array(likeness(prints[at], prints[at + 1])),
             ], names=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
-    return _with_successors(documents).mapInArrow(
-        run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+    return map_texts(
+        _with_successors(documents), run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
              "near_edited double, near_next double")
 
 

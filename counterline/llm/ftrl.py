@@ -81,7 +81,8 @@ def train(sample: DataFrame, features: Features, scale: Callable[[np.ndarray], n
                 owner, buckets, counts = features(part)
                 cuts = np.searchsorted(owner, np.arange(len(part) + 1))
                 for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                    examples.append((np.append(buckets[a:b], size), np.append(scale(counts[a:b]), 1.0)))
+                    examples.append((np.append(buckets[a:b], size).astype(np.int32),
+                                     np.append(scale(counts[a:b]), 1.0).astype(np.float32)))
         weights = fit(examples, np.array(labels, dtype=float), size, settings).weights
         used = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(weights[used])],

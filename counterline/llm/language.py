@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from counterline.llm.ftrl import remainder
-from counterline.llm.textbytes import LOWER, SPACE, Texts, Words, flatten, hash_spans, pieces, runs, schema_with
+from counterline.llm.textbytes import (
+    LOWER, SPACE, Texts, Words, flatten, hash_spans, map_texts, pieces, runs, schema_with,
+)
 
 BITS = 17
 SAMPLE = 6_000
@@ -159,7 +161,7 @@ def language_spans(documents: DataFrame, model: LanguageModel, penalty: float =
 
     if not model.languages:
         return documents.sparkSession.createDataFrame([], "doc_id long, start long, end long, lang string")
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return map_texts(documents.select(F.col("doc_id").cast("long"), "text"),
         spans, "doc_id long, start long, end long, lang string")
 
 
@@ -191,7 +193,7 @@ def predict_language(documents: DataFrame, model: LanguageModel, penalty: float
                                              names=[*batch.schema.names, "lang_pred", "score"])
 
     schema = schema_with(rest, "lang_pred", T.StringType()).add("score", T.DoubleType())
-    return rest.mapInArrow(predict, schema).drop("_letters")
+    return map_texts(rest, predict, schema).drop("_letters")
 
 
 def held_out_language(spark: SparkSession, sf_dir: str) -> DataFrame:

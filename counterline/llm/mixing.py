@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from counterline.llm.scratch import stored
-from counterline.llm.textbytes import LOWER, flatten, hash_spans, pieces, schema_with, words
+from counterline.llm.textbytes import LOWER, flatten, hash_spans, map_texts, pieces, schema_with, words
 
 KEEP = 0.7
 TEMPER = 0.7
@@ -48,7 +48,7 @@ def with_topics(documents: DataFrame) -> DataFrame:
                                              names=[*batch.schema.names, "_tokens", "_topic"])
 
     rest = documents.drop("_tokens", "_topic")
-    return rest.mapInArrow(run, schema_with(rest, "_tokens", T.LongType()).add("_topic", T.LongType()))
+    return map_texts(rest, run, schema_with(rest, "_tokens", T.LongType()).add("_topic", T.LongType()))
 
 
 def rake(tokens: np.ndarray, places: list[np.ndarray], targets: list[np.ndarray], total: float,

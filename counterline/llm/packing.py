@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from counterline.llm.scratch import stored
-from counterline.llm.textbytes import SPACE, Texts, flatten, hash_spans, pieces
+from counterline.llm.textbytes import SPACE, Texts, flatten, hash_spans, map_texts, pieces
 
 LENGTH = 2048
 OPEN = 16
@@ -156,7 +156,7 @@ def pack(documents: DataFrame, tokenizer: str, length: int = LENGTH, open_sequen
         if packer:
             yield packer.take(-1)
 
-    placed = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(place, ROWS), "packed")
+    placed = stored(map_texts(documents.select(F.col("doc_id").cast("long"), "text"), place, ROWS), "packed")
     rest = placed.where("unfinished is not null").repartition("unfinished").sortWithinPartitions(
         "unfinished", "sequence_id", "offset")
     return placed.where("unfinished is null").union(rest.mapInArrow(merge, ROWS)).drop("unfinished")

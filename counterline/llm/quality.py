@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from counterline.llm import ftrl
 from counterline.llm.ftrl import count_buckets
-from counterline.llm.textbytes import LOWER, Texts, flatten, hash_spans, mix, pieces, schema_with, words
+from counterline.llm.textbytes import LOWER, Texts, flatten, hash_spans, map_texts, mix, pieces, schema_with, words
 
 BITS = 18
 SAMPLE = 12_000
@@ -88,7 +88,7 @@ def quality_scores(documents: DataFrame, model: ftrl.Model, column: str = "score
             values = pa.array(1 / (1 + np.exp(-np.clip(margin, -35, 35))))
             yield pa.RecordBatch.from_arrays([*batch.columns, values], names=[*batch.schema.names, column])
 
-    return rest.mapInArrow(score, schema_with(rest, column, T.DoubleType()))
+    return map_texts(rest, score, schema_with(rest, column, T.DoubleType()))
 
 
 def held_out_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

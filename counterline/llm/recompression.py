@@ -19,7 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from counterline.llm.key_filter import KeyFilter, range_max, repeated_keys
-from counterline.llm.textbytes import Texts, Words, flatten, hash_spans, mix, ngram_hashes, pieces, schema_with, words
+from counterline.llm.textbytes import (
+    Texts, Words, flatten, hash_spans, map_texts, mix, ngram_hashes, pieces, schema_with, words,
+)
 
 WINDOW = 20
 ROUNDS = 2
@@ -144,7 +146,7 @@ def repeated_ranges(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                 key, number = np.unique(symbol, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(number)], names=["key", "n"])
 
-    shared = repeated_keys(documents.select("text").mapInArrow(symbols, "key long, n long"))
+    shared = repeated_keys(map_texts(documents.select("text"), symbols, "key long, n long"))
     shipped = documents.sparkSession.sparkContext.broadcast((shared.bits, shared.log2))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +174,7 @@ def repeated_ranges(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                 left[sure] = False
                 yield _rows(name[left], start[left], start[left] + window, hashes[left], symbol[left])
 
-    found = documents.mapInArrow(candidates, "doc_id long, start int, end int, hash long, symbol long")
+    found = map_texts(documents, candidates, "doc_id long, start int, end int, hash long, symbol long")
     turn = F.rank().over(Window.partitionBy("hash", "symbol").orderBy("doc_id", "start"))
     return found.withColumn("turn", turn).where("symbol = 0 or turn > 1").select("doc_id", "start", "end")
 
@@ -217,7 +219,7 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                     names=[*names, "_kept", "_words", "_removed"])
 
     schema = schema_with(joined.select(names), "_kept", T.StringType()).add("_words", "long").add("_removed", "long")
-    return joined.mapInArrow(cut, schema)
+    return map_texts(joined, cut, schema)
 
 
 def repeated_word_removal(spark: SparkSession, sf_dir: str) -> DataFrame:

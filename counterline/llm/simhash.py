@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from counterline.llm.components import connected_components
 from counterline.llm.scratch import stored
-from counterline.llm.textbytes import LOWER, SPACE, Texts, flatten, pieces, words
+from counterline.llm.textbytes import LOWER, SPACE, Texts, flatten, map_texts, pieces, words
 
 SHINGLE = 4
 DISTANCE = 4
@@ -34,7 +34,7 @@ def fingerprints(texts: Texts, shingle: int = SHINGLE) -> np.ndarray:
     result is zero.  Repeated shingles count each time.
     """
     out = np.zeros(len(texts), np.uint64)
-    for begin, part in pieces(texts):
+    for begin, part in pieces(texts, 1 << 20):
         found = words(part)
         size = np.diff(found.first)
         if not len(found.starts):
@@ -168,7 +168,7 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, distance: int
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints.view(np.int64))],
                                              names=["doc_id", "fingerprint"])
 
-    printed = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    printed = stored(map_texts(documents.select(F.col("doc_id").cast("long"), "text"),
         run, "doc_id long, fingerprint long"), "fingerprints")
     nodes = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     groups = connected_components(near_links(nodes.select("fingerprint"), distance))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from counterline.llm.key_filter import KeyFilter, repeated_keys
 from counterline.llm.recompression import merged, powers
-from counterline.llm.textbytes import Texts, flatten, hash_spans, mix, pieces, runs, schema_with
+from counterline.llm.textbytes import Texts, flatten, hash_spans, map_texts, mix, pieces, runs, schema_with
 
 LENGTH = 200
 GRAM = 32
@@ -177,7 +177,7 @@ def repeated_bytes(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 key, number = np.unique(_representatives(part, length)[3], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(number)], names=["key", "n"])
 
-    shared = repeated_keys(documents.select("text").mapInArrow(grams, "key long, n long"))
+    shared = repeated_keys(map_texts(documents.select("text"), grams, "key long, n long"))
     shipped = documents.sparkSession.sparkContext.broadcast((shared.bits, shared.log2))
 
     def snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,7 +251,7 @@ def repeated_bytes(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         if held:
             yield from settle(pa.concat_tables(held))
 
-    found = documents.mapInArrow(snippets, RANGES + ", key long, text binary")
+    found = map_texts(documents, snippets, RANGES + ", key long, text binary")
     return found.repartition("key").sortWithinPartitions("key").mapInArrow(compare, RANGES)
 
 
@@ -304,7 +304,7 @@ def without_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     spans = T.ArrayType(T.StructType().add("start", "long").add("end", "long"))
     schema = schema_with(joined.select(names), "_kept", T.BinaryType()).add("_bytes", "long").add("_removed", spans)
-    return joined.mapInArrow(cut, schema)
+    return map_texts(joined, cut, schema)
 
 
 def repeated_byte_removal(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -144,7 +144,7 @@ def ngram_hashes(hashes: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndar
         power, have = longer, have * 2
 
 
-def pieces(texts: Texts, size: int = 4 << 20):
+def pieces(texts: Texts, size: int = 2 << 20):
     """Cut a batch between texts into parts of about ``size`` bytes: (first text, part)."""
     begin, last = 0, len(texts)
     while begin < last:
@@ -158,3 +158,9 @@ def pieces(texts: Texts, size: int = 4 << 20):
 def schema_with(frame: DataFrame, column: str, kind: T.DataType) -> T.StructType:
     """The frame's schema with one more column at the end."""
     return T.StructType([*frame.schema.fields, T.StructField(column, kind)])
+
+
+def map_texts(frame: DataFrame, function, schema) -> DataFrame:
+    """``mapInArrow`` with batches of at most 16 MB, so that long texts don't fill a task's memory."""
+    frame.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+    return frame.mapInArrow(function, schema)
