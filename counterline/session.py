@@ -52,13 +52,17 @@ def apply_required_settings(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh private folder is
-    created and registered, so later calls in the same session agree.
+    When the session names none, a local run gets a fresh private folder, registered so
+    that later calls in the same session agree; on a cluster that is an error, because
+    executors on other machines could not read it.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="counterline-ckpt-")
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path and (not sc.master.startswith("local") or sc.master.startswith("local-cluster")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        path = path or tempfile.mkdtemp(prefix="counterline-ckpt-")
         sc.setCheckpointDir(path)
         path = sc.getCheckpointDir() or path
     return path.rstrip("/")
