@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterline.operators import inventory, reports
-from counterline.operators.sales import distinct_sales, midnight, month_start, on_day, since, week_start
+from counterline.operators.sales import distinct_sales, month_start, on_day, since, week_start
 
 REVENUE = "decimal(22,2)"
 
