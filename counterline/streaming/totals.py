@@ -39,8 +39,6 @@ def product_month_sales(sales_stream: DataFrame) -> DataFrame:
 
 def _merge_into_versions(spark: SparkSession, out: str, keys: list[str], log: BatchLog):
     def merge(updates: DataFrame, batch_id: int) -> None:
-        # Read twice below; without this the stateful aggregate would run twice.
-        updates = updates.persist()
         prev_id = log.last_before(batch_id)
         if prev_id is None:
             merged = updates
@@ -52,7 +50,6 @@ def _merge_into_versions(spark: SparkSession, out: str, keys: list[str], log: Ba
                 cond = c if cond is None else cond & c
             merged = prev.join(updates, cond, "left_anti").unionByName(updates)
         merged.write.mode("overwrite").parquet(version_path(out, "snapshot", batch_id))
-        updates.unpersist()
         log.record(batch_id)
     return merge
 
