@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from counterline import schemas
 from counterline.functions.baskets import basket_pack
-from counterline.operators import changes, checkout, images, inventory, listings, reports
+from counterline.operators import changes, checkout, images, inventory, listings, products, reports
 from counterline.operators import requests as requests_ops
 from counterline.plans import dashboards, exports, replay
-from counterline.session import ensure_dir, scratch_path
+from counterline.session import checkpoint_root, ensure_dir, scratch_path
 from counterline.sources import ingest, sinks
 from counterline.sources.ingest import read_declared
 from counterline.sources.tables import Shop, table_path
@@ -313,6 +313,40 @@ def stock_check_job(spark: SparkSession, root: str) -> DataFrame:
     return checkout.stock_check(shop.requests, shop.items)
 
 
+# ---------------------------------------------------------------------------------------------
+# Products and planning
+
+
+def item_margins_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return products.item_margins(shop.sales, shop.items, "2025-01-01", "2026-01-01")
+
+
+def reorder_plan_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return products.reorder_plan(shop.sales, shop.items, "2026-01-01")
+
+
+def bought_together_job(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return products.bought_together(Shop(spark, root).sales)
+
+
+def sale_total_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    return products.sale_total_audit(Shop(spark, root).sales)
+
+
+def catalogue_price_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    shop = Shop(spark, root)
+    return products.catalogue_price_drift(shop.sales, shop.items, shop.requests)
+
+
+def store_sales_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return products.store_sales_forecast(shop.sales, shop.locations, "2025-10-01")
+
+
 # ---------------------------------------------------------------------------------------------
 # Baskets, payments, requests, images, ingest, nested reports and exports
 

@@ -190,12 +190,8 @@ def items_insert(items: DataFrame, requests: DataFrame, id_base: int | None = No
     return ChangeResult(table=items.unionByName(added), returning=added, rejected=_rejections(r))
 
 
-def items_patch(items: DataFrame, requests: DataFrame) -> ChangeResult:
-    """Edits from ``item_update`` requests: an absent field keeps, JSON null clears, a value sets.
-
-    Rejected: not admin (403); body not an object, no editable field, or a value
-    that cannot be cast (400); unknown item (404).  The last edit of a field wins.
-    """
+def _item_edits(items: DataFrame, requests: DataFrame) -> DataFrame:
+    """The ``item_update`` requests with their fields, status and reason."""
     r = _requests(requests, "item_update", list(ITEM_FIELDS))
     any_field = F.lit(False)
     bad_cast = F.lit(False)
@@ -211,7 +207,22 @@ def items_patch(items: DataFrame, requests: DataFrame) -> ChangeResult:
         (bad_cast, 400, "bad_value"),
         (F.col("_item").isNull(), 404, "unknown_target"),
     )
-    r = r.withColumn("status", status).withColumn("reason", reason)
+    return r.withColumn("status", status).withColumn("reason", reason)
+
+
+def price_edits(items: DataFrame, requests: DataFrame) -> DataFrame:
+    """Accepted edits that set or clear an item's price: item_id, seq, ts, price."""
+    accepted = _item_edits(items, requests).where(F.col("status").isNull() & _present("price"))
+    return accepted.select(F.col("target_id").alias("item_id"), "seq", "ts", typed("price", "decimal(12,2)").alias("price"))
+
+
+def items_patch(items: DataFrame, requests: DataFrame) -> ChangeResult:
+    """Edits from ``item_update`` requests: an absent field keeps, JSON null clears, a value sets.
+
+    Rejected: not admin (403); body not an object, no editable field, or a value
+    that cannot be cast (400); unknown item (404).  The last edit of a field wins.
+    """
+    r = _item_edits(items, requests)
     patches = _last_values(r.where(F.col("status").isNull()), "target_id", ITEM_FIELDS)
     table, returning = _apply_patches(items, patches, ITEM_FIELDS)
     return ChangeResult(table=table, returning=returning.drop("_last_ts"), rejected=_rejections(r))

@@ -76,3 +76,18 @@ def sum_before(df: DataFrame, keys: list[str], order: str, values: dict[str, str
         *keep,
         *[(F.coalesce(F.col(f"_off_{o}"), F.lit(0)) + F.coalesce(F.col(f"_in_{o}"), F.lit(0))).alias(o) for o in values],
     )
+
+
+def last_before(df: DataFrame, keys: list[str], order: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the latest non-NULL ``value`` among rows with the same ``keys`` and a smaller ``order``.
+
+    An as-of lookup on one table: rows that ask carry a NULL ``value``.  Each block looks among its own
+    rows first and otherwise takes what the blocks before it ended with, so a hot key is split too.
+    """
+    df = with_blocks(df, order, block_bounds(df, order, choose_blocks(df)))
+    ends = df.groupBy("_blk", *keys).agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("_end"))
+    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ends.select("_blk", *keys, F.last("_end", ignorenulls=True).over(earlier).alias("_start"))
+    inside = Window.partitionBy("_blk", *keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    found = df.withColumn("_here", F.last(value, ignorenulls=True).over(inside))
+    return found.join(starts, ["_blk", *keys]).withColumn(out, F.coalesce("_here", "_start")).drop("_blk", "_here", "_start")
