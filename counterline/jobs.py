@@ -483,14 +483,40 @@ def item_changes_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return checkout_stream.final_catalogue(spark, out, shop.items)
 
 
+# Rows that calls of the shop's call log create are numbered from here on; stored rows have lower ids.
+CALL_ID_BASE = 10_000_000_000_000
+
+
+def _replay(spark: SparkSession, label: str, shop: Shop, calls: DataFrame, id_base: int | None) -> dict:
+    """Replay a log and publish every final table, the outcomes and the rejections together."""
+    checkpoint_root(spark)
+    done = replay.replay(shop.sales, shop.items, shop.users, shop.locations, shop.offers, shop.settings, calls, id_base)
+    return _commit(spark, label, done.tables | {"outcomes": done.outcomes, "rejected": done.rejected})
+
+
 def change_replay_job(spark: SparkSession, root: str) -> DataFrame:
-    """Replay all change kinds; writes every final snapshot together and returns their row counts."""
+    """Replay the change requests of all kinds; returns the row count of each table written."""
     shop = Shop(spark, root)
-    snapshots = replay.change_replay(shop.sales, shop.items, shop.users, shop.locations, shop.offers,
-                                     shop.settings, shop.requests)
-    paths = _commit(spark, "change_replay", snapshots)
     counts = None
-    for name, path in paths.items():
+    for name, path in _replay(spark, "change_replay", shop, shop.requests, None).items():
         c = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+def request_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the call log; returns what each caller was answered."""
+    shop = Shop(spark, root)
+    return spark.read.parquet(_replay(spark, "request_outcomes", shop, shop.calls, CALL_ID_BASE)["outcomes"])
+
+
+def sales_with_catalogue_replay_job(spark: SparkSession, root: str) -> DataFrame:
+    """Decide the call log's sales against the catalogue as item calls change it in the same order."""
+    checkpoint_root(spark)
+    shop = Shop(spark, root)
+    catalogue, sold = replay.catalogue_and_sales(shop.items, shop.calls, CALL_ID_BASE, CALL_ID_BASE)
+    paths = _commit(spark, "sales_with_catalogue", {
+        "stock_items": sold.stock, "sales": sold.sales, "decisions": checkout.checkout_decisions(sold),
+        "rejected": catalogue.rejected,
+    })
+    return spark.read.parquet(paths["decisions"])

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from counterline.functions import jsonfields as J
 from counterline.operators import inventory
+from counterline.operators.claims import settle_claims
 
 ADMIN = "admin"
 STAFF_ROLES = ["admin", "cashier"]
@@ -39,6 +40,16 @@ class ChangeResult:
     rejected: DataFrame
 
 
+@dataclass
+class CatalogueChanges(ChangeResult):
+    """Item changes with ``events``: each accepted request's effect on an item's existence, stock and store.
+
+    Columns: seq, id, exists, restocks (``quantity`` is the new stock), moves (``location_id`` is the new store).
+    """
+
+    events: DataFrame
+
+
 def _requests(requests: DataFrame, kind: str, fields: list[str]) -> DataFrame:
     """Requests of one kind with the body parsed once and each field's JSON text (``j_<name>``)."""
     r = requests.where(F.col("kind") == kind).select(
@@ -294,17 +305,20 @@ def offers_insert(offers: DataFrame, requests: DataFrame, id_base: int | None =
     return ChangeResult(table=offers.unionByName(added), returning=added, rejected=_rejections(r))
 
 
-def offers_decide(offers: DataFrame, requests: DataFrame) -> ChangeResult:
+def offers_decide(offers: DataFrame, requests: DataFrame, id_base: int | None = None) -> ChangeResult:
     """Approve or reject offers from ``offer_decide`` requests; the last decision wins.
 
     Rejected: not admin (403); body not an object, falsy offer_id, or a status
     other than exactly approved or rejected (400); unknown offer (404).  There is
-    no state machine and stock does not move.
+    no state machine and stock does not move.  With ``id_base``, an offer numbered above it was made by
+    request ``id - id_base`` and is unknown to earlier ones.
     """
     r = _requests(requests, "offer_decide", ["offer_id", "status"])
     r = r.withColumn("_offer", typed("offer_id", "bigint"))
     ids = offers.select(F.col("id").alias("_known"))
-    r = r.join(ids, r["_offer"] == ids["_known"], "left")
+    made = F.lit(True) if id_base is None else (ids["_known"] <= id_base) | (ids["_known"] - id_base < r["seq"])
+    known = (r["_offer"] == ids["_known"]) & made
+    r = r.join(ids, known, "left")
     new_status = _text("status")
     status, reason = _status(
         (_not_admin(), 403, "forbidden"),
@@ -335,14 +349,8 @@ def offers_decide(offers: DataFrame, requests: DataFrame) -> ChangeResult:
 # Staff
 
 
-def _users_add(users: DataFrame, requests: DataFrame, kind: str | list[str], open_registration: bool | None,
-               id_base: int | None, check_taken: bool = True) -> ChangeResult:
-    """Add staff from creation and/or registration requests; email claims are shared by all kinds given.
-
-    ``open_registration`` None decides per row: ``user_register`` rows are open,
-    ``user_create`` rows need an admin caller and a role of admin or cashier.
-    """
-    kinds = [kind] if isinstance(kind, str) else kind
+def _new_users(requests: DataFrame, kinds: list[str], open_registration: bool | None) -> DataFrame:
+    """Creation and registration requests with their fields, their own faults and ``_email``."""
     r = requests.where(F.col("kind").isin(kinds)).select(
         "seq", "ts", "actor_id", "actor_role", "target_id", "kind", "body", J.parse(F.col("body")).alias("v"))
     r = r.withColumn("is_obj", J.is_object_text(F.col("body")))
@@ -357,7 +365,29 @@ def _users_add(users: DataFrame, requests: DataFrame, kind: str | list[str], ope
         (~(_truthy("email") & _truthy("password") & _truthy("role")), 400, "field_missing"),
         (~role_ok, 400, "bad_role"),
     )
-    r = r.withColumn("_pre", pre_status).withColumn("_pre_reason", pre_reason).withColumn("_email", _text("email"))
+    return r.withColumn("_pre", pre_status).withColumn("_pre_reason", pre_reason).withColumn("_email", _text("email"))
+
+
+def _users_added(ok: DataFrame, base: Column) -> DataFrame:
+    """The staff rows that accepted creations and registrations add."""
+    return ok.select(
+        (base + F.col("seq")).cast("bigint").alias("id"),
+        F.col("_email").alias("email"),
+        _text("role").alias("role"),
+        F.when(_truthy("name"), _text("name")).alias("name"),
+        F.when(_truthy("surname"), _text("surname")).alias("surname"),
+        F.col("ts").alias("created_at"),
+    )
+
+
+def _users_add(users: DataFrame, requests: DataFrame, kind: str | list[str], open_registration: bool | None,
+               id_base: int | None, check_taken: bool = True) -> ChangeResult:
+    """Add staff from creation and/or registration requests; email claims are shared by all kinds given.
+
+    ``open_registration`` None decides per row: ``user_register`` rows are open,
+    ``user_create`` rows need an admin caller and a role of admin or cashier.
+    """
+    r = _new_users(requests, [kind] if isinstance(kind, str) else kind, open_registration)
     if check_taken:
         held = users.select(F.col("email").alias("_held")).where(F.col("_held").isNotNull()).distinct()
         valid = r.where(F.col("_pre").isNull())
@@ -370,16 +400,7 @@ def _users_add(users: DataFrame, requests: DataFrame, kind: str | list[str], ope
     status = F.coalesce(F.col("_pre"), F.when(taken, F.lit(409)))
     reason = F.coalesce(F.col("_pre_reason"), F.when(taken, F.lit("email_taken")))
     r = r.withColumn("status", status).withColumn("reason", reason)
-    ok = r.where(F.col("status").isNull())
-    base = _base(users, id_base)
-    added = ok.select(
-        (base + F.col("seq")).cast("bigint").alias("id"),
-        F.col("_email").alias("email"),
-        _text("role").alias("role"),
-        F.when(_truthy("name"), _text("name")).alias("name"),
-        F.when(_truthy("surname"), _text("surname")).alias("surname"),
-        F.col("ts").alias("created_at"),
-    )
+    added = _users_added(r.where(F.col("status").isNull()), _base(users, id_base))
     return ChangeResult(table=users.unionByName(added), returning=added, rejected=_rejections(r))
 
 
@@ -403,27 +424,35 @@ def users_register(users: DataFrame, requests: DataFrame, id_base: int | None =
 USER_FIELDS = {"email": "string", "role": "string", "name": "string", "surname": "string"}
 
 
-def users_patch(users: DataFrame, requests: DataFrame) -> ChangeResult:
-    """Staff edits (``user_update``) to email, role, name and surname; last edit of a field wins.
-
-    A present role must be exactly admin or cashier (null included).  Email
-    uniqueness is not rechecked.
-    """
+def _user_edits(requests: DataFrame) -> DataFrame:
+    """The ``user_update`` requests with their fields and their own faults."""
     r = _requests(requests, "user_update", list(USER_FIELDS))
     any_field = F.lit(False)
     for f in USER_FIELDS:
         any_field = any_field | _present(f)
     bad_role = _present("role") & ~F.coalesce(
         (J.kind_of(_j("role")) == "STRING") & _text("role").isin(STAFF_ROLES), F.lit(False))
-    ids = users.select(F.col("id").alias("_user"))
-    r = r.join(ids, r["target_id"] == ids["_user"], "left")
     status, reason = _status(
         (_not_admin(), 403, "forbidden"),
         (~F.col("is_obj"), 400, "bad_body"),
         (bad_role, 400, "bad_role"),
         (~any_field, 400, "no_change"),
-        (F.col("_user").isNull(), 404, "unknown_target"),
     )
+    return r.withColumn("_pre", status).withColumn("_pre_reason", reason)
+
+
+def users_patch(users: DataFrame, requests: DataFrame) -> ChangeResult:
+    """Staff edits (``user_update``) to email, role, name and surname; last edit of a field wins.
+
+    A present role must be exactly admin or cashier (null included).  Email
+    uniqueness is not rechecked.
+    """
+    r = _user_edits(requests)
+    ids = users.select(F.col("id").alias("_user"))
+    r = r.join(ids, r["target_id"] == ids["_user"], "left")
+    unknown = F.col("_user").isNull()
+    status = F.coalesce(F.col("_pre"), F.when(unknown, F.lit(404)))
+    reason = F.coalesce(F.col("_pre_reason"), F.when(unknown, F.lit("unknown_target")))
     r = r.withColumn("status", status).withColumn("reason", reason)
     patches = _last_values(r.where(F.col("status").isNull()), "target_id", USER_FIELDS)
     table, returning = _apply_patches(users, patches, USER_FIELDS)
@@ -436,6 +465,32 @@ def users_delete(users: DataFrame, requests: DataFrame) -> ChangeResult:
     return ChangeResult(table=res.table, returning=res.returning.select("id", "email"), rejected=res.rejected)
 
 
+def staff_changes(users: DataFrame, requests: DataFrame, id_base: int | None = None) -> ChangeResult:
+    """Staff creations, registrations, edits and deletions interleaved, applied in ``seq`` order.
+
+    A new account needs an email that nobody holds at that point; edits and deletions free emails.  Edits may
+    set an email that others hold.  New accounts have id ``id_base + seq``.
+    """
+    base = _base(users, id_base)
+    added = _new_users(requests, ["user_create", "user_register"], None).drop("v", "body", "j_password").checkpoint()
+    edits = _user_edits(requests).drop("v", "body").checkpoint()
+    gone = requests.where(F.col("kind") == "user_delete").select("seq", "actor_role", "target_id")
+    pre, why = _status((_not_admin(), 403, "forbidden"))
+    gone = gone.withColumn("_pre", pre).withColumn("_pre_reason", why)
+    calls = (_call(added, base + F.col("seq"), F.col("_email"), claims=True, sets=True)
+             .unionByName(_call(edits, F.col("target_id"), _text("email"), needs=True, sets=_present("email")))
+             .unionByName(_call(gone, F.col("target_id"), F.lit(None), needs=True, removes=True)))
+    settled = settle_claims(users.select("id", F.col("email").alias("name")), calls)
+    done = settled.where(F.col("code").isNull())
+    rows = users.unionByName(_users_added(added.join(done, "seq", "left_semi"), base))
+    patches = _last_values(edits.join(done, "seq", "left_semi"), "target_id", USER_FIELDS)
+    table, edited = _apply_patches(rows, patches, USER_FIELDS)
+    table = table.join(done.where("removes").select("id"), "id", "left_anti")
+    requested = [x.select("seq", "_pre", "_pre_reason") for x in (added, edits, gone)]
+    outcome = _outcome(requested[0].unionByName(requested[1]).unionByName(requested[2]), settled, "email_taken")
+    return ChangeResult(table=table, returning=edited.drop("_last_ts"), rejected=_rejections(outcome))
+
+
 # ---------------------------------------------------------------------------------------------
 # Locations
 
@@ -470,104 +525,6 @@ def locations_insert(locations: DataFrame, requests: DataFrame, id_base: int | N
     return ChangeResult(table=locations.unionByName(added), returning=added, rejected=_rejections(r))
 
 
-def _rename_round(reqs: DataFrame, orig: DataFrame, ids_by_name: DataFrame) -> DataFrame:
-    """Decide the renames whose outcome no undecided earlier rename can change.
-
-    ``reqs``: seq, target_id, name, exists, st (U undecided, A accepted, C 409, N 404).
-    A rename to ``name`` is 409 when another store surely holds that name at its
-    seq; it is decided otherwise once every store that could hold the name has a
-    known name at that seq.  Stores' names at a seq come from their own timeline
-    of accepted renames (a window per store; the stores table is a small, fixed
-    dimension).
-    """
-    und = reqs.where(F.col("st") == "U").select("seq", F.col("target_id").alias("t"), "name")
-    probes = und.join(ids_by_name, "name").where(F.col("x") != F.col("t"))
-    timeline = reqs.where(F.col("exists")).select(F.col("target_id").alias("x"), "seq", "name", "st",
-                                                  F.lit(0).alias("probe"))
-    rows = timeline.unionByName(probes.select("x", "seq", "name", F.lit(None).cast("string").alias("st"),
-                                              F.lit(1).alias("probe")))
-    w = Window.partitionBy("x").orderBy("seq", "probe").rowsBetween(Window.unboundedPreceding, -1)
-    w_name = Window.partitionBy("x", "name").orderBy("seq", "probe").rowsBetween(Window.unboundedPreceding, -1)
-    acc = (F.col("probe") == 0) & (F.col("st") == "A")
-    und = (F.col("probe") == 0) & (F.col("st") == "U")
-    rows = rows.select(
-        "*",
-        F.last(F.when(acc, F.col("name")), ignorenulls=True).over(w).alias("acc_name"),
-        F.max(F.when(acc, F.col("seq"))).over(w).alias("acc_seq"),
-        F.max(F.when(und, F.col("seq"))).over(w).alias("und_seq"),
-        F.max(F.when(und, F.col("seq"))).over(w_name).alias("und_same_name_seq"),
-    )
-    checked = rows.where(F.col("probe") == 1).join(orig, "x", "left")
-    after_acc = F.col("acc_seq").isNull()
-    name_now = F.coalesce(F.col("acc_name"), F.col("orig_name"))
-    # x surely holds the name: it has it now and no undecided rename of x lies in between.
-    no_pending = F.col("und_seq").isNull() | (~after_acc & (F.col("und_seq") < F.col("acc_seq")))
-    holds = no_pending & F.coalesce(name_now == F.col("name"), F.lit(False))
-    # x surely does not hold it: it does not have it now and no undecided rename of x takes it.
-    may_take = F.col("und_same_name_seq").isNotNull() & (after_acc | (F.col("und_same_name_seq") > F.col("acc_seq")))
-    lacks = ~F.coalesce(name_now == F.col("name"), F.lit(False)) & ~may_take
-    certain = holds | lacks
-    per_req = checked.groupBy("seq").agg(F.max(holds).alias("taken"), F.min(certain).alias("all_certain"))
-    j = reqs.join(per_req, "seq", "left")
-    st = (
-        F.when(F.col("st") != "U", F.col("st"))
-        .when(F.coalesce(F.col("taken"), F.lit(False)), F.lit("C"))
-        .when(F.coalesce(F.col("all_certain"), F.lit(True)), F.when(F.col("exists"), F.lit("A")).otherwise(F.lit("N")))
-        .otherwise(F.lit("U"))
-    )
-    return j.select("seq", "target_id", "name", "exists", st.alias("st"))
-
-
-# Renames (from the earliest undecided one on) up to which the remainder is finished by one ordered
-# pass; above it the rounds continue.
-RENAME_RESIDUAL_ROWS = 200_000
-
-
-def _finish_renames(state: DataFrame, locations: DataFrame) -> DataFrame:
-    """Decide the undecided renames with one ordered pass from the earliest undecided one.
-
-    Store names at that point come from the accepted renames before it; accepted
-    renames after it are replayed as decided.  Returns (seq, st) for the undecided.
-    """
-    first_u = state.where(F.col("st") == "U").agg(F.min("seq")).scalar()
-    before = (state.where((F.col("st") == "A") & (F.col("seq") < first_u))
-              .groupBy(F.col("target_id").alias("id")).agg(F.max_by("name", "seq").alias("_acc")))
-    names = locations.join(before, "id", "left").select(
-        F.lit(0).alias("g"), F.lit(None).cast("bigint").alias("seq"), F.col("id").alias("target_id"),
-        F.coalesce("_acc", "name").alias("name"), F.lit(True).alias("exists"), F.lit(None).cast("string").alias("st"))
-    rows = state.where((F.col("seq") >= first_u) & F.col("st").isin("A", "U")).select(
-        F.lit(0).alias("g"), "seq", "target_id", "name", "exists", "st")
-
-    def replay(pdf):
-        import pandas as pd
-
-        start = pdf[pdf["seq"].isna()]
-        name_of = dict(zip(start["target_id"].tolist(), start["name"].tolist()))
-        holders = {}
-        for i, n in name_of.items():
-            holders.setdefault(n, set()).add(i)
-        reqs = pdf[pdf["seq"].notna()].sort_values("seq", kind="stable")
-        out_seq, out_st = [], []
-        for seq, t, n, exists, st in zip(reqs["seq"].astype("int64").tolist(), reqs["target_id"].tolist(),
-                                         reqs["name"].tolist(), reqs["exists"].tolist(), reqs["st"].tolist()):
-            if st == "U":
-                if holders.get(n, set()) - {t}:
-                    st = "C"
-                elif not exists:
-                    st = "N"
-                else:
-                    st = "A"
-                out_seq.append(seq)
-                out_st.append(st)
-            if st == "A":
-                holders.get(name_of.get(t), set()).discard(t)
-                name_of[t] = n
-                holders.setdefault(n, set()).add(t)
-        return pd.DataFrame({"seq": pd.Series(out_seq, dtype="int64"), "st": pd.Series(out_st, dtype="object")})
-
-    return names.unionByName(rows).groupBy("g").applyInPandas(replay, "seq bigint, st string")
-
-
 def _store_requests(requests: DataFrame, kind: str) -> DataFrame:
     r = _requests(requests, kind, ["name"])
     bad_name, name = _name_rules(r)
@@ -577,100 +534,59 @@ def _store_requests(requests: DataFrame, kind: str) -> DataFrame:
     return r.withColumn("_pre", pre_status).withColumn("_pre_reason", pre_reason)
 
 
-def _decide_names(stores: DataFrame, r: DataFrame, max_rounds: int) -> DataFrame:
-    """Rounds (and the ordered finishing pass) over name claims; returns (seq, target_id, name, exists, st).
+def _outcome(r: DataFrame, settled: DataFrame, taken: str) -> DataFrame:
+    """Requests with status and reason: their own faults first, then what the claims decided."""
+    r = r.join(settled.select("seq", "code"), "seq", "left")
+    why = F.when(F.col("code") == 409, F.lit(taken)).when(F.col("code") == 404, F.lit("unknown_target"))
+    return r.withColumn("status", F.coalesce("_pre", "code")).withColumn("reason", F.coalesce(F.col("_pre_reason"), why))
+
 
-    ``stores``: id, name of every store that can hold a name (a NULL name holds none).
-    ``r``: requests with seq, target_id (the store claiming a name), _name and _pre.
+def _call(r: DataFrame, id_col: Column, name: Column, claims=False, needs=False, sets=False, removes=False) -> DataFrame:
+    """The requests without faults of their own, as calls on the names that rows hold."""
+    flags = {"claims": claims, "needs": needs, "sets": sets, "removes": removes}
+    return r.where(F.col("_pre").isNull()).select(
+        "seq", id_col.cast("bigint").alias("id"), name.cast("string").alias("name"),
+        *[(v if isinstance(v, Column) else F.lit(v)).alias(k) for k, v in flags.items()])
+
+
+def location_changes(locations: DataFrame, requests: DataFrame, id_base: int | None = None,
+                     in_use: DataFrame | None = None) -> ChangeResult:
+    """Store creations, renames and deletions interleaved, applied in ``seq`` order.
+
+    A created store has id ``id_base + seq`` and can be renamed and deleted by later requests; a name that a
+    rename or deletion frees can be taken again.  ``in_use`` holds the ``seq`` and ``reason`` of deletions
+    whose store sales or items still use at that point (409); None: no store is in use.
     """
-    fresh = F.col("_fresh") if "_fresh" in stores.columns else F.lit(False)
-    known = stores.select(F.col("id").alias("_row"), fresh.alias("_row_fresh"))
-    creating = F.col("_create") if "_create" in r.columns else F.lit(False)
-    # A store made in this batch exists for its own creation; renames may target only older stores.
-    exists = F.col("_row").isNotNull() & (~F.col("_row_fresh") | creating)
-    cand = (r.where(F.col("_pre").isNull())
-            .join(known, r["target_id"] == known["_row"], "left")
-            .select("seq", "target_id", F.col("_name").alias("name"), F.coalesce(exists, F.lit(False)).alias("exists"),
-                    F.lit("U").alias("st")))
-    stores = stores.select("id", "name")
-    orig = stores.select(F.col("id").alias("x"), F.col("name").alias("orig_name"))
-    ids_by_name = (stores.where(F.col("name").isNotNull()).select("name", F.col("id").alias("x"))
-                   .unionByName(cand.where("exists").select("name", F.col("target_id").alias("x")))
-                   .distinct())
-    state = cand.persist().checkpoint()
-    rounds = 0
-    while state.where(F.col("st") == "U").count() > 0:
-        if rounds >= max_rounds:
-            raise RuntimeError(f"renames still undecided after {rounds} rounds")
-        rounds += 1
-        nxt = _rename_round(state, orig, ids_by_name).persist()
-        state = nxt.checkpoint()
-        nxt.unpersist()
-        first_u = state.where(F.col("st") == "U").agg(F.min("seq")).scalar()
-        residual = state.where((F.col("seq") >= first_u) & F.col("st").isin("A", "U")).count()
-        if 0 < residual <= RENAME_RESIDUAL_ROWS:
-            decided = _finish_renames(state, stores.select("id", "name")).withColumnRenamed("st", "st_final")
-            state = (state.join(decided, "seq", "left")
-                     .select("seq", "target_id", "name", "exists", F.coalesce("st_final", "st").alias("st"))
-                     .persist().checkpoint())
-    return state
-
-
-def _name_outcome(stores: DataFrame, r: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    last = (state.where(F.col("st") == "A").groupBy(F.col("target_id").alias("_key"))
-            .agg(F.max_by(F.col("name"), F.col("seq")).alias("_new")))
-    j = stores.join(last, stores["id"] == last["_key"], "left")
-    extra = ["_fresh"] if "_fresh" in stores.columns else []
-    new = j.select("id", F.coalesce(F.col("_new"), F.col("name")).alias("name"), F.col("_key").isNotNull().alias("_e"),
-                   *extra)
-    if extra:
-        new = new.where(F.col("name").isNotNull() | ~F.col("_fresh")).drop("_fresh")
-    decided = r.join(state.select("seq", "st"), "seq", "left")
-    status = F.coalesce(F.col("_pre"), F.when(F.col("st") == "C", F.lit(409)).when(F.col("st") == "N", F.lit(404)))
-    reason = F.coalesce(F.col("_pre_reason"), F.when(F.col("st") == "C", F.lit("name_taken"))
-                        .when(F.col("st") == "N", F.lit("unknown_target")))
-    decided = decided.withColumn("status", status).withColumn("reason", reason)
-    return new.drop("_e"), new.where("_e").drop("_e"), _rejections(decided)
-
-
-def locations_rename(locations: DataFrame, requests: DataFrame, max_rounds: int = 500) -> ChangeResult:
+    created = _store_requests(requests, "location_create")
+    renamed = _store_requests(requests, "location_rename")
+    gone = requests.where(F.col("kind") == "location_delete").select("seq", "actor_role", "target_id")
+    gone = (gone.join(in_use, "seq", "left") if in_use is not None
+            else gone.withColumn("reason", F.lit(None).cast("string")))
+    pre, why = _status((_not_admin(), 403, "forbidden"), (F.col("reason").isNotNull(), 409, "in_use"))
+    gone = gone.withColumn("_pre", pre).withColumn("_pre_reason", F.when(pre == 409, F.col("reason")).otherwise(why)).drop("reason")
+    calls = (_call(created, _base(locations, id_base) + F.col("seq"), F.col("_name"), claims=True, sets=True)
+             .unionByName(_call(renamed, F.col("target_id"), F.col("_name"), claims=True, needs=True, sets=True))
+             .unionByName(_call(gone, F.col("target_id"), F.lit(None), needs=True, removes=True)))
+    settled = settle_claims(locations.select("id", "name"), calls)
+    done = settled.where(F.col("code").isNull())
+    last = done.groupBy("id").agg(F.max_by("name", F.when(F.col("sets"), F.col("seq"))).alias("_new"),
+                                  F.max("removes").alias("_gone"))
+    rows = locations.select("id", "name").join(last, "id", "full").where(~F.coalesce("_gone", F.lit(False)))
+    table = rows.select("id", F.coalesce("_new", "name").alias("name"))
+    returning = rows.where("_new IS NOT NULL").select("id", F.col("_new").alias("name"))
+    requested = [x.select("seq", "_pre", "_pre_reason") for x in (created, renamed, gone)]
+    outcome = _outcome(requested[0].unionByName(requested[1]).unionByName(requested[2]), settled, "name_taken")
+    return ChangeResult(table=table, returning=returning, rejected=_rejections(outcome))
+
+
+def locations_rename(locations: DataFrame, requests: DataFrame) -> ChangeResult:
     """Store renames (``location_rename``) applied one by one in ``seq`` order.
 
     First failing: not admin (403); name absent, not a string or blank (400);
     another store holds exactly this name at that point (409); unknown store (404).
     Renaming a store to its own name is accepted; names are stored untrimmed.
-    Decided in rounds (each checkpointed); the earliest undecided rename is always
-    decidable, so the loop ends, and it raises rather than return a partial answer.
     """
-    r = _store_requests(requests, "location_rename")
-    stores = locations.select("id", "name")
-    state = _decide_names(stores, r, max_rounds)
-    table, returning, rejected = _name_outcome(stores, r, state)
-    return ChangeResult(table=table, returning=returning, rejected=rejected)
-
-
-def locations_create_and_rename(locations: DataFrame, requests: DataFrame, id_base: int | None = None,
-                                max_rounds: int = 500) -> ChangeResult:
-    """Store creations and renames interleaved in ``seq`` order.
-
-    A creation claims its name for a new store ``id_base + seq`` exactly as a rename
-    claims it for an existing one (409 when another store holds it), so both kinds
-    run through the same rounds; a name freed by a rename can be taken by a later
-    creation and the other way round.  Renames may target only stores that existed
-    before the batch.
-    """
-    base = _base(locations, id_base)
-    renames = _store_requests(requests, "location_rename").withColumn("_create", F.lit(False))
-    creates = (_store_requests(requests, "location_create")
-               .withColumn("target_id", (base + F.col("seq")).cast("bigint")).withColumn("_create", F.lit(True)))
-    r = renames.unionByName(creates)
-    fresh = creates.where(F.col("_pre").isNull()).select(F.col("target_id").alias("id"),
-                                                         F.lit(None).cast("string").alias("name"))
-    stores = (locations.select("id", "name", F.lit(False).alias("_fresh"))
-              .unionByName(fresh.withColumn("_fresh", F.lit(True))))
-    state = _decide_names(stores, r, max_rounds)
-    table, returning, rejected = _name_outcome(stores, r, state)
-    return ChangeResult(table=table, returning=returning, rejected=rejected)
+    return location_changes(locations, requests.where(F.col("kind") == "location_rename"))
 
 
 def locations_delete(locations: DataFrame, sales: DataFrame, items: DataFrame, requests: DataFrame) -> ChangeResult:
@@ -734,7 +650,7 @@ def settings_upsert(settings: DataFrame, requests: DataFrame, id_base: int | Non
     request time.  With an empty table the first accepted request inserts a row
     (falsy fields replaced by the defaults) and later requests edit it.
     """
-    r = _requests(requests, "settings_update", list(SETTINGS_FIELDS))
+    r = _requests(requests, "settings_update", list(SETTINGS_FIELDS)).drop("v", "body").checkpoint()
     any_field = bad_cast = bad_insert = F.lit(False)
     for f, dtype in SETTINGS_FIELDS.items():
         any_field = any_field | _present(f)
@@ -795,7 +711,7 @@ def settings_upsert(settings: DataFrame, requests: DataFrame, id_base: int | Non
 ITEM_KINDS = ["item_create", "item_update", "item_delete"]
 
 
-def item_changes(items: DataFrame, requests: DataFrame, id_base: int | None = None) -> ChangeResult:
+def item_changes(items: DataFrame, requests: DataFrame, id_base: int | None = None) -> CatalogueChanges:
     """Item creations, edits and deletions interleaved in one batch, applied in ``seq`` order.
 
     Each kind keeps its own rules.  Order across kinds is resolved per item from
@@ -806,20 +722,20 @@ def item_changes(items: DataFrame, requests: DataFrame, id_base: int | None = No
     """
     created = items_insert(items, requests, id_base=id_base)
     base = F.lit(id_base).cast("bigint") if id_base is not None else _max_id(items)
-    added = created.returning.withColumn("_born", F.col("id") - base)
+    added = created.returning.withColumn("_born", F.col("id") - base).checkpoint()
     rows = items.withColumn("_born", F.lit(None).cast("bigint")).unionByName(added)
     alive = rows.select(F.col("id").alias("_row"), "_born")
 
     d = requests.where(F.col("kind") == "item_delete").select("seq", "actor_role", "target_id")
     d = d.join(alive, d["target_id"] == alive["_row"], "left")
     can_delete = ~_not_admin() & F.col("_row").isNotNull() & (F.col("_born").isNull() | (F.col("seq") > F.col("_born")))
-    died = d.where(can_delete).groupBy(F.col("target_id").alias("_t")).agg(F.min("seq").alias("_died"))
+    died = d.where(can_delete).groupBy(F.col("target_id").alias("_t")).agg(F.min("seq").alias("_died")).checkpoint()
     d = d.join(died, d["target_id"] == died["_t"], "left")
     dstatus, dreason = _status((_not_admin(), 403, "forbidden"),
                                (~F.coalesce(F.col("seq") == F.col("_died"), F.lit(False)), 404, "unknown_target"))
     d = d.withColumn("status", dstatus).withColumn("reason", dreason)
 
-    u = _requests(requests, "item_update", list(ITEM_FIELDS))
+    u = _requests(requests, "item_update", list(ITEM_FIELDS)).drop("v", "body").checkpoint()
     any_field = F.lit(False)
     bad_cast = F.lit(False)
     for f, dtype in ITEM_FIELDS.items():
@@ -835,10 +751,21 @@ def item_changes(items: DataFrame, requests: DataFrame, id_base: int | None = No
         (bad_cast, 400, "bad_value"),
         (~exists, 404, "unknown_target"),
     )
-    u = u.withColumn("status", ustatus).withColumn("reason", ureason)
+    u = u.withColumn("status", ustatus).withColumn("reason", ureason).checkpoint()
     patches = _last_values(u.where(F.col("status").isNull()), "target_id", ITEM_FIELDS)
     patched, edited = _apply_patches(rows.drop("_born"), patches, ITEM_FIELDS)
     gone = died.select(F.col("_t").alias("_gone"))
     table = patched.join(gone, patched["id"] == gone["_gone"], "left_anti")
     rejected = created.rejected.unionByName(_rejections(d)).unionByName(_rejections(u))
-    return ChangeResult(table=table, returning=edited.drop("_last_ts"), rejected=rejected)
+    yes, none = F.lit(True), F.lit(None)
+    events = (
+        added.select(F.col("_born").alias("seq"), "id", yes.alias("exists"), yes.alias("restocks"), "quantity",
+                     yes.alias("moves"), "location_id")
+        .unionByName(u.where(F.col("status").isNull()).select(
+            "seq", F.col("target_id").alias("id"), yes.alias("exists"), _present("quantity").alias("restocks"),
+            typed("quantity", "int").alias("quantity"), _present("location_id").alias("moves"),
+            typed("location_id", "bigint").alias("location_id")))
+        .unionByName(died.select(
+            F.col("_died").alias("seq"), F.col("_t").alias("id"), F.lit(False).alias("exists"), yes.alias("restocks"),
+            none.cast("int").alias("quantity"), yes.alias("moves"), none.cast("bigint").alias("location_id"))))
+    return CatalogueChanges(table=table, returning=edited.drop("_last_ts"), rejected=rejected, events=events)

@@ -28,7 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterline.functions import jsonfields as J
-from counterline.operators.scan import block_bounds, choose_blocks, sum_before, with_blocks
+from counterline.operators.changes import CatalogueChanges
+from counterline.operators.scan import block_bounds, choose_blocks, last_before, sum_before, with_blocks
 
 SALE_KIND = "sale_create"
 CHECKOUT_ROLES = ["admin", "cashier"]
@@ -43,7 +44,7 @@ class CheckoutResult:
     """The outcome of one checkout run; every frame derives from the same accepted set."""
 
     decisions: DataFrame  # one row per sale request
-    accepted_lines: DataFrame  # seq, pos, item_id, qty of accepted baskets
+    accepted_lines: DataFrame  # seq, pos, item_id, qty, lot of accepted baskets
     stock: DataFrame  # the new stock snapshot (all item columns)
     sales: DataFrame  # sales rows to append
     rounds: int
@@ -146,17 +147,17 @@ def _materialize(df: DataFrame) -> DataFrame:
     return out
 
 
-WORK = "seq bigint, item_id bigint, d bigint, stock bigint, _blk int, st string"
+WORK = "seq bigint, lot bigint, d bigint, stock bigint, _blk int, st string"
 
 
 def _settle_block(pdf):
     """Decide the baskets of one block in arrival order, as far as what came before it is known.
 
-    ``low`` and ``high`` hold, per item, the units surely and possibly taken so far.
+    ``low`` and ``high`` hold, per lot, the units surely and possibly taken so far.
     """
     pdf = pdf.sort_values("seq", kind="stable")
-    items, low0, high0 = pdf["item_id"].tolist(), pdf["low"].tolist(), pdf["high"].tolist()
-    low, high = dict(zip(items, low0)), dict(zip(items, high0))
+    lots, low0, high0 = pdf["lot"].tolist(), pdf["low"].tolist(), pdf["high"].tolist()
+    low, high = dict(zip(lots, low0)), dict(zip(lots, high0))
     seqs, demand = pdf["seq"].tolist(), pdf["d"].tolist()
     stock, status = pdf["stock"].tolist(), pdf["st"].tolist()
     i = 0
@@ -166,28 +167,28 @@ def _settle_block(pdf):
             j += 1
         now = status[i]
         if now == "U":
-            if any(low[items[k]] + demand[k] > stock[k] for k in range(i, j)):
+            if any(low[lots[k]] + demand[k] > stock[k] for k in range(i, j)):
                 now = "R"
-            elif all(high[items[k]] + demand[k] <= stock[k] for k in range(i, j)):
+            elif all(high[lots[k]] + demand[k] <= stock[k] for k in range(i, j)):
                 now = "A"
         for k in range(i, j):
             status[k] = now
             if now != "R":
-                high[items[k]] += demand[k]
+                high[lots[k]] += demand[k]
             if now == "A":
-                low[items[k]] += demand[k]
+                low[lots[k]] += demand[k]
         i = j
-    return pdf.assign(st=status)[["seq", "item_id", "d", "stock", "_blk", "st"]]
+    return pdf.assign(st=status)[["seq", "lot", "d", "stock", "_blk", "st"]]
 
 
 def _round(work: DataFrame) -> DataFrame:
     """Decide every basket that the blocks before its own leave no doubt about."""
     x = work.select("*", F.when(F.col("st") == "A", F.col("d")).otherwise(F.lit(0)).alias("acc"),
                     F.when(F.col("st") != "R", F.col("d")).otherwise(F.lit(0)).alias("hi"))
-    before = Window.partitionBy("item_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    sums = x.groupBy("_blk", "item_id").agg(F.sum("acc").alias("acc"), F.sum("hi").alias("hi")).select(
-        "_blk", "item_id", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(o) for c, o in (("acc", "low"), ("hi", "high"))])
-    return work.join(sums, ["_blk", "item_id"]).groupBy("_blk").applyInPandas(_settle_block, WORK)
+    before = Window.partitionBy("lot").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    sums = x.groupBy("_blk", "lot").agg(F.sum("acc").alias("acc"), F.sum("hi").alias("hi")).select(
+        "_blk", "lot", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(o) for c, o in (("acc", "low"), ("hi", "high"))])
+    return work.join(sums, ["_blk", "lot"]).groupBy("_blk").applyInPandas(_settle_block, WORK)
 
 
 def _decide(work: DataFrame) -> tuple[DataFrame, int]:
@@ -206,11 +207,41 @@ def _decide(work: DataFrame) -> tuple[DataFrame, int]:
             raise CheckoutStalled(f"round {rounds} decided none of {undecided} basket lines")
         left = undecided
     taken = work.withColumn("acc", F.when(F.col("st") == "A", F.col("d")).otherwise(F.lit(0)))
-    return _materialize(sum_before(taken, ["item_id"], "seq", {"low": "acc"}, block_col="_blk").drop("acc")), rounds
+    return _materialize(sum_before(taken, ["lot"], "seq", {"low": "acc"}, block_col="_blk").drop("acc")), rounds
+
+
+def _with_stock(lines: DataFrame, items: DataFrame, catalogue: CatalogueChanges | None) -> DataFrame:
+    """Add ``stock``, ``stock_null`` and ``known`` as each line finds its item, and ``lot``.
+
+    A lot is a stretch of time in which only sales change an item's stock: lots of the opening stock have
+    even numbers, those that a creation or quantity edit starts have odd ones.
+    """
+    opening = items.select(F.col("id").alias("item_id"), F.coalesce("quantity", F.lit(0)).cast("bigint").alias("stock"),
+                           F.col("quantity").isNull().alias("stock_null"))
+    lines = lines.join(opening, "item_id", "left").withColumn("lot", F.col("item_id") * 2)
+    if catalogue is not None:
+        quantity = F.when(F.col("exists"), F.coalesce("quantity", F.lit(0)).cast("bigint"))
+        restocked = catalogue.events.where("restocks").select(
+            F.col("id").alias("item_id"), "seq", F.struct(quantity.alias("stock"), F.col("quantity").isNull().alias("stock_null"),
+                                                          (F.col("seq") * 2 + 1).alias("lot")).alias("_restock"))
+        both = _materialize(lines.unionByName(restocked, allowMissingColumns=True))
+        lines = last_before(both, ["item_id"], "seq", "_restock", "_last").where("_restock IS NULL")
+        lines = lines.select(*[c for c in lines.columns if c not in ("stock", "stock_null", "lot", "_restock", "_last")],
+                             *[F.when(F.col("_last").isNull(), F.col(c)).otherwise(F.col(f"_last.{c}")).alias(c)
+                               for c in ("stock", "stock_null", "lot")])
+    return lines.withColumn("known", F.col("stock").isNotNull())
+
+
+def _since_restock(accepted_lines: DataFrame, catalogue: CatalogueChanges) -> DataFrame:
+    """The accepted lines that took from their item's last lot; earlier ones no longer matter to its stock."""
+    last = catalogue.events.where("restocks").groupBy(F.col("id").alias("item_id")).agg(F.max("seq").alias("_since"))
+    current = F.coalesce(F.col("_since") * 2 + 1, F.col("item_id") * 2)
+    return accepted_lines.join(last, "item_id", "left").where(F.col("lot") == current).drop("_since")
 
 
 def checkout(items: DataFrame, requests: DataFrame, legacy: bool = False,
-             id_base: int | None = None, sales: DataFrame | None = None) -> CheckoutResult:
+             id_base: int | None = None, sales: DataFrame | None = None,
+             catalogue: CatalogueChanges | None = None) -> CheckoutResult:
     """Decide every ``sale_create`` request as if applied one by one in ``seq`` order.
 
     Statuses, first failing: forbidden; bad_body, no_items, no_total_or_method,
@@ -218,6 +249,10 @@ def checkout(items: DataFrame, requests: DataFrame, legacy: bool = False,
     invalid_line, unknown_item (legacy: counted as insufficient_stock) and
     insufficient_stock against the stock left by earlier accepted requests and
     earlier lines of the same basket.  Stock is ``items.quantity``; NULL counts as 0.
+
+    ``catalogue`` holds item changes of the same log.  Each line then finds the items and stock of its own
+    moment: an item is unknown before its creation and after its deletion, and a quantity edit sets the stock
+    left whatever was sold before.  The new stock is the changed catalogue less what was sold since.
     """
     req = requests.where(F.col("kind") == SALE_KIND).select(
         "seq", "ts", "actor_id", "actor_role", J.parse(F.col("body")).alias("v")
@@ -227,9 +262,7 @@ def checkout(items: DataFrame, requests: DataFrame, legacy: bool = False,
     hstatus = legacy_header_status(F.col("v")) if legacy else header_status(F.col("v"))
     req = req.withColumn("hstatus", hstatus)
     ok_req = req.where(F.col("hstatus").isNull())
-    stock = items.select(F.col("id").alias("item_id"), F.coalesce("quantity", F.lit(0)).cast("bigint").alias("stock"),
-                         F.col("quantity").isNull().alias("stock_null"))
-    lines = _lines(ok_req, legacy).join(stock, "item_id", "left").withColumn("known", F.col("stock").isNotNull())
+    lines = _with_stock(_lines(ok_req, legacy), items, catalogue)
     unknown_status = "insufficient_stock" if legacy else "unknown_item"
     lines = _materialize(lines.withColumn(
         "sstatus",
@@ -243,10 +276,10 @@ def checkout(items: DataFrame, requests: DataFrame, legacy: bool = False,
         statically_bad = statically_bad.unionByName(nulls)
     statically_bad = statically_bad.distinct()
     demand = (
-        good_lines.groupBy("seq", "item_id")
+        good_lines.groupBy("seq", "lot")
         .agg(F.sum("qty").alias("d"), F.first("stock").alias("stock"))
         .join(statically_bad, "seq", "left")
-        .select("seq", "item_id", "d", "stock",
+        .select("seq", "lot", "d", "stock",
                 F.when(F.col("bad"), F.lit("R")).otherwise(F.lit("U")).alias("st"))
     )
     n = choose_blocks(good_lines)
@@ -259,7 +292,7 @@ def checkout(items: DataFrame, requests: DataFrame, legacy: bool = False,
     # Where each rejected basket first fails, given the accepted set.
     in_basket = Window.partitionBy("seq", "item_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     dyn = (
-        good_lines.join(final.select("seq", "item_id", "low"), ["seq", "item_id"], "left")
+        good_lines.join(final.select("seq", "lot", "low"), ["seq", "lot"], "left")
         .withColumn("prior", F.coalesce(F.sum("qty").over(in_basket), F.lit(0)))
         .withColumn("available", F.col("stock") - F.col("low") - F.col("prior"))
     )
@@ -290,8 +323,9 @@ def checkout(items: DataFrame, requests: DataFrame, legacy: bool = False,
         F.when(F.col("hstatus").isNull() & F.col("acc").isNull(), F.col("f.requested")).alias("requested"),
         "ts", "actor_id", "v",
     )
-    accepted_lines = good_lines.join(accepted, "seq", "left_semi").select("seq", "pos", "item_id", "qty")
-    new_stock = stock_decrement(items, accepted_lines)
+    accepted_lines = good_lines.join(accepted, "seq", "left_semi").select("seq", "pos", "item_id", "qty", "lot")
+    new_stock = (stock_decrement(items, accepted_lines) if catalogue is None
+                 else stock_decrement(catalogue.table, _since_restock(accepted_lines, catalogue)))
     accepted_req = decisions.where(F.col("status") == "accepted")
     new_sales = sales_append(accepted_req, legacy, id_base if id_base is not None else _max_id(sales))
     return CheckoutResult(decisions=decisions, accepted_lines=accepted_lines, stock=new_stock, sales=new_sales,

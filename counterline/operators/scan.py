@@ -90,4 +90,6 @@ def last_before(df: DataFrame, keys: list[str], order: str, value: str, out: str
     starts = ends.select("_blk", *keys, F.last("_end", ignorenulls=True).over(earlier).alias("_start"))
     inside = Window.partitionBy("_blk", *keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
     found = df.withColumn("_here", F.last(value, ignorenulls=True).over(inside))
-    return found.join(starts, ["_blk", *keys]).withColumn(out, F.coalesce("_here", "_start")).drop("_blk", "_here", "_start")
+    starts = starts.select("_start", *[F.col(c).alias(f"_k_{c}") for c in ["_blk", *keys]])
+    same = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in ["_blk", *keys]]
+    return found.join(starts, same).select(*[c for c in df.columns if c != "_blk"], F.coalesce("_here", "_start").alias(out))

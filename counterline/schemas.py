@@ -66,6 +66,7 @@ TABLES = {
     "shop_offers": OFFERS,
     "shop_settings": SETTINGS,
     "change_requests": REQUESTS,
+    "shop_calls": REQUESTS,
     "image_uploads": UPLOADS,
 }
 

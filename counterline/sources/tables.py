@@ -72,6 +72,10 @@ class Shop:
     def requests(self) -> DataFrame:
         return self.table("change_requests")
 
+    @property
+    def calls(self) -> DataFrame:
+        return self.table("shop_calls")
+
     @property
     def uploads(self) -> DataFrame:
         return self.table("image_uploads")

@@ -440,24 +440,86 @@ def serial_settings(settings, reqs, base):
 
 
 def serial_locations_create_rename(locs, reqs, base):
-    """Creations and renames interleaved; renames may target only stores that existed before."""
-    out, rej, original = dict(locs), {}, set(locs)
-    kinds = ("location_create", "location_rename")
-    for r in sorted((r for r in reqs if r["kind"] in kinds), key=lambda r: r["seq"]):
-        b = parse(r["body"])
-        if r["actor_role"] != "admin":
-            rej[r["seq"]] = 403
-        elif _bad_name(b):
-            rej[r["seq"]] = 400
-        elif r["kind"] == "location_create":
-            if b["name"] in out.values():
-                rej[r["seq"]] = 409
-            else:
-                out[base + r["seq"]] = b["name"]
-        elif any(n == b["name"] and i != r["target_id"] for i, n in out.items()):
-            rej[r["seq"]] = 409
-        elif r["target_id"] not in original or r["target_id"] not in out:
-            rej[r["seq"]] = 404
+    """Creations and renames interleaved; a created store can be renamed later."""
+    out, rej = dict(locs), {}
+    for r in sorted(reqs, key=lambda r: r["seq"]):
+        if r["kind"] == "location_create":
+            out, refused = serial_locations_insert(out, [r], base)
+        elif r["kind"] == "location_rename":
+            out, refused = serial_locations_rename(out, [r])
         else:
-            out[r["target_id"]] = b["name"]
+            continue
+        rej.update(refused)
     return out, rej
+
+
+def serial_replay(tables, calls, base, fields, user_fields):
+    """Every kind of call applied one by one in seq order.  ``tables``: {table: {id: row}}, changed in place.
+
+    ``base``: {table: id base}.  Returns {seq: code or None}.
+    """
+    items, users, stores, offers = (tables[t] for t in ("stock_items", "staff", "shop_locations", "shop_offers"))
+    sold_at = {r["location_id"] for r in tables["pos_sales"].values()}
+    codes = {}
+    for r in sorted(calls, key=lambda r: r["seq"]):
+        seq, kind, one, target = r["seq"], r["kind"], [r], r["target_id"]
+        rejected, new = {}, None
+        if kind == "sale_create":
+            lines = get(parse(r["body"]), "items")
+            named = {whole(get(x, "id")) for x in lines} if isinstance(lines, list) else set()
+            out, left = serial_checkout(one, {i: items[i]["quantity"] for i in named if i in items})
+            status = out[seq][0]
+            if status == "accepted":
+                for i, n in left.items():
+                    items[i]["quantity"] = n
+                sold_at.add(whole(parse(r["body"])["location_id"]))
+                tables["pos_sales"][base["pos_sales"] + seq] = {"location_id": whole(parse(r["body"])["location_id"])}
+            else:
+                rejected = {seq: {"forbidden": 403, "unknown_item": 404}.get(status, 400)}
+        elif kind == "item_create":
+            new, rejected = serial_items_insert({}, one, fields, base["stock_items"])
+            items.update(new)
+        elif kind in ("item_update", "user_update"):
+            table = items if kind == "item_update" else users
+            new, rejected = serial_patch({target: table[target]} if target in table else {}, one, kind,
+                                         fields if kind == "item_update" else user_fields, kind == "user_update")
+            table.update(new)
+        elif kind in ("item_delete", "user_delete"):
+            table = items if kind == "item_delete" else users
+            if r["actor_role"] != "admin":
+                rejected = {seq: 403}
+            elif table.pop(target, None) is None:
+                rejected = {seq: 404}
+        elif kind in ("user_create", "user_register"):
+            new, rejected = serial_users_add(users, one, kind, base["staff"], kind == "user_register")
+            users.update(new)
+        elif kind == "location_create":
+            new, rejected = serial_locations_insert(stores, one, base["shop_locations"])
+            stores.update(new)
+        elif kind == "location_rename":
+            new, rejected = serial_locations_rename(stores, one)
+            stores.update(new)
+        elif kind == "location_delete":
+            new, rejected = serial_locations_delete(
+                stores, sold_at - {None}, {x["location_id"] for x in items.values()} - {None}, one)
+            if not rejected:
+                del stores[target]
+        elif kind == "offer_create":
+            b = parse(r["body"])
+            if r["actor_role"] not in ("admin", "cashier"):
+                rejected = {seq: 403}
+            elif not truthy(get(b, "from_shop")) or not truthy(get(b, "items")):
+                rejected = {seq: 400}
+            else:
+                offers[base["shop_offers"] + seq] = {"status": "pending", "updated_at": r["ts"]}
+        elif kind == "offer_decide":
+            named = whole(get(parse(r["body"]), "offer_id"))
+            new, rejected = serial_offers_decide({named: offers[named]} if named in offers else {}, one)
+            offers.update(new)
+        elif kind == "settings_update":
+            new, rejected = serial_settings(tables["shop_settings"], one, base["shop_settings"])
+            tables["shop_settings"].update(new)
+        else:
+            rejected = {seq: 404}
+        codes[seq] = rejected.get(seq)
+    return codes

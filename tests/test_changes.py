@@ -191,9 +191,9 @@ def test_settings_insert_into_empty_table(spark):
 
 
 @pytest.mark.parametrize("data", DATA)
-def test_locations_rename_by_rounds_alone(spark, data, monkeypatch):
-    """With the ordered finishing pass disabled, the rounds alone reach the serial outcome."""
-    monkeypatch.setattr(changes, "RENAME_RESIDUAL_ROWS", -1)
+def test_locations_rename_in_small_blocks(spark, data, monkeypatch):
+    """Claims that reach across many blocks end as they do one by one."""
+    monkeypatch.setattr("counterline.operators.scan.ROWS_PER_BLOCK", 3)
     shop = Shop(spark, folder(data))
     res = changes.locations_rename(shop.locations, shop.requests)
     want, rej = M.serial_locations_rename(_locs(shop), _reqs(shop))
@@ -221,7 +221,8 @@ def test_creation_and_registration_share_email_claims(spark):
 @pytest.mark.parametrize("data", DATA)
 def test_locations_create_and_rename_interleaved(spark, data):
     shop = Shop(spark, folder(data))
-    res = changes.locations_create_and_rename(shop.locations, shop.requests)
+    requests = shop.requests.where("kind IN ('location_create', 'location_rename')")
+    res = changes.location_changes(shop.locations, requests)
     locs = _locs(shop)
     want, rej = M.serial_locations_create_rename(locs, _reqs(shop), _max_id(locs))
     assert {r.id: r.name for r in res.table.collect()} == want
