@@ -43,13 +43,20 @@ def _places(keys: np.ndarray, log2: int) -> tuple[np.ndarray, list[np.ndarray]]:
     return block, [((spread >> np.uint64(BLOCK * i)) & np.uint64((1 << BLOCK) - 1)).astype(np.int64) for i in range(PROBES)]
 
 
+def repeated_counts(keys: DataFrame) -> DataFrame:
+    """Those keys in (key, n) rows whose ``n`` sum to two or more, with the sums; added up before the shuffle."""
+    return stored(keys.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1"), "repeated-keys")
+
+
 def repeated_keys(keys: DataFrame) -> KeyFilter:
-    """Filter of those keys in (key, n) rows whose ``n`` sum to two or more.
+    """Filter of those keys in (key, n) rows whose ``n`` sum to two or more."""
+    return filter_of(repeated_counts(keys))
 
-    Counts are summed before the shuffle, and each block of the filter is made where its keys meet.
-    """
-    repeated = stored(keys.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1").select("key"), "repeated-keys")
-    log2 = int(np.clip(np.ceil(np.log2(max(1, repeated.count()) * 12)), BLOCK, LARGEST))
+
+def filter_of(keys: DataFrame) -> KeyFilter:
+    """Filter of the ``key`` column.  Each block of the filter is made where its keys meet."""
+    keys = keys.select("key")
+    log2 = int(np.clip(np.ceil(np.log2(max(1, keys.count()) * 12)), BLOCK, LARGEST))
     shift = log2 - BLOCK
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +72,7 @@ def repeated_keys(keys: DataFrame) -> KeyFilter:
             names=["block", "bits"])
 
     out = np.zeros((1 << shift, 1 << (BLOCK - 3)), np.uint8)
-    for row in repeated.mapInArrow(place, "block long, bits binary").toLocalIterator():
+    for row in keys.mapInArrow(place, "block long, bits binary").toLocalIterator():
         out[row["block"]] |= np.frombuffer(row["bits"], np.uint8)
     return KeyFilter(out.ravel(), log2)
 

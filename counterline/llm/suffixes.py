@@ -7,6 +7,9 @@ repeat.  Neighbouring windows with one representative travel as one snippet to w
 There the snippets' suffixes are sorted in two stages: those smaller than the suffix after them are
 sorted directly, all others follow from one scan over the buckets of first bytes.  Suffixes next to each
 other in this order that share ``length`` bytes are repeats.
+
+A passage that very many documents share, each with other text around it, would bring too much to one
+key.  Windows with such a crowded key are sent one by one instead, as 128 bits of hash, and meet by these.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from counterline.llm.key_filter import KeyFilter, repeated_keys
+from counterline.llm.key_filter import KeyFilter, filter_of, repeated_counts
 from counterline.llm.recompression import merged, powers
 from counterline.llm.textbytes import Texts, flatten, hash_spans, map_texts, mix, pieces, runs, schema_with
 
@@ -26,6 +29,11 @@ LENGTH = 200
 GRAM = 32
 PART = 2 << 20
 BLOCK = 2 << 20
+# A key that occurs more often than this is crowded: its snippets could be more than BLOCK bytes.
+CROWDED = BLOCK // (2 * LENGTH - GRAM)
+# Windows of crowded keys travel in groups of about this many.
+GROUP = 1 << 16
+WINDOW = np.dtype([("name", "<u8"), ("check", "<u8"), ("doc_id", "<i8"), ("start", "<i4")])
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -167,8 +175,36 @@ def _snippets(ids, start, end, key, text=None) -> pa.RecordBatch:
                                       names=["doc_id", "start", "end", "key", "text"])
 
 
-def repeated_bytes(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Byte ranges (doc_id, start, end) covered by strings of ``length`` bytes that also start elsewhere."""
+def _by_content(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows with equal ones side by side; marks at the first of each content; how often each occurs."""
+    windows = windows[np.lexsort((windows["check"], windows["name"]))]
+    name, check = windows["name"], windows["check"]
+    new = np.ones(len(windows), bool)
+    new[1:] = (name[1:] != name[:-1]) | (check[1:] != check[:-1])
+    return windows, new, np.diff(np.append(np.flatnonzero(new), len(windows)))[np.cumsum(new) - 1]
+
+
+def _covered(windows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ranges (doc_id, start, end) that windows cover together."""
+    windows = windows[np.lexsort((windows["start"], windows["doc_id"]))]
+    start = windows["start"].astype(np.int64)
+    return merged(windows["doc_id"].astype(np.int64), start, start + length)
+
+
+def _grouped(windows: np.ndarray, groups: int) -> pa.RecordBatch:
+    """Windows, sorted by name, as one row without a doc_id for each group that they belong to."""
+    group = ((windows["name"] >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
+    cuts = np.append(np.flatnonzero(np.append(True, group[1:] != group[:-1])), len(group))
+    raw, at = windows.tobytes(), (cuts * WINDOW.itemsize).tolist()
+    none, zero = pa.nulls(len(cuts) - 1, pa.int64()), pa.array(np.zeros(len(cuts) - 1, np.int32))
+    return pa.RecordBatch.from_arrays(
+        [none, zero, zero, pa.array(mix(group[cuts[:-1]]).view(np.int64)),
+         pa.array([raw[a:b] for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())],
+        names=["doc_id", "start", "end", "key", "text"])
+
+
+def meeting_rows(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+    """What has to be compared, by the ``key`` where it meets: snippets, or windows of crowded keys."""
     documents = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,11 +213,14 @@ def repeated_bytes(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 key, number = np.unique(_representatives(part, length)[3], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(number)], names=["key", "n"])
 
-    shared = repeated_keys(map_texts(documents.select("text"), grams, "key long, n long"))
-    shipped = documents.sparkSession.sparkContext.broadcast((shared.bits, shared.log2))
+    counts = repeated_counts(map_texts(documents.select("text"), grams, "key long, n long"))
+    shared, crowd = filter_of(counts), counts.where(F.col("n") > CROWDED)
+    crowded = filter_of(crowd)
+    groups = (crowd.agg(F.sum("n")).first()[0] or 0) * (length - GRAM + 1) // GROUP + 1
+    shipped = documents.sparkSession.sparkContext.broadcast(((shared.bits, shared.log2), (crowded.bits, crowded.log2)))
 
     def snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared = KeyFilter(*shipped.value)
+        shared, crowded = (KeyFilter(*x) for x in shipped.value)
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for begin, part in pieces(flatten(batch.column("text")), PART):
@@ -201,14 +240,42 @@ def repeated_bytes(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 # Copies met in this part are repeats already; one of each is left to compare with others.
                 sure = times > 1
                 yield _snippets(ids[begin + owner[sure]], (start - zero)[sure], (end - zero)[sure], mix(start[sure].view(np.uint64)))
+                many = crowded.may_hold(key[one])
+                if many.any():
+                    row, one = one[many], one[~many]
+                    number = end[row] - start[row] - length + 1
+                    at = np.repeat(start[row] - np.cumsum(number) + number, number) + np.arange(int(number.sum()))
+                    windows = np.empty(len(at), WINDOW)
+                    windows["name"] = hash_spans(part.data, at, at + length)
+                    windows["check"] = hash_spans(part.data, at, at + length, 1)
+                    windows["doc_id"] = np.repeat(ids[begin + owner[row]], number)
+                    windows["start"] = at - np.repeat(zero[row], number)
+                    windows, new, times = _by_content(windows)
+                    doc, low, high = _covered(windows[times > 1], length)
+                    yield _snippets(doc, low, high, mix((doc ^ low).view(np.uint64)))
+                    # One of each goes on; a negative start says that it is known to repeat.
+                    windows["start"][times > 1] = -1
+                    yield _grouped(windows[new], groups)
                 raw = part.data.tobytes()
                 yield _snippets(ids[begin + owner[one]], (start - zero)[one], (end - zero)[one], key[one],
                                   [raw[a:b] for a, b in zip(start[one].tolist(), end[one].tolist(), strict=True)])
 
+    return map_texts(documents, snippets, RANGES + ", key long, text binary")
+
+
+def repeated_bytes(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Byte ranges (doc_id, start, end) covered by strings of ``length`` bytes that also start elsewhere."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
 
         def settle(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+            single = rows["doc_id"].is_null()
+            windows = np.frombuffer(b"".join(rows.filter(single)["text"].to_pylist()), WINDOW)
+            if len(windows):
+                windows, _, times = _by_content(windows)
+                yield _ranges(*_covered(windows[(times > 1) & (windows["start"] >= 0)], length))
+                rows = rows.filter(pc.invert(single))
             known = rows["text"].is_null()
             yield from rows.filter(known).select(["doc_id", "start", "end"]).combine_chunks().to_batches()
             rows = rows.filter(pc.invert(known))
@@ -251,8 +318,7 @@ def repeated_bytes(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         if held:
             yield from settle(pa.concat_tables(held))
 
-    found = map_texts(documents, snippets, RANGES + ", key long, text binary")
-    return found.repartition("key").sortWithinPartitions("key").mapInArrow(compare, RANGES)
+    return meeting_rows(documents, length).repartition("key").sortWithinPartitions("key").mapInArrow(compare, RANGES)
 
 
 def _blocks(key: np.ndarray, size: np.ndarray) -> Iterator[tuple[int, int]]:

@@ -61,7 +61,9 @@ def test_repeated_words_go_except_where_they_came_first(documents, rows):
     assert recompression.remove_repeats(documents).columns == documents.columns
 
 
-def test_repeated_bytes_go_everywhere(documents, rows):
+@pytest.mark.parametrize("crowded", [suffixes.CROWDED, 2, 0])
+def test_repeated_bytes_go_everywhere(documents, rows, monkeypatch, crowded):
+    monkeypatch.setattr(suffixes, "CROWDED", crowded)
     n, count, want = 200, Counter(), {}
     raw = {r[0]: (r[1] or "").encode() for r in rows}
     for text in raw.values():
@@ -76,6 +78,18 @@ def test_repeated_bytes_go_everywhere(documents, rows):
     assert {r.doc_id: (bytes(r._kept), r._bytes, [tuple(s) for s in r._removed]) for r in found} == want
 
 
+def test_a_line_in_very_many_texts_does_not_meet_in_one_place(spark, monkeypatch):
+    """Made-up texts: one common line, other letters around it everywhere."""
+    monkeypatch.setattr(suffixes, "CROWDED", 200)
+    draw = np.random.default_rng(4)
+    around = lambda: "".join(draw.choice(list("abcdefghijklmnop"), 180))
+    line = around()[:150]
+    texts = spark.createDataFrame([(i, around() + line + around()) for i in range(1500)], "doc_id long, text string")
+    met = suffixes.meeting_rows(texts).groupBy("key").agg({"text": "count"}).toPandas()
+    assert met["count(text)"].max() <= 200
+    assert suffixes.repeated_bytes(texts).count() == 0
+
+
 def test_suffix_order_is_exact():
     draw = np.random.default_rng(5)
     for size in range(1, 90):
