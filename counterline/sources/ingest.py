@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,18 +20,30 @@ class SchemaMismatch(ValueError):
     """The files do not carry the declared columns and types."""
 
 
+def _problems(spark: SparkSession, file: str, schema, folders: dict) -> list[str]:
+    """Where one file's own schema differs from the declared one; ``folders`` types columns kept in folder names."""
+    found = {f.name: f.dataType for f in spark.read.parquet(file).schema.fields}
+    found |= {name: kind for name, kind in folders.items() if f"/{name}=" in file}
+    return [f"{file}: {f.name}: expected {f.dataType.simpleString()}, found "
+            f"{found[f.name].simpleString() if f.name in found else 'nothing'}"
+            for f in schema.fields if found.get(f.name) != f.dataType]
+
+
 def read_declared(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read parquet with the declared schema, failing when the files' own schema differs.
+    """Read parquet with the declared schema, failing when any file's own schema differs.
 
-    The check reads only the file footers.  Extra columns in the files are ignored.
+    The check reads only the footers, of every file.  Extra columns in the files are ignored.
     """
     apply_required_settings(spark)
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-    problems = [f"{f.name}: expected {f.dataType.simpleString()}, found "
-                f"{found[f.name].simpleString() if f.name in found else 'nothing'}"
-                for f in schema.fields if found.get(f.name) != f.dataType]
+    whole = spark.read.parquet(path)
+    folders = {f.name: f.dataType for f in whole.schema.fields}
+    # Spark gives the names of files as encoded URIs and takes them as plain ones.
+    files = sorted(unquote(file) for file in whole.inputFiles())
+    with ThreadPoolExecutor(16) as pool:
+        problems = [p for found in pool.map(lambda file: _problems(spark, file, schema, folders), files) for p in found]
     if problems:
-        raise SchemaMismatch(f"{path} does not match the declared schema: " + "; ".join(problems))
+        more = f" and {len(problems) - 20} more" if len(problems) > 20 else ""
+        raise SchemaMismatch(f"{path} does not match the declared schema: " + "; ".join(problems[:20]) + more)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -206,6 +206,19 @@ def test_ingest_fails_on_schema_mismatch_and_reruns_identically(spark, workdir):
     assert spark.read.parquet(os.path.join(workdir, "q")).count() == 1
 
 
+@pytest.mark.parametrize("short", ["a", "z"])
+def test_ingest_fails_if_any_file_lacks_a_column(spark, workdir, short):
+    src = os.path.join(workdir, "with space")
+    sales = sales_df(spark, [(1, "2024-02-02 10:00:00", 1, "[]", "cash", None, 1, 1, 1)]).coalesce(1)
+    sales.write.parquet(os.path.join(src, "m"))
+    sales.write.parquet(os.path.join(src, "n"))
+    files = os.path.join(src, "*")
+    assert ingest.read_declared(spark, files, schemas.SALES).count() == 2
+    sales.drop("items").write.parquet(os.path.join(src, short))
+    with pytest.raises(ingest.SchemaMismatch, match="items: expected string, found nothing"):
+        ingest.read_declared(spark, files, schemas.SALES)
+
+
 def test_image_rules(spark):
     uploads = spark.createDataFrame([
         (1, ts("2025-10-01 00:00:00"), 1, "/u/1", "a.b.png", "image/png", 5 * 1024 * 1024),
