@@ -14,22 +14,30 @@ from counterline.functions import jsonfields as J
 
 
 def basket_elements(items: Column) -> Column:
-    """The basket's elements as ``array<variant>``; NULL when the text is not a JSON array."""
-    return F.try_variant_get(J.parse(items), "$", "array<variant>")
+    """The basket's elements as ``array<variant>``; NULL when the text is not a JSON array.
+
+    Read their fields with ``field_jtext``, which gives numbers as they are written in the basket.
+    """
+    return F.try_variant_get(J.parse(J.keep_numbers(items)), "$", "array<variant>")
+
+
+def field_jtext(element: Column, name: str) -> Column:
+    """The JSON text of one field of a basket element; NULL when absent."""
+    return J.jtext_as_written(J.field(element, name))
 
 
 def line_fields(element: Column) -> dict[str, Column]:
     """The four line fields of one basket element, read from their text.
 
-    product_id and product_name keep the text exactly; qty is a whole number or
+    product_id and product_name keep the text exactly (the number ``1.0`` is "1.0", not "1"); qty is a whole number or
     NULL (fractional, non-numeric, absent or null); price is decimal(18,6) or NULL.
     An element that is not an object yields NULL for all four.
     """
-    qty_text = J.text(J.field(element, "qty"))
-    price_text = J.text(J.field(element, "price"))
+    qty_text = J.text_of(field_jtext(element, "qty"))
+    price_text = J.text_of(field_jtext(element, "price"))
     return {
-        "product_id": J.text(J.field(element, "id")),
-        "product_name": J.text(J.field(element, "name")),
+        "product_id": J.text_of(field_jtext(element, "id")),
+        "product_name": J.text_of(field_jtext(element, "name")),
         "qty": J.whole_from_text(qty_text, "int"),
         "price": J.decimal_from_text(price_text, "decimal(18,6)"),
     }

@@ -20,6 +20,11 @@ from pyspark.sql import functions as F
 WHOLE_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 # Text of a decimal number as JSON or a till would write it.
 NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# The next number outside a string, with everything before it since the last one.
+NEXT_NUMBER = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\[\s\S])*+")*+)'
+               r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=[\s,\]}]|$)')
+# A number that ``keep_numbers`` has put into a string, as it looks in JSON text.
+KEPT_NUMBER = r'"\\u0001(-?[0-9][0-9.eE+-]*)"'
 # JSON text that starts an object, after optional white space.
 OBJECT_START = r"^\s*\{"
 
@@ -36,6 +41,20 @@ def parse(text: Column) -> Column:
     return F.when(named.isNotNull() & single, F.try_variant_get(listed, "$[0]", "variant"))
 
 
+def keep_numbers(text: Column) -> Column:
+    """JSON text with every number put into a marked string, so that parsing leaves its digits alone.
+
+    Parsers turn ``2.50`` into ``2.5`` and ``1e3`` into ``1000.0``.  ``jtext_as_written`` undoes the marks.
+    Text that is not JSON stays so.
+    """
+    return F.regexp_replace(text, F.lit(NEXT_NUMBER), F.lit(r'$1"\\u0001$2"'))
+
+
+def jtext_as_written(f: Column) -> Column:
+    """``jtext`` of a value parsed after ``keep_numbers``: its numbers are those of the original text."""
+    return F.regexp_replace(F.to_json(f), F.lit(KEPT_NUMBER), F.lit("$1"))
+
+
 def is_object_text(text: Column) -> Column:
     """The text is valid JSON and its top level is an object."""
     return F.coalesce(text.rlike(OBJECT_START) & parse(text).isNotNull(), F.lit(False))

@@ -176,9 +176,7 @@ SALES_ENRICHED = _ENRICHED + " ORDER BY s.created_at DESC, s.id DESC"
 SALES_SEARCH = (_ENRICHED + f" WHERE s.payment_method = 'cash' AND s.created_at >= {_ts(START)}"
                 f" AND s.created_at <= {_ts(END)} ORDER BY s.created_at DESC, s.id DESC")
 
-SALE_DETAIL = ("SELECT id, cashier_id, items, total, payment_method, payment_bank, location_id, served_by_cashier_id, "
-               "partner_cashier_id, created_at, cashier_email, served_by_email, partner_email, location_name FROM ("
-               + _ENRICHED + f" WHERE s.id IN ({', '.join(str(i) for i in SALE_IDS)})) d")
+SALE_DETAIL = _ENRICHED + f" WHERE s.id IN ({', '.join(str(i) for i in SALE_IDS)})"
 
 SALES_HISTORY = f"""
 SELECT s.id, s.total, s.payment_method, s.created_at, s.items, u.email AS cashier_email
@@ -398,7 +396,7 @@ _WHOLE = "\\s*[+-]?[0-9]+\\s*"
 STOCK_CHECK = f"""
 WITH r AS (SELECT seq, {_OBJ} AS b FROM change_requests WHERE kind = 'sale_create'),
 l AS (
-  SELECT r.seq, CAST(e.pos - 1 AS INTEGER) AS pos,
+  SELECT r.seq, CAST(e.pos - 1 AS INTEGER) AS pos, {_truthy_sql('e.el', '$.id')} AS has_id,
          CASE WHEN regexp_full_match(json_extract_string(e.el, '$.qty'), '{_WHOLE}')
               THEN TRY_CAST(trim(json_extract_string(e.el, '$.qty')) AS BIGINT) END AS qty,
          CASE WHEN regexp_full_match(json_extract_string(e.el, '$.id'), '{_WHOLE}')
@@ -407,18 +405,18 @@ l AS (
                           generate_subscripts(CAST(json_extract(r.b, '$.items[*]') AS JSON[]), 1) AS pos) e
   WHERE json_type(r.b, '$.items') = 'ARRAY'),
 j AS (
-  SELECT l.*, coalesce(l.qty > 0, false) AS qty_ok, CAST(coalesce(i.quantity, 0) AS BIGINT) AS stock,
+  SELECT l.*, has_id AND coalesce(l.qty > 0, false) AS valid, CAST(coalesce(i.quantity, 0) AS BIGINT) AS stock,
          i.id IS NOT NULL AS known
   FROM l LEFT JOIN stock_items i ON i.id = l.item_id),
 p AS (
-  SELECT j.*, coalesce(sum(CASE WHEN qty_ok AND known THEN qty END)
+  SELECT j.*, coalesce(sum(CASE WHEN valid AND known THEN qty END)
                          OVER (PARTITION BY seq, item_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
                        0) AS prior
   FROM j)
 SELECT seq, pos, item_id,
-       CASE WHEN NOT qty_ok THEN 'invalid_line' WHEN NOT known THEN 'unknown_item'
+       CASE WHEN NOT valid THEN 'invalid_line' WHEN NOT known THEN 'unknown_item'
             WHEN qty > stock - prior THEN 'insufficient_stock' ELSE 'ok' END AS result,
-       CASE WHEN qty_ok AND known THEN stock - prior END AS available,
+       CASE WHEN valid AND known THEN stock - prior END AS available,
        qty AS requested
 FROM p
 """

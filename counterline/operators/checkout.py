@@ -429,8 +429,7 @@ def sales_validate(requests: DataFrame, legacy: bool = False) -> DataFrame:
 def stock_check(requests: DataFrame, items: DataFrame) -> DataFrame:
     """Each line of each parsable sale request tested alone against current stock.
 
-    result: invalid_line (qty not a whole number above 0), unknown_item (id absent or
-    not a stock id),
+    result: invalid_line (no id, or qty not a whole number above 0), unknown_item (not a stock id),
     insufficient_stock (qty above stock minus earlier lines of the same request for
     the same item) or ok.  Earlier requests take no stock here.
     """
@@ -438,13 +437,13 @@ def stock_check(requests: DataFrame, items: DataFrame) -> DataFrame:
     req = req.where(J.is_object(F.col("v")) & _items_array(F.col("v")).isNotNull())
     lines = _lines(req, legacy=False)
     stock = items.select(F.col("id").alias("item_id"), F.coalesce("quantity", F.lit(0)).cast("bigint").alias("stock"))
-    j = lines.join(stock, "item_id", "left").withColumn("qty_ok", F.coalesce(F.col("qty") > 0, F.lit(False)))
-    countable = F.col("qty_ok") & F.col("stock").isNotNull()
+    j = lines.join(stock, "item_id", "left")
+    countable = F.col("valid") & F.col("stock").isNotNull()
     prior_w = Window.partitionBy("seq", "item_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     j = j.withColumn("prior", F.coalesce(F.sum(F.when(countable, F.col("qty"))).over(prior_w), F.lit(0)))
     available = F.col("stock") - F.col("prior")
     result = (
-        F.when(~F.col("qty_ok"), F.lit("invalid_line"))
+        F.when(~F.col("valid"), F.lit("invalid_line"))
         .when(F.col("stock").isNull(), F.lit("unknown_item"))
         .when(F.col("qty") > available, F.lit("insufficient_stock"))
         .otherwise(F.lit("ok"))

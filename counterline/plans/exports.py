@@ -1,25 +1,23 @@
 """The sales export for a date range: valid CSV, or the shop's own hand-made CSV lines.
 
 Rows are built on executors (basket text rendered with ``transform`` and
-``array_join``), range-partitioned by the export order, and written by executors;
-nothing passes through the Spark driver.  For a one-file export the sort still
-runs in parallel: the sorted parts are checkpointed first, and only the final
-streaming of those parts into one file runs in a single task.
+``array_join``), sorted over all tasks and written by them as parts; a list next to the
+parts gives their order.  A single file is only a copy of the parts, one after the other.
 """
 
 from __future__ import annotations
 
-import glob
 import os
-import shutil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterline.functions import jsonfields as J
+from counterline.functions.baskets import basket_elements, field_jtext
 from counterline.functions.ordering import number_rows
 from counterline.operators.sales import distinct_sales, in_range
 from counterline.session import is_local_path, local_path
+from counterline.sources.sinks import join_files, write_in_order
 
 HEADER = ["ID", "Date", "Cashier", "Payment Method", "Bank", "Total", "Items"]
 ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
@@ -29,7 +27,7 @@ def _element_text(e) -> F.Column:
     """A basket element's field as the shop's export prints it: strings bare, numbers as
     written, ``undefined`` when missing, ``null`` for JSON null."""
     def part(name):
-        jt = J.jtext(J.field(e, name))
+        jt = field_jtext(e, name)
         return F.when(jt.isNull(), F.lit("undefined")).when(jt == "null", F.lit("null")).otherwise(J.text_of(jt))
     return F.concat(part("name"), F.lit(" ("), part("qty"), F.lit(")"))
 
@@ -41,8 +39,7 @@ def sales_export_rows(sales: DataFrame, users: DataFrame, start, end, whole_end_
                        ["created_at", "cashier_id", "payment_method", "payment_bank", "total", "items"])
     u = users.select(F.col("id").alias("_uid"), F.col("email").alias("Cashier"))
     j = s.join(u, s["cashier_id"] == u["_uid"], "inner")
-    arr = F.try_variant_get(J.parse(F.col("items")), "$", "array<variant>")
-    items = F.coalesce(F.array_join(F.transform(arr, _element_text), "; "), F.lit(""))
+    items = F.coalesce(F.array_join(F.transform(basket_elements(F.col("items")), _element_text), "; "), F.lit(""))
     return j.select(
         F.col("id").alias("ID"),
         F.date_format("created_at", ISO_UTC).alias("Date"),
@@ -60,44 +57,37 @@ def export_name(start, end) -> str:
     return f"sales_{start}_to_{end}.csv"
 
 
-def _single_file(tmp_dir: str, target: str) -> str:
-    """Move the single written part to ``target`` and remove the temporary folder this job made."""
-    tmp_dir, target = local_path(tmp_dir), local_path(target)
-    parts = sorted(glob.glob(os.path.join(tmp_dir, "part-*")))
-    with open(target, "wb") as out:
-        for p in parts:
-            with open(p, "rb") as fh:
-                shutil.copyfileobj(fh, out)
-    shutil.rmtree(tmp_dir)
-    return target
+def _publish(lines: DataFrame, folder: str, start, end, single_file: bool, last_feed: bool) -> str:
+    """Write sorted lines as ordered parts, and as the one file that they make up if that is wanted."""
+    name = export_name(start, end)
+    parts = write_in_order(lines, f"{folder.rstrip('/')}/{name}.parts")
+    if not single_file or not is_local_path(folder):
+        return f"{folder.rstrip('/')}/{name}.parts"
+    return join_files(parts, os.path.join(local_path(folder), name), last_feed)
 
 
-def sales_export_csv(rows: DataFrame, folder: str, start, end, single_file: bool = True,
-                     materialized: bool = False) -> str:
-    """Write the export as valid CSV with a header; quotes are doubled, values are not trimmed.
+def csv_lines(rows: DataFrame) -> DataFrame:
+    """The header and one line of valid CSV per row, in the order of ``rows``.
 
-    With ``single_file`` the part is written by one task and moved to
-    ``folder/sales_<start>_to_<end>.csv``; otherwise the folder of that name holds
-    the parts (one per partition, in order).  ``materialized`` says the rows are already
-    sorted and checkpointed.
+    Values with commas, quotes, line breaks or outer spaces are quoted, and so are empty ones, to keep them
+    apart from NULL.
     """
-    out = rows.withColumnRenamed("Payment_Method", "Payment Method")
-    if single_file:
-        # Sort in parallel and keep the sorted parts (unless the caller already did); one writer
-        # then only streams them in order.
-        out = (out if materialized else out.checkpoint()).coalesce(1)
-    w = out.write.mode("overwrite").option("header", "true") \
-        .option("quote", '"').option("escape", '"').option("quoteAll", "false") \
-        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false") \
-        .option("emptyValue", '""')
-    name = export_name(start, end)
-    if not single_file or not is_local_path(folder):
-        # On a shared object store the export is the folder of that name holding its part(s).
-        w.csv(f"{folder.rstrip('/')}/{name}")
-        return f"{folder.rstrip('/')}/{name}"
-    tmp = os.path.join(folder, f".{name}.parts")
-    w.csv(tmp)
-    return _single_file(tmp, os.path.join(folder, name))
+    def cell(name):
+        text = F.col(name).cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.isNull(), F.lit("")).when(text.rlike(r'[",\r\n]|^\s|\s$|^$'), quoted).otherwise(text)
+
+    header = rows.sparkSession.createDataFrame([(",".join(HEADER),)], "line string").coalesce(1)
+    return header.union(rows.select(F.concat_ws(",", *[cell(c) for c in rows.columns]).alias("line")))
+
+
+def sales_export_csv(rows: DataFrame, folder: str, start, end, single_file: bool = True) -> str:
+    """Write the export as valid CSV with a header and return its path.
+
+    Many tasks write it as ordered parts below ``folder/sales_<start>_to_<end>.csv.parts``.  With ``single_file``,
+    and if ``folder`` is a local path, the parts are also joined into the file of that name.
+    """
+    return _publish(csv_lines(rows), folder, start, end, single_file, last_feed=True)
 
 
 def verbatim_lines(rows: DataFrame) -> DataFrame:
@@ -114,21 +104,6 @@ def verbatim_lines(rows: DataFrame) -> DataFrame:
     return header.unionByName(numbered)
 
 
-def sales_export_verbatim(lines: DataFrame, folder: str, start, end) -> str:
-    """Write the lines joined by line feeds with no final newline, as one text file."""
-    name = export_name(start, end)
-    ordered = lines.orderBy("line_no").select("line").checkpoint()
-    if not is_local_path(folder):
-        ordered.coalesce(1).write.mode("overwrite").option("lineSep", "\n").text(f"{folder.rstrip('/')}/{name}")
-        return f"{folder.rstrip('/')}/{name}"
-    tmp = os.path.join(folder, f".{name}.parts")
-    ordered.coalesce(1).write.mode("overwrite").option("lineSep", "\n").text(tmp)
-    target = _single_file(tmp, os.path.join(folder, name))
-    with open(target, "rb+") as fh:
-        fh.seek(0, os.SEEK_END)
-        if fh.tell() > 0:
-            fh.seek(-1, os.SEEK_END)
-            if fh.read(1) == b"\n":
-                fh.seek(-1, os.SEEK_END)
-                fh.truncate()
-    return target
+def sales_export_verbatim(lines: DataFrame, folder: str, start, end, single_file: bool = True) -> str:
+    """Write the lines in the same way as ``sales_export_csv``; the joined file has no final line feed."""
+    return _publish(lines.orderBy("line_no").select("line"), folder, start, end, single_file, last_feed=False)

@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import shutil
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,3 +79,27 @@ def report_json(df: DataFrame, path: str) -> str:
     """Write a report (nested or flat) as JSON lines, nulls kept; one file for one-row reports."""
     df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
     return path
+
+
+def write_in_order(lines: DataFrame, folder: str) -> list[str]:
+    """Write a sorted frame of one text column with many tasks; the files in turn give the whole text.
+
+    Returns their names in that order, which ``<folder>.order`` also lists, one name a line.
+    """
+    spark = lines.sparkSession
+    lines.write.text(folder)
+    files = sorted(spark.read.text(folder).inputFiles(), key=lambda name: int(re.search(r"part-(\d+)", name)[1]))
+    names = spark.createDataFrame([(i, file.rsplit("/", 1)[1]) for i, file in enumerate(files)], "i int, name string")
+    names.coalesce(1).sortWithinPartitions("i").select("name").write.text(f"{folder}.order")
+    return files
+
+
+def join_files(files: list[str], target: str, last_feed: bool = True) -> str:
+    """Copy local files one after the other into ``target``, without the last line feed if so wished."""
+    with open(target, "wb") as out:
+        for file in files:
+            with open(local_path(unquote(file)), "rb") as part:
+                shutil.copyfileobj(part, out)
+        if not last_feed and out.tell():
+            out.truncate(out.tell() - 1)
+    return target

@@ -342,7 +342,7 @@ def serial_stock_check(requests, stock):
         for pos, line in enumerate(b["items"]):
             q = whole(get(line, "qty"))
             iid = whole(get(line, "id"))
-            if q is None or q <= 0:
+            if not truthy(get(line, "id")) or q is None or q <= 0:
                 out[(r["seq"], pos)] = ("invalid_line", iid, None, q)
             elif iid not in stock:
                 out[(r["seq"], pos)] = ("unknown_item", iid, None, q)

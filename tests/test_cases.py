@@ -3,6 +3,7 @@
 All names, emails and bodies below are made up for the tests.
 """
 
+import csv
 import datetime as dt
 import json
 import os
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from counterline import schemas
 from counterline.functions import jsonfields
 from counterline.functions.baskets import basket_lines, basket_pack
-from counterline.operators import changes, images, inventory, listings, reports
+from counterline.operators import changes, checkout, images, inventory, listings, reports
 from counterline.plans import dashboards, exports
 from counterline.sources import ingest
 from counterline.sources.tables import Shop
@@ -182,6 +183,60 @@ def test_export_prints_missing_names_as_undefined(spark, workdir):
                        '1,2024-02-02T10:00:00.123Z,a@x.test,cash,N/A,7.50,"undefined (2); null (1); Say "hi", now (4)"')
 
 
+def test_numbers_keep_the_text_of_the_basket(spark):
+    basket = ('[{"id":1.0,"name":2.50,"qty":1e3,"price":-0.10} , {"id":"1.50","name":"a \\"5\\", 7.0","qty":"02","price":1E2},'
+              ' {"id":{"a":[1.0,"x"]},"name":true,"qty":3}, 4.0, {"id":12345678901234567890123456789012345678901.0}]')
+    broken = ['[{"id":01}]', '[{"id":1.}]', '[1 2]', '[{"id":1.0}', '[{"id":1.0}] 2', '[1.0"a"]', '[{1:2}]', '["a]', "7.0"]
+    s = sales_df(spark, [(i, "2024-02-02 10:00:00", 1, b, "cash", None, 1, 1, 1) for i, b in enumerate([basket, *broken])])
+    lines = reports.sale_lines(s).orderBy("pos").collect()
+    assert [(r.product_id, r.product_name, r.qty, r.price) for r in lines] == [
+        ("1.0", "2.50", None, Decimal("-0.1")), ("1.50", 'a "5", 7.0', 2, Decimal(100)),
+        ('{"a":[1.0,"x"]}', "true", 3, None), (None, None, None, None),
+        ("12345678901234567890123456789012345678901.0", None, None, None)]
+    users = spark.createDataFrame([(1, "a@x.test", "cashier", None, None, ts("2024-01-01 00:00:00"))], schemas.USERS)
+    row = exports.sales_export_rows(s.where("id = 0"), users, "2024-02-01", "2024-02-03").first()
+    assert row.Items.startswith('2.50 (1e3); a "5", 7.0 (02); true (3); undefined (undefined);')
+
+
+def test_long_export_is_written_in_parts_that_follow_each_other(spark, workdir):
+    users = spark.createDataFrame([(1, "a@x.test", "cashier", None, None, ts("2024-01-01 00:00:00"))], schemas.USERS)
+    names = ["plain", "two\nlines", " padded ", "comma, quote \"", ""]
+    s = sales_df(spark, [(i, f"2024-02-02 10:{i % 60:02}:00", 7.5, json.dumps([{"name": names[i % 5], "qty": i}]), "cash", None, 1, 1, 1)
+                         for i in range(300)]).repartition(6)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = exports.sales_export_rows(s, users, "2024-02-01", "2024-02-03")
+        path = exports.sales_export_csv(rows, workdir, "2024-02-01", "2024-02-03")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    listed = [r.value for r in spark.read.text(f"{path}.parts.order").collect()]
+    assert len(listed) > 3
+    with open(path, encoding="utf-8", newline="") as file:
+        text = file.read()
+    assert text == "".join(open(os.path.join(f"{path}.parts", name), encoding="utf-8", newline="").read() for name in listed)
+    header, *read = csv.reader(text.splitlines(keepends=True))
+    assert header == exports.HEADER and read == [[str(v) for v in r] for r in rows.collect()]
+
+
+def test_sale_detail_names_everyone(spark):
+    users = spark.createDataFrame([(i, f"{i}@x.test", "cashier", f"N{i}", f"S{i}", ts("2024-01-01 00:00:00")) for i in (1, 2, 3)],
+                                  schemas.USERS)
+    locs = spark.createDataFrame([(1, "Main")], schemas.LOCATIONS)
+    s = spark.createDataFrame([(9, 1, "[]", Decimal(5), "cash", None, 1, 2, 3, ts("2024-02-02 10:00:00"))], schemas.SALES)
+    r = listings.sale_detail(s, users, locs, [9, 9, 4]).first()
+    assert (r.cashier_name, r.cashier_surname, r.served_by_name, r.served_by_surname, r.partner_name, r.partner_surname) == (
+        "N1", "S1", "N2", "S2", "N3", "S3")
+
+
+def test_a_line_without_an_id_is_invalid_and_takes_no_stock(spark):
+    items = spark.createDataFrame([(0, 9), (1, 3)], "id long, quantity int")
+    lines = [{"qty": 1}, {"id": None, "qty": 1}, {"id": "", "qty": 1}, {"id": False, "qty": 1}, {"id": 0, "qty": 1},
+             {"id": "0", "qty": 9}, {"id": "0", "qty": 1}, {"id": 1, "qty": "2"}, {"id": 1, "qty": 2}, {"id": 8, "qty": 1}]
+    found = checkout.stock_check(spark.createDataFrame([_req(1, "sale_create", {"items": lines})], schemas.REQUESTS), items)
+    assert [(r.result, r.available) for r in found.orderBy("pos").collect()] == [
+        *[("invalid_line", None)] * 5, ("ok", 9), ("insufficient_stock", 0), ("ok", 3), ("insufficient_stock", 1), ("unknown_item", None)]
+
+
 def test_pack_then_unnest_gives_the_same_lines(spark):
     baskets = ['[{"id":1,"name":"A","price":1.5,"qty":2},{"id":"x","qty":"3"}]', '[{"name":"only name"}]']
     s = spark.createDataFrame([(i, b) for i, b in enumerate(baskets)], "sale_id long, items string")
