@@ -430,7 +430,8 @@ def _stream_folders(spark: SparkSession, label: str) -> tuple[str, str]:
 def sales_totals_stream_job(spark: SparkSession, root: str) -> DataFrame:
     out, ck = _stream_folders(spark, "sales_totals_stream")
     agg = totals.sales_totals(batches.table_stream(spark, root, "pos_sales"))
-    totals.run_merged_aggregate(spark, agg, ["day", "payment_method", "payment_bank"], out, ck).awaitTermination()
+    totals.run_merged_aggregate(spark, agg, ["day", "payment_method", "payment_bank"], out, ck,
+                                check=batches.FileCheck(spark, root, "pos_sales")).awaitTermination()
     return totals.latest_snapshot(spark, out, agg.schema).select("day", "payment_method", "payment_bank",
                                                     "transaction_count", "revenue")
 
@@ -438,14 +439,15 @@ def sales_totals_stream_job(spark: SparkSession, root: str) -> DataFrame:
 def product_sales_stream_job(spark: SparkSession, root: str) -> DataFrame:
     out, ck = _stream_folders(spark, "product_sales_stream")
     agg = totals.product_month_sales(batches.table_stream(spark, root, "pos_sales"))
-    totals.run_merged_aggregate(spark, agg, ["month", "product_id", "product_name"], out, ck).awaitTermination()
+    totals.run_merged_aggregate(spark, agg, ["month", "product_id", "product_name"], out, ck,
+                                check=batches.FileCheck(spark, root, "pos_sales")).awaitTermination()
     return totals.latest_snapshot(spark, out, agg.schema).select("month", "product_id", "product_name", "total_sold", "revenue")
 
 
 def sales_ingest_stream_job(spark: SparkSession, root: str) -> DataFrame:
     out, ck = _stream_folders(spark, "sales_ingest_stream")
-    ingest_stream.run_sales_ingest_stream(spark, batches.table_stream(spark, root, "pos_sales"), out,
-                                          ck).awaitTermination()
+    ingest_stream.run_sales_ingest_stream(spark, batches.table_stream(spark, root, "pos_sales"), out, ck,
+                                          check=batches.FileCheck(spark, root, "pos_sales")).awaitTermination()
     return ingest_stream.ingested_table(spark, out)
 
 
@@ -457,7 +459,8 @@ def checkout_stream_job(spark: SparkSession, root: str) -> DataFrame:
     shop = Shop(spark, root)
     out, ck = _stream_folders(spark, "checkout_stream")
     checkout_stream.run_checkout_stream(spark, batches.table_stream(spark, root, "change_requests"), shop.items,
-                                        _max_sale_id(shop), out, ck).awaitTermination()
+                                        _max_sale_id(shop), out, ck,
+                                        check=batches.FileCheck(spark, root, "change_requests")).awaitTermination()
     return checkout_stream.all_decisions(spark, out)
 
 
@@ -466,7 +469,8 @@ def low_stock_alerts_stream_job(spark: SparkSession, root: str) -> DataFrame:
     out, ck = _stream_folders(spark, "low_stock_alerts_stream")
     threshold = inventory.current_threshold(shop.settings)
     checkout_stream.run_checkout_stream(spark, batches.table_stream(spark, root, "change_requests"), shop.items,
-                                        _max_sale_id(shop), out, ck, threshold=threshold).awaitTermination()
+                                        _max_sale_id(shop), out, ck, threshold=threshold,
+                                        check=batches.FileCheck(spark, root, "change_requests")).awaitTermination()
     return checkout_stream.current_alerts(spark, out, shop.items, threshold)
 
 
@@ -475,7 +479,8 @@ def item_changes_stream_job(spark: SparkSession, root: str) -> DataFrame:
     out, ck = _stream_folders(spark, "item_changes_stream")
     id_base = shop.items.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     checkout_stream.run_item_changes_stream(spark, batches.table_stream(spark, root, "change_requests"), shop.items,
-                                            id_base, out, ck).awaitTermination()
+                                            id_base, out, ck,
+                                            check=batches.FileCheck(spark, root, "change_requests")).awaitTermination()
     return checkout_stream.final_catalogue(spark, out, shop.items)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from counterline import schemas
 from counterline.sources.ingest import INGESTED_COLUMNS, basket_ok
-from counterline.streaming.batches import BatchLog
+from counterline.streaming.batches import BatchLog, FileCheck, start_batches
 
 
 INGESTED_SCHEMA = T.StructType([*schemas.SALES.fields, T.StructField("sale_date", T.DateType()),
@@ -25,7 +25,7 @@ INGESTED_SCHEMA = T.StructType([*schemas.SALES.fields, T.StructField("sale_date"
 
 
 def run_sales_ingest_stream(spark: SparkSession, sales_stream: DataFrame, out: str, checkpoint: str,
-                            available_now: bool = True):
+                            available_now: bool = True, check: FileCheck | None = None):
     log = BatchLog(spark, out)
     deduped = sales_stream.dropDuplicates(["id"])
 
@@ -44,8 +44,7 @@ def run_sales_ingest_stream(spark: SparkSession, sales_stream: DataFrame, out: s
         prepared.unpersist()
         log.record(batch_id)
 
-    writer = deduped.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return start_batches(deduped, write, checkpoint, available_now, check=check)
 
 
 def ingested_table(spark: SparkSession, out: str) -> DataFrame:

@@ -1,12 +1,17 @@
 """Streams split into several files and restarted midway end equal to their batch jobs."""
 
+import datetime as dt
+import json
 import os
 import time
+from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from counterline import schemas
 from counterline.operators import changes, checkout
 from counterline.sources.ingest import prepare_sales
 from counterline.sources.tables import Shop
@@ -196,3 +201,85 @@ def test_product_sales_stream_ranks_like_the_report(spark, shop, workdir):
               .orderBy(*reports.top_order()).limit(10))
     want = reports.top_products(shop.sales, last_month.isoformat(), 10)
     assert [tuple(r) for r in ranked.collect()] == [tuple(r)[1:] for r in want.collect()]
+
+
+def _sales(spark, rows):
+    """Made-up sales of 5.00 each: (id, time)."""
+    return spark.createDataFrame([(i, 1, "[]", Decimal(5), "cash", None, 1, 1, None, dt.datetime.fromisoformat(at)) for i, at in rows],
+                                 schemas.SALES).coalesce(1)
+
+
+def _one_file_each(frames, stream_dir):
+    for i, frame in enumerate(frames):
+        path = os.path.join(stream_dir, f".{i}")
+        frame.write.parquet(path)
+        os.makedirs(stream_dir, exist_ok=True)
+        os.link(os.path.join(path, next(f for f in os.listdir(path) if f.endswith(".parquet"))), os.path.join(stream_dir, f"f{i}.parquet"))
+        time.sleep(1.1)
+
+
+@pytest.mark.parametrize("watermark", [None, "2 days"])
+def test_a_watermark_forgets_old_days_and_late_sales(spark, workdir, watermark):
+    feed = [_sales(spark, [(1, "2025-01-01 10:00:00"), (2, "2025-01-01 11:00:00"), (1, "2025-01-01 10:00:00")]),
+            _sales(spark, [(3, "2025-03-01 10:00:00")]), _sales(spark, [(4, "2025-03-02 10:00:00")]),
+            _sales(spark, [(5, "2025-01-01 12:00:00"), (6, "2025-02-28 12:00:00"), (3, "2025-03-01 10:00:00")])]
+    _one_file_each(feed, os.path.join(workdir, "in", "pos_sales.parquet"))
+    stream = batches.table_stream(spark, os.path.join(workdir, "in"), "pos_sales", max_files_per_trigger=1)
+    out = os.path.join(workdir, "out")
+    query = totals.run_merged_aggregate(spark, totals.sales_totals(stream, watermark), ["day", "payment_method", "payment_bank"],
+                                        out, os.path.join(workdir, "ck"))
+    query.awaitTermination()
+    found = {str(r.day): (r.transaction_count, r.revenue) for r in totals.latest_snapshot(spark, out).collect()}
+    first_day = 3 if watermark is None else 2
+    assert found == {"2025-01-01": (first_day, 5 * first_day), "2025-02-28": (1, 5), "2025-03-01": (1, 5), "2025-03-02": (1, 5)}
+    kept = [sum(op["numRowsTotal"] for op in p["stateOperators"]) for p in query.recentProgress]
+    assert kept[-1] == (10 if watermark is None else 6)
+
+
+def test_a_batch_writes_only_changed_rows_and_now_and_then_all(spark, workdir):
+    log = batches.BatchLog(spark, workdir)
+    table, rows = batches.KeyedTable(log, workdir, "t", ["a", "b"], every=3), {}
+    assert table.before() is None
+    for n in range(8):
+        changed = {(n % 3, None): n, (9, "x"): n, (n, "y"): n}
+        frame = spark.createDataFrame([(*k, v) for k, v in changed.items()], "a int, b string, v int")
+        table.write(frame, n)
+        if n == 4:  # made up: the stream failed after writing and repeats the batch
+            table.write(frame, n)
+        rows |= changed
+        assert {(r.a, r.b): r.v for r in table.before().collect()} == rows
+        assert spark.read.parquet(batches.per_batch_path(workdir, "t", n)).count() == len(changed)
+    assert sorted(os.listdir(os.path.join(workdir, "t"))) == [*[f"batch={n}" for n in range(8)], "v=2", "v=5"]
+
+
+def test_a_stream_stops_at_a_file_without_a_column(spark, workdir):
+    _one_file_each([_sales(spark, [(1, "2025-01-01 10:00:00")]), _sales(spark, [(2, "2025-01-01 10:00:00")]).drop("items")],
+                   os.path.join(workdir, "in", "pos_sales.parquet"))
+    source, out = os.path.join(workdir, "in"), os.path.join(workdir, "out")
+    query = ingest_stream.run_sales_ingest_stream(spark, batches.table_stream(spark, source, "pos_sales"), out, os.path.join(workdir, "ck"),
+                                                  check=batches.FileCheck(spark, source, "pos_sales"))
+    with pytest.raises(StreamingQueryException, match="items: expected string, found nothing"):
+        query.awaitTermination()
+    assert ingest_stream.ingested_table(spark, out).count() == 0
+
+
+def test_a_checkout_batch_writes_the_stock_it_sells(spark, workdir):
+    """Made-up requests: the first sells three of five items, the second asks for more than there is."""
+    items = spark.createDataFrame([(i, f"item {i}", 10) for i in range(1, 6)], "id long, name string, quantity int")
+    at = dt.datetime(2025, 10, 1)
+
+    def sale(seq, lines):
+        body = {"items": [{"id": i, "qty": q} for i, q in lines], "total": 5, "payment_method": "cash", "payment_bank": "TBC",
+                "location_id": 1, "served_by_cashier_id": 1}
+        return seq, at, "sale_create", 1, "admin", None, json.dumps(body)
+
+    feed = [spark.createDataFrame([sale(n, lines)], schemas.REQUESTS).coalesce(1) for n, lines in
+            enumerate([[(1, 1), (2, 2), (3, 3)], [(5, 11)], [(1, 9), (4, 1)]], 1)]
+    _one_file_each(feed, os.path.join(workdir, "in", "change_requests.parquet"))
+    out = os.path.join(workdir, "out")
+    stream = batches.table_stream(spark, os.path.join(workdir, "in"), "change_requests", max_files_per_trigger=1)
+    checkout_stream.run_checkout_stream(spark, stream, items, 0, out, os.path.join(workdir, "ck")).awaitTermination()
+    written = [sorted(map(tuple, spark.read.parquet(batches.per_batch_path(out, "stock", n)).collect())) for n in range(3)]
+    assert written == [[(1, 9), (2, 8), (3, 7)], [], [(1, 0), (4, 9)]]
+    assert [tuple(r) for r in checkout_stream.final_stock(spark, out, items).orderBy("id").collect()] == [
+        (1, "item 1", 0), (2, "item 2", 8), (3, "item 3", 7), (4, "item 4", 9), (5, "item 5", 10)]
