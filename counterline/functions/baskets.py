@@ -18,7 +18,8 @@ def basket_elements(items: Column) -> Column:
 
     Read their fields with ``field_jtext``, which gives numbers as they are written in the basket.
     """
-    return F.try_variant_get(J.parse(J.keep_numbers(items)), "$", "array<variant>")
+    parsed = F.transform(F.array(J.keep_numbers(items)), lambda text: F.try_variant_get(J.parse(text), "$", "array<variant>"))
+    return parsed[0]
 
 
 def field_jtext(element: Column, name: str) -> Column:

@@ -23,6 +23,8 @@ NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # The next number outside a string, with everything before it since the last one.
 NEXT_NUMBER = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\[\s\S])*+")*+)'
                r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=[\s,\]}]|$)')
+# A number that parsers don't print as it was written: a final zero after the point, an exponent, -0 or too many digits.
+CHANGED_NUMBER = r"[0-9](?:\.[0-9]*0(?![0-9])|[eE])|-0|[0-9.]{38}"
 # A number that ``keep_numbers`` has put into a string, as it looks in JSON text.
 KEPT_NUMBER = r'"\\u0001(-?[0-9][0-9.eE+-]*)"'
 # JSON text that starts an object, after optional white space.
@@ -37,17 +39,18 @@ def parse(text: Column) -> Column:
     """
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    single = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
-    return F.when(named.isNotNull() & single, F.try_variant_get(listed, "$[0]", "variant"))
+    # Through a list of one, so that the text is parsed once although two steps look at the result.
+    values = F.transform(F.array(F.try_variant_get(listed, "$", "array<variant>")), lambda v: F.when(F.size(v) == 1, v[0]))
+    return F.when(named.isNotNull(), values[0])
 
 
 def keep_numbers(text: Column) -> Column:
     """JSON text with every number put into a marked string, so that parsing leaves its digits alone.
 
     Parsers turn ``2.50`` into ``2.5`` and ``1e3`` into ``1000.0``.  ``jtext_as_written`` undoes the marks.
-    Text that is not JSON stays so.
+    Text that is not JSON stays so, and text whose numbers parsers leave alone is returned as it is.
     """
-    return F.regexp_replace(text, F.lit(NEXT_NUMBER), F.lit(r'$1"\\u0001$2"'))
+    return F.when(text.rlike(CHANGED_NUMBER), F.regexp_replace(text, F.lit(NEXT_NUMBER), F.lit(r'$1"\\u0001$2"'))).otherwise(text)
 
 
 def jtext_as_written(f: Column) -> Column:

@@ -3,6 +3,8 @@
 import pytest
 
 from counterline import jobs
+from counterline.plans import dashboards
+from counterline.sources.tables import Shop
 from tests.conftest import folder
 
 
@@ -32,3 +34,9 @@ def test_reports_run_without_python(spark, name):
     plan = df._jdf.queryExecution().executedPlan().toString() if name != "dashboard_report" else ""
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in plan
+
+
+def test_range_report_reads_the_sales_once(spark):
+    shop = Shop(spark, folder("sf0.001"))
+    plan = _plan(dashboards.sales_report(shop.sales, "2025-10-01", "2025-12-31"))
+    assert sum("PushedFilters" in line for line in plan.splitlines()) == 1
