@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from counterline import schemas
 from counterline.functions.baskets import basket_pack
-from counterline.operators import changes, checkout, images, inventory, listings, products, reports
+from counterline.operators import changes, checkout, images, inventory, listings, offers, products, reports, stock
 from counterline.operators import requests as requests_ops
-from counterline.plans import dashboards, exports, replay
+from counterline.plans import dashboards, exports, mart, replay
 from counterline.session import checkpoint_root, ensure_dir, scratch_path
 from counterline.sources import ingest, sinks
 from counterline.sources.ingest import read_declared
 from counterline.sources.tables import Shop, table_path
-from counterline.streaming import batches, checkout_stream, ingest_stream, totals
+from counterline.streaming import batches, checkout_stream, ingest_stream, shifts, totals
 
 # Default report parameters: the reporting day and the date range of range reports.
 AS_OF = "2025-12-18"
@@ -343,6 +343,28 @@ def store_sales_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     return products.store_sales_forecast(shop.sales, shop.locations, "2025-10-01")
 
 
+def price_effects_job(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    shop = Shop(spark, root)
+    return products.price_effects(shop.sales, shop.items, shop.requests, "2025-10-01", "2026-01-01")
+
+
+def offer_review_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return offers.offer_review(shop.offers, shop.items)
+
+
+def sales_mart_job(spark: SparkSession, root: str) -> DataFrame:
+    """The mart's lines, written by day next to its look-up tables."""
+    shop = Shop(spark, root)
+    folder = scratch_path(spark, "sales_mart")
+    # Sorted by day over all tasks first, so that each day lands in one or two files.
+    sinks.table_write(mart.mart_lines(shop.sales).repartitionByRange("sale_date", "sale_id"), f"{folder}/lines", partition_by=["sale_date"])
+    lines = spark.read.parquet(f"{folder}/lines")
+    sinks.commit_together(mart.lookups(lines, shop.items, shop.users, shop.locations), folder)
+    return lines.select(*mart.LINE_COLUMNS)
+
+
 # ---------------------------------------------------------------------------------------------
 # Baskets, payments, requests, images, ingest, nested reports and exports
 
@@ -451,6 +473,14 @@ def sales_ingest_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest_stream.ingested_table(spark, out)
 
 
+def staff_shifts_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    out, ck = _stream_folders(spark, "staff_shifts_stream")
+    shifts.run_staff_shifts_stream(spark, batches.table_stream(spark, root, "pos_sales"), out, ck,
+                                   check=batches.FileCheck(spark, root, "pos_sales")).awaitTermination()
+    return shifts.current_shifts(spark, out)
+
+
 def _max_sale_id(shop: Shop) -> int:
     return shop.sales.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
@@ -521,3 +551,19 @@ def sales_with_catalogue_replay_job(spark: SparkSession, root: str) -> DataFrame
         "rejected": catalogue.rejected,
     })
     return spark.read.parquet(paths["decisions"])
+
+
+def stock_ledger_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every movement of stock in the call log, with the balance after it."""
+    checkpoint_root(spark)
+    shop = Shop(spark, root)
+    catalogue, sold = replay.catalogue_and_sales(shop.items, shop.calls, CALL_ID_BASE, CALL_ID_BASE)
+    return stock.stock_ledger(shop.items, shop.calls, catalogue, sold)
+
+
+def lost_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    """What missing stock cost per item, in the call log."""
+    checkpoint_root(spark)
+    shop = Shop(spark, root)
+    _, sold = replay.catalogue_and_sales(shop.items, shop.calls, CALL_ID_BASE, CALL_ID_BASE)
+    return stock.lost_sales(shop.calls, sold)

@@ -139,3 +139,38 @@ def store_sales_forecast(sales: DataFrame, locations: DataFrame, as_of, days: in
     expected = F.coalesce(F.col("a_day") * F.col("share"), F.lit(0.0))
     return (wanted.withColumn("weekday", F.weekday("date")).join(per_store, "location_id", "left")
             .join(share, "weekday", "left").select("location_id", "date", expected.alias("expected_sales")))
+
+
+def price_periods(items: DataFrame, requests: DataFrame, start, end) -> DataFrame:
+    """item_id, valid_from, valid_to, price: the stretches in which an item's price stayed the same.
+
+    They cover the time from ``start`` to just before ``end`` for every item.
+    """
+    first, last = F.unix_micros(midnight(start)), F.unix_micros(midnight(end))
+    # Whatever held before the start holds from then on; of several edits at one moment the latest call counts.
+    at = F.greatest(F.unix_micros("ts"), first)
+    edits = price_edits(items, requests).where(F.unix_micros("ts") < last).select("item_id", at.alias("at"), F.struct("ts", "seq").alias("edit"), "price")
+    stored = items.select(F.col("id").alias("item_id"), first.alias("at"), F.lit(None).cast("struct<ts:timestamp,seq:bigint>").alias("edit"), "price")
+    prices = edits.unionByName(stored).groupBy("item_id", "at").agg(F.max(F.struct("edit", F.struct("price").alias("now"))).alias("m"))
+    prices = last_before(prices.select("item_id", "at", F.col("m.now").alias("now")).checkpoint(), ["item_id"], "at", "now", "before")
+    changed = prices.where(F.col("before").isNull() | ~F.col("now.price").eqNullSafe(F.col("before.price")))
+    changed = changed.select("item_id", (-F.col("at")).alias("back"), F.col("at").alias("from"), F.col("now.price").alias("price")).checkpoint()
+    # Backwards in time, the change before is the next one.
+    periods = last_before(changed, ["item_id"], "back", "from", "to")
+    return periods.select("item_id", F.timestamp_micros("from").alias("valid_from"),
+                          F.timestamp_micros(F.coalesce("to", last)).alias("valid_to"), "price")
+
+
+def price_effects(sales: DataFrame, items: DataFrame, requests: DataFrame, start, end) -> DataFrame:
+    """Every price that an item has had between two dates: how long it held, and the units sold under it."""
+    periods = price_periods(items, requests, start, end).checkpoint()
+    inside = sales.where((F.col("created_at") >= midnight(start)) & (F.col("created_at") < midnight(end)))
+    micros = 2 * F.unix_micros("created_at") + 1
+    sold = sale_lines(inside).where("qty IS NOT NULL").join(_catalogue(items), "product_id").groupBy(
+        "item_id", micros.alias("at")).agg(F.sum("qty").alias("qty"))
+    starts = periods.select("item_id", (2 * F.unix_micros("valid_from")).alias("at"), "valid_from")
+    timeline = last_before(sold.unionByName(starts, allowMissingColumns=True).checkpoint(), ["item_id"], "at", "valid_from", "period")
+    units = timeline.where("qty IS NOT NULL").groupBy("item_id", F.col("period").alias("valid_from")).agg(F.sum("qty").alias("units"))
+    days = (F.unix_micros("valid_to") - F.unix_micros("valid_from")) / F.lit(86_400_000_000.0)
+    return periods.join(units, ["item_id", "valid_from"], "left").withColumn("units", F.coalesce("units", F.lit(0))).select(
+        "item_id", "valid_from", "valid_to", "price", "units", (F.col("units") / days).alias("units_per_day"))

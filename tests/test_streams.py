@@ -15,7 +15,7 @@ from counterline import schemas
 from counterline.operators import changes, checkout
 from counterline.sources.ingest import prepare_sales
 from counterline.sources.tables import Shop
-from counterline.streaming import batches, checkout_stream, ingest_stream, totals
+from counterline.streaming import batches, checkout_stream, ingest_stream, shifts, totals
 from tests import serial_model as M
 from tests.conftest import folder
 
@@ -283,3 +283,46 @@ def test_a_checkout_batch_writes_the_stock_it_sells(spark, workdir):
     assert written == [[(1, 9), (2, 8), (3, 7)], [], [(1, 0), (4, 9)]]
     assert [tuple(r) for r in checkout_stream.final_stock(spark, out, items).orderBy("id").collect()] == [
         (1, "item 1", 0), (2, "item 2", 8), (3, "item 3", 7), (4, "item 4", 9), (5, "item 5", 10)]
+
+
+def _plain_shifts(sales, gap):
+    people = {}
+    for r in {r.id: r for r in sales}.values():
+        people.setdefault(r.served_by_cashier_id or r.cashier_id, []).append((r.created_at, r.total))
+    shifts = {}
+    for person, own in people.items():
+        last = None
+        for at, total in sorted(own):
+            if last is None or at - last > gap:
+                key = (person, at)
+                shifts[key] = [at, 0, 0]
+            shifts[key] = [at, shifts[key][1] + 1, shifts[key][2] + total]
+            last = at
+    return {k: tuple(v) for k, v in shifts.items()}
+
+
+def test_staff_shifts_stream_joins_shifts_that_late_sales_connect(spark, shop, workdir):
+    parts = _split(shop.sales, F.xxhash64("id", "created_at"), 3, workdir, "src")
+    stream_dir = os.path.join(workdir, "in", "pos_sales.parquet")
+    out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
+
+    def run():
+        s = batches.table_stream(spark, os.path.join(workdir, "in"), "pos_sales", max_files_per_trigger=1)
+        return shifts.run_staff_shifts_stream(spark, s, out, ck, gap_hours=72)
+
+    _two_runs(run, parts, stream_dir)
+    got = {(r.staff_id, r.started_at): tuple(r)[2:] for r in shifts.current_shifts(spark, out).collect()}
+    assert got == _plain_shifts(shop.sales.collect(), dt.timedelta(hours=72))
+
+
+def test_a_gap_of_exactly_four_hours_stays_one_shift_and_copies_count_once(spark, workdir):
+    """Made-up sales: the third file brings a copy, and a late sale that closes the gap between two shifts."""
+    feed = [_sales(spark, [(1, "2025-01-01 08:00:00"), (2, "2025-01-01 12:00:00"), (3, "2025-01-01 20:00:00")]),
+            _sales(spark, [(4, "2025-01-01 20:00:00.000001"), (5, "2025-01-02 00:00:00.000002")]),
+            _sales(spark, [(1, "2025-01-01 08:00:00"), (6, "2025-01-01 16:00:00")])]
+    _one_file_each(feed, os.path.join(workdir, "in", "pos_sales.parquet"))
+    stream = batches.table_stream(spark, os.path.join(workdir, "in"), "pos_sales", max_files_per_trigger=1)
+    out = os.path.join(workdir, "out")
+    shifts.run_staff_shifts_stream(spark, stream, out, os.path.join(workdir, "ck")).awaitTermination()
+    assert sorted((str(r.started_at), str(r.ended_at), r.sales) for r in shifts.current_shifts(spark, out).collect()) == [
+        ("2025-01-01 08:00:00", "2025-01-01 20:00:00.000001", 5), ("2025-01-02 00:00:00.000002", "2025-01-02 00:00:00.000002", 1)]
