@@ -5,7 +5,8 @@ A till accepts a basket only when every line fits the stock that earlier
 all baskets is therefore wrong (a refused basket would still consume), and items
 cannot be decided independently (a basket ties its items together).
 
-Baskets are cut into blocks of consecutive arrival order, each of bounded size, and
+Items with enough stock for everyone who asks decide nothing, so only lines of the others are looked at.
+Their baskets are cut into blocks of consecutive arrival order, each of bounded size, and
 decided in rounds:
 
 * per item, ``low`` is the demand of accepted baskets before a block and ``high`` that of
@@ -191,6 +192,17 @@ def _round(work: DataFrame) -> DataFrame:
     return work.join(sums, ["_blk", "lot"]).groupBy("_blk").applyInPandas(_settle_block, WORK)
 
 
+def _contested(demand: DataFrame) -> DataFrame:
+    """The lines of lots that can't serve everyone who asks; all others fit whoever is accepted.
+
+    Baskets refused for other reasons take nothing, but each may itself ask for more than the others leave.
+    """
+    asking = F.col("st") == "U"
+    most = F.coalesce(F.sum(F.when(asking, F.col("d"))), F.lit(0)) + F.coalesce(F.max(F.when(~asking, F.col("d"))), F.lit(0))
+    asked = demand.groupBy("lot").agg(most.alias("asked"), F.max("stock").alias("_stock"))
+    return demand.join(asked.where(F.col("asked") > F.col("_stock")).select("lot"), "lot", "left_semi").select(*demand.columns)
+
+
 def _decide(work: DataFrame) -> tuple[DataFrame, int]:
     """Run rounds until no basket is undecided; returns the final working table and round count.
 
@@ -282,11 +294,11 @@ def checkout(items: DataFrame, requests: DataFrame, legacy: bool = False,
         .select("seq", "lot", "d", "stock",
                 F.when(F.col("bad"), F.lit("R")).otherwise(F.lit("U")).alias("st"))
     )
-    n = choose_blocks(good_lines)
-    bounds = block_bounds(good_lines, "seq", n)
-    work = with_blocks(demand, "seq", bounds)
-    final, rounds = _decide(work)
-    accepted = final.where(F.col("st") == "A").select("seq").distinct()
+    contested = _materialize(_contested(demand))
+    final, rounds = _decide(with_blocks(contested, "seq", block_bounds(contested, "seq", choose_blocks(contested))))
+    # A basket without a contested line is accepted as it is.
+    refused = final.where(F.col("st") == "R").select("seq").distinct()
+    accepted = (good_lines.select("seq").distinct().join(statically_bad, "seq", "left_anti").join(refused, "seq", "left_anti"))
     acc_flag = accepted.withColumn("acc", F.lit(True))
 
     # Where each rejected basket first fails, given the accepted set.
