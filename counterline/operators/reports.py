@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterline.functions.baskets import basket_lines
+from counterline.operators.frequent import COUNTERS, heavy_keys
 from counterline.operators.sales import distinct_sales, in_range, month_start, on_day, since, week_start
 
 REVENUE = "decimal(22,2)"
@@ -192,19 +193,23 @@ def store_daily_sales(sales: DataFrame, locations: DataFrame, start, end, whole_
     )
 
 
-def top_products_approx(sales: DataFrame, k: int = 10) -> DataFrame:
+def top_products_approx(sales: DataFrame, k: int = 10, counters: int = COUNTERS) -> DataFrame:
     """Best sellers by units over the whole history: product_id, product_name, est_sold.
 
-    Units are summed per product with map-side combining, so each partition ships
-    one row per product it saw and the shuffle is bounded by the number of
-    distinct products, not by sales.  The sums are exact (zero counting error,
-    inside any error bound), and the k winners are taken with a distributed
-    ordered take.
+    Each task counts with a fixed number of counters, so the shuffle doesn't grow with the number of
+    products.  An estimate is off by at most the units of all lines divided by ``counters``; with fewer products than
+    counters it is exact.
     """
-    lines = sale_lines(sales).where(F.col("qty").isNotNull())
-    per_product = lines.groupBy("product_id", "product_name").agg(F.sum("qty").cast("bigint").alias("est_sold"))
-    return per_product.orderBy(F.col("est_sold").desc(), F.col("product_id").asc_nulls_last(),
-                               F.col("product_name").asc_nulls_last()).limit(k)
+    product, taken = F.struct("product_id", "product_name"), F.col("qty") > 0
+    # Returned units have counters of their own.
+    key = F.to_json(F.struct(product.alias("product"), taken.alias("taken")))
+    lines = sale_lines(sales).where("qty <> 0").select(key.alias("key"), F.abs(F.col("qty").cast("bigint")).alias("weight"))
+    read = F.from_json("key", "product struct<product_id:string,product_name:string>, taken boolean")
+    counted = heavy_keys(lines, counters).select(read.alias("key"), "weight")
+    per_product = counted.groupBy("key.product").agg(
+        F.sum(F.when(F.col("key.taken"), F.col("weight")).otherwise(-F.col("weight"))).alias("est_sold"))
+    return per_product.select("product.*", "est_sold").orderBy(
+        F.col("est_sold").desc(), F.col("product_id").asc_nulls_last(), F.col("product_name").asc_nulls_last()).limit(k)
 
 
 def served_by_performance(users: DataFrame, sales: DataFrame, start, end, whole_end_day: bool = False) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from counterline import schemas
 from counterline.functions import jsonfields
 from counterline.functions.baskets import basket_lines, basket_pack
-from counterline.operators import changes, checkout, images, inventory, listings, reports
+from counterline.operators import changes, checkout, frequent, images, inventory, listings, reports
 from counterline.plans import dashboards, exports
 from counterline.sources import ingest
 from counterline.sources.tables import Shop
@@ -218,6 +218,48 @@ def test_long_export_is_written_in_parts_that_follow_each_other(spark, workdir):
     assert header == exports.HEADER and read == [[str(v) for v in r] for r in rows.collect()]
 
 
+def test_few_counters_keep_their_error_bound(spark):
+    """Made-up counts: a few heavy keys among thousands of light ones."""
+    rows = [(f"heavy {i}", 1000 + 100 * i) for i in range(8)] + [(f"light {i}", 1 + i % 3) for i in range(4000)]
+    rows = spark.createDataFrame([(k, w // 4 + (n < w % 4)) for k, w in rows for n in range(4)], "key string, weight long")
+    rows = rows.where("weight > 0").repartition(6)
+    truth = {r.key: r.w for r in rows.groupBy("key").agg(F.sum("weight").alias("w")).collect()}
+    found = {r.key: r.weight for r in frequent.heavy_keys(rows, 50).collect()}
+    allowed = sum(truth.values()) / 50
+    assert len(found) <= 50 and all(truth[k] - allowed <= w <= truth[k] for k, w in found.items())
+    assert set(found) >= {k for k, w in truth.items() if w > allowed}
+    shuffled = frequent.heavy_keys(rows, 50)._jdf.queryExecution().executedPlan().toString()
+    assert shuffled.count("Exchange") == 3 and "HashAggregate" not in shuffled
+
+
+def test_returned_units_count_against_a_product(spark):
+    lines = [[{"id": 1, "name": "A", "qty": 5}], [{"id": 1, "name": "A", "qty": -2}, {"id": 2, "qty": 4}], [{"name": None, "qty": 0}]]
+    s = sales_df(spark, [(i, "2024-02-02 10:00:00", 1, json.dumps(b), "cash", None, 1, 1, 1) for i, b in enumerate(lines)])
+    assert [tuple(r) for r in reports.top_products_approx(s).collect()] == [("2", None, 4), ("1", "A", 3)]
+
+
+def test_added_offers_hold_what_was_asked(spark):
+    body = {"from_shop": " Shop ", "items": [{"id": 1, "qty": 2}], "requested_discount": {"type": "manual", "value": 5}, "payment_method": "cash"}
+    requests = spark.createDataFrame([_req(4, "offer_create", body), _req(5, "offer_create", {"from_shop": "", "items": []})], schemas.REQUESTS)
+    added = changes.offers_insert(spark.createDataFrame([], schemas.OFFERS), requests, id_base=100)
+    r = added.returning.first()
+    assert (r.id, r.from_shop, r.payment_method, r.status) == (104, " Shop ", "cash", "pending")
+    assert (json.loads(r["items"]), json.loads(r.requested_discount)) == (body["items"], body["requested_discount"])
+    assert added.table.count() == 1 and [x.seq for x in added.rejected.collect()] == [5]
+
+
+def test_stock_before_less_units_sold_is_stock_after(spark):
+    items = spark.createDataFrame([(1, "a", 9), (2, "b", 4), (3, "c", 7)], "id long, name string, quantity int")
+
+    def sale(seq, lines):
+        return _req(seq, "sale_create", {"items": [{"id": i, "qty": q} for i, q in lines], "total": 1, "payment_method": "cash",
+                                         "location_id": 1, "served_by_cashier_id": 1})
+
+    requests = spark.createDataFrame([sale(1, [(1, 2), (2, 1)]), sale(2, [(1, 3), (1, 1)]), sale(3, [(1, 9)])], schemas.REQUESTS)
+    found = checkout.stock_reconciliation(items, checkout.checkout(items, requests)).orderBy("id").collect()
+    assert [tuple(r) for r in found] == [(1, 9, 6, 3, 2), (2, 4, 1, 3, 1)]
+
+
 def test_sale_detail_names_everyone(spark):
     users = spark.createDataFrame([(i, f"{i}@x.test", "cashier", f"N{i}", f"S{i}", ts("2024-01-01 00:00:00")) for i in (1, 2, 3)],
                                   schemas.USERS)
