@@ -18,8 +18,7 @@ def basket_elements(items: Column) -> Column:
 
     Read their fields with ``field_jtext``, which gives numbers as they are written in the basket.
     """
-    parsed = F.transform(F.array(J.keep_numbers(items)), lambda text: F.try_variant_get(J.parse(text), "$", "array<variant>"))
-    return parsed[0]
+    return J.once(J.keep_numbers(items), lambda text: F.try_variant_get(J.parse(text), "$", "array<variant>"))
 
 
 def field_jtext(element: Column, name: str) -> Column:

@@ -13,6 +13,8 @@ truthy.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ KEPT_NUMBER = r'"\\u0001(-?[0-9][0-9.eE+-]*)"'
 OBJECT_START = r"^\s*\{"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it: through a list of one."""
+    return F.transform(F.array(value), use)[0]
+
+
 def parse(text: Column) -> Column:
     """JSON text to VARIANT; NULL when the text as a whole is not one JSON value.
 
@@ -39,9 +46,8 @@ def parse(text: Column) -> Column:
     """
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    # Through a list of one, so that the text is parsed once although two steps look at the result.
-    values = F.transform(F.array(F.try_variant_get(listed, "$", "array<variant>")), lambda v: F.when(F.size(v) == 1, v[0]))
-    return F.when(named.isNotNull(), values[0])
+    value = once(F.try_variant_get(listed, "$", "array<variant>"), lambda v: F.when(F.size(v) == 1, v[0]))
+    return F.when(named.isNotNull(), value)
 
 
 def keep_numbers(text: Column) -> Column:

@@ -27,8 +27,8 @@ def _element_text(e) -> F.Column:
     """A basket element's field as the shop's export prints it: strings bare, numbers as
     written, ``undefined`` when missing, ``null`` for JSON null."""
     def part(name):
-        jt = field_jtext(e, name)
-        return F.when(jt.isNull(), F.lit("undefined")).when(jt == "null", F.lit("null")).otherwise(J.text_of(jt))
+        return J.once(field_jtext(e, name), lambda jt: F.when(jt.isNull(), F.lit("undefined")).when(jt == "null", F.lit("null"))
+                      .otherwise(J.text_of(jt)))
     return F.concat(part("name"), F.lit(" ("), part("qty"), F.lit(")"))
 
 
