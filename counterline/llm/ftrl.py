@@ -89,7 +89,8 @@ def train(sample: DataFrame, features: Features, scale: Callable[[np.ndarray], n
                                          names=["bucket", "weight"])
 
     ordered = sample.select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label"))
-    rows = ordered.coalesce(1).sortWithinPartitions(F.xxhash64("text"), "label").mapInArrow(
+    # A shuffle, so that many tasks look for the sample and only its rows go to the one that learns.
+    rows = ordered.repartition(1).sortWithinPartitions(F.xxhash64("text"), "label").mapInArrow(
         learn, "bucket int, weight float").toArrow()
     weights = np.zeros(size + 1, np.float32)
     weights[rows["bucket"].to_numpy()] = rows["weight"].to_numpy()

@@ -104,8 +104,8 @@ def _viterbi(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarra
         return np.zeros(len(scores), np.int64)
     active = np.searchsorted(-size, -np.arange(size[0]), "left")
     languages = scores.shape[1]
-    came = np.empty((len(scores), languages), dtype=np.int8)
-    own = np.arange(languages, dtype=np.int8)
+    came = np.empty((len(scores), languages), dtype=np.int16)
+    own = np.arange(languages, dtype=np.int16)
     best = scores[begins[: active[0]]].copy()
     for step in range(1, size[0]):
         n = active[step]
@@ -114,7 +114,7 @@ def _viterbi(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarra
         top = before.argmax(1)
         leap = before[np.arange(n), top][:, None] - penalty
         stay = before >= leap
-        came[here] = np.where(stay, own, top[:, None].astype(np.int8))
+        came[here] = np.where(stay, own, top[:, None].astype(np.int16))
         best[:n] = np.where(stay, before, leap) + scores[here]
     label = np.empty(len(scores), np.int64)
     now = best.argmax(1)
