@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from counterline.llm import ftrl
 from counterline.llm.ftrl import count_buckets
-from counterline.llm.textbytes import LOWER, Texts, flatten, hash_spans, map_texts, mix, pieces, schema_with, words
+from counterline.llm.textbytes import (
+    LOWER, Texts, flatten, hash_spans, map_texts, mix, pieces, schema_with, with_own_columns, words,
+)
 
 BITS = 18
 SAMPLE = 12_000
@@ -106,5 +108,5 @@ def held_out_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def keep_good(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The documents that score at least ``threshold``, with their own columns."""
-    scored = quality_scores(documents, train_quality(documents, labels), "_quality")
-    return scored.where(F.col("_quality") >= threshold).select(documents.columns)
+    model = train_quality(documents, labels)
+    return with_own_columns(documents, lambda docs: quality_scores(docs, model, "_quality").where(F.col("_quality") >= threshold))

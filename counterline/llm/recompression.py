@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types a
 
 from counterline.llm.key_filter import KeyFilter, range_max, repeated_keys
 from counterline.llm.textbytes import (
-    Texts, Words, flatten, hash_spans, map_texts, mix, ngram_hashes, pieces, schema_with, words,
+    Texts, Words, flatten, hash_spans, map_texts, mix, ngram_hashes, pieces, schema_with,
+    with_own_columns, words,
 )
 
 WINDOW = 20
@@ -237,7 +238,11 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Every row and column stays; ``n_chars``, if present, is brought up to date.
     """
-    cut = without_repeats(documents, window).withColumn("text", F.when(F.col("_removed") > 0, F.col("_kept")).otherwise(F.col("text")))
-    if "n_chars" in documents.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return cut.select(documents.columns)
+
+    def cut(docs: DataFrame) -> DataFrame:
+        left = without_repeats(docs, window).withColumn("text", F.when(F.col("_removed") > 0, F.col("_kept")).otherwise(F.col("text")))
+        if "n_chars" in docs.columns:
+            left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return left
+
+    return with_own_columns(documents, cut)

@@ -7,11 +7,12 @@ the operators handle millions of words with array operations instead of Python l
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, types as T
+from pyspark.sql import DataFrame, functions as F, types as T
 
 # A word is a run of bytes other than space, tab, line feed, vertical tab, form feed and return.
 SPACE = np.zeros(256, dtype=bool)
@@ -160,6 +161,17 @@ def schema_with(frame: DataFrame, column: str, kind: T.DataType) -> T.StructType
     return T.StructType([*frame.schema.fields, T.StructField(column, kind)])
 
 
+def with_own_columns(documents: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``step`` returns, with just the columns of ``documents``.
+
+    Steps name their own columns with a leading underscore.  Input columns named that way are renamed
+    before the step and get their names back after it.
+    """
+    aside = {c: f"own {c}" if c.startswith("_") else c for c in documents.columns}
+    done = step(documents.withColumnsRenamed(aside))
+    return done.select([F.col(f"`{name}`").alias(c) for c, name in aside.items()])
+
+
 def map_texts(frame: DataFrame, function, schema) -> DataFrame:
     """``mapInArrow`` with batches of at most 16 MB, so that long texts don't fill a task's memory."""
     frame.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")

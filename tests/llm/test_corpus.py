@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions on small rows made up here."""
 
 import hashlib
+import itertools
 import os
 import re
 from collections import Counter
@@ -8,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
-from pyspark.sql import Row
+from pyspark.sql import Row, functions as F
 from tokenizers import Tokenizer
 
 from counterline.llm import fingerprint, language, metric_tree, mixing, packing, quality, recompression, simhash
@@ -173,12 +174,61 @@ def test_edited_texts_take_from_the_next_document(documents, rows):
     assert {r.doc_id: (r.n_chars, r.edited_sha256) for r in found} == want
 
 
-def test_raking_meets_targets():
-    tokens = np.array([400.0, 100, 300, 200])
-    places = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
-    weight = mixing.rake(tokens, places, [np.array([0.5, 0.5]), np.array([0.6, 0.4])], 400)
-    assert np.allclose(np.bincount(places[0], tokens * weight), [200, 200], atol=0.1)
-    assert np.allclose(np.bincount(places[1], tokens * weight), [240, 160], atol=0.1) and weight.max() <= 1
+def test_raking_meets_targets(spark):
+    cells = spark.createDataFrame([("=a", "=x", "", 400), ("=a", "=y", "", 100), ("=b", "=x", "", 300), ("=b", "=y", "", 200)],
+                                  "_in_source string, _in_lang string, _in_topic string, tokens long")
+    targets = {"source": {"a": 0.5, "b": 0.5}, "lang": {"x": 0.6, "y": 0.4}}
+    found = [(r._in_source, r._in_lang, r.tokens * r.weight, r.weight) for r in mixing.rake(cells, targets, 0.4).collect()]
+    total = lambda at, name: sum(r[2] for r in found if r[at] == name)
+    assert np.allclose([total(0, "=a"), total(0, "=b")], [200, 200], atol=0.1)
+    assert np.allclose([total(1, "=x"), total(1, "=y")], [240, 160], atol=0.1) and max(r[3] for r in found) <= 1
+
+
+@pytest.mark.parametrize("targets", [None, {"source": {"site0": 0.5, "site399": 0.5}}, {"source": {None: 0.25, "site7": 0.75}}])
+def test_every_source_meets_its_own_target(spark, targets):
+    # Made-up documents of ten words: 400 sources with 50 texts each, and one in 50 texts without a source.
+    documents = spark.range(20_400).selectExpr(
+        "id doc_id", "concat(repeat('word ', 9), id) text", "'en' lang",
+        "if(id < 20000, concat('site', id % 400), null) source")
+    found = mixing.sampling_probabilities(documents, targets).groupBy("source").agg(
+        F.sum(F.col("_tokens") * F.col("_probability")).alias("expected"), F.sum("_tokens").alias("present"),
+        F.sum(F.when(F.col("_sampled"), F.col("_tokens")).otherwise(0)).alias("drawn")).collect()
+    expected = {r.source: r.expected for r in found}
+    present = {r.source: r.present for r in found}
+    share = targets["source"] if targets else {name: n ** mixing.TEMPER for name, n in present.items()}
+    total = min(0.7 * sum(present.values()), sum(present[name] for name in share))
+    low, high = 0.0, 1e9  # The level at which shares, cut off at what is there, add up to the total.
+    for _ in range(200):
+        level = (low + high) / 2
+        low, high = (level, high) if sum(min(present[s], level * share[s]) for s in share) < total else (low, level)
+    for name, tokens in expected.items():
+        assert abs(tokens - min(present[name], high * share.get(name, 0))) <= 0.002 * present[name], name
+    assert abs(sum(r.drawn for r in found) - total) < 0.05 * total + 1
+
+
+def test_steps_keep_columns_named_like_their_own(spark):
+    texts, labels = _labelled(spark)
+    own = {"_kept": 1, "_topic": 2, "_quality": 3, "_tokens": 4, "_removed": 5, "_in_lang": 6}
+    texts = texts.withColumns({name: F.lit(value) for name, value in own.items()})
+    for step in (lambda d: quality.keep_good(d, labels), recompression.remove_repeats, mixing.sample_mix):
+        kept = step(texts)
+        assert kept.columns == texts.columns
+        assert [r.asDict() for r in kept.select(*own).distinct().collect()] == [own]
+
+
+def test_best_language_path_equals_trying_all():
+    draw = np.random.default_rng(5)
+    first = np.array([0, 5, 5, 6, 11])
+    scores = draw.normal(size=(11, 3)).astype(np.float32)
+    found = language._viterbi(scores, first, 1.5)
+    for a, b in zip(first[:-1], first[1:], strict=True):
+        value = lambda path: sum(scores[a + i, x] for i, x in enumerate(path)) - 1.5 * sum(
+            x != y for x, y in zip(path[:-1], path[1:], strict=True))
+        if b > a:
+            assert np.isclose(value(found[a:b]), max(value(p) for p in itertools.product(range(3), repeat=b - a)))
+    many = np.zeros((4, 300), np.float32)
+    many[:2, 290], many[2:, 140] = 9, 9
+    assert language._viterbi(many, np.array([0, 4]), 1.0).tolist() == [290, 290, 140, 140]
 
 
 def _labelled(spark):
