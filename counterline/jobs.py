@@ -16,6 +16,7 @@ from counterline.operators import requests as requests_ops
 from counterline.plans import dashboards, exports, mart, replay
 from counterline.session import checkpoint_root, ensure_dir, scratch_path
 from counterline.sources import ingest, sinks
+from counterline.sources.buckets import BucketedTable
 from counterline.sources.ingest import read_declared
 from counterline.sources.tables import Shop, table_path
 from counterline.streaming import batches, checkout_stream, ingest_stream, shifts, totals
@@ -203,6 +204,16 @@ def items_patch_job(spark: SparkSession, root: str) -> DataFrame:
     return _change_job(spark, "items_patch", changes.items_patch(shop.items, shop.requests))
 
 
+def items_patch_buckets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Item edits on a table kept in buckets of item ids; only buckets that hold an edited item are written anew."""
+    shop = Shop(spark, root)
+    table = BucketedTable(spark, scratch_path(spark, "items_patch_buckets"), schemas.TABLES["stock_items"], buckets=32)
+    table.create(shop.items)
+    touched = table.holding(shop.requests.where(F.col("kind") == "item_update").select("target_id"))
+    table.replace(touched, changes.items_patch(table.read(touched), shop.requests).table)
+    return table.read()
+
+
 def items_delete_job(spark: SparkSession, root: str) -> DataFrame:
     shop = Shop(spark, root)
     return _change_job(spark, "items_delete", changes.items_delete(shop.items, shop.requests))
