@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text of a whole number, optionally signed and padded with white space.
@@ -26,7 +26,8 @@ NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 NEXT_NUMBER = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\[\s\S])*+")*+)'
                r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=[\s,\]}]|$)')
 # A number that parsers don't print as it was written: a final zero after the point, an exponent, -0 or too many digits.
-CHANGED_NUMBER = r"[0-9](?:\.[0-9]*0(?![0-9])|[eE])|-0|[0-9.]{38}"
+# One class of first characters lets most of a text be skipped at once.
+CHANGED_NUMBER = r"[-0-9](?:(?<=-)0|(?<=[0-9])(?:\.[0-9]*0(?![0-9])|[eE]|[0-9.]{37}))"
 # A number that ``keep_numbers`` has put into a string, as it looks in JSON text.
 KEPT_NUMBER = r'"\\u0001(-?[0-9][0-9.eE+-]*)"'
 # JSON text that starts an object, after optional white space.
@@ -38,6 +39,15 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once a row, whatever filters and expressions name them later.
+
+    Spark puts the definition of a plain column into every filter on it, so a body would be parsed again for each
+    rule it is tested by.  It doesn't do so with what a generator returns, here one row for each row.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
+
+
 def parse(text: Column) -> Column:
     """JSON text to VARIANT; NULL when the text as a whole is not one JSON value.
 

@@ -15,7 +15,8 @@ decided in rounds:
   ``high`` is accepted, one that does not fit on top of ``low`` is rejected, and the others
   wait for the next round;
 * nothing before the first block with undecided baskets is in doubt, so each round decides
-  at least that block, however long the chain of baskets that depend on each other.
+  at least that block, however long the chain of baskets that depend on each other;
+* the next round takes only the baskets left over, cut into blocks anew.
 
 Each round's state is checkpointed to cut the lineage.  A best-selling item is summed per
 block first, so it never lands in a single task.
@@ -63,13 +64,19 @@ def _items_array(v: Column) -> Column:
     return F.try_variant_get(v, "$.items", "array<variant>")
 
 
+def _sale_requests(requests: DataFrame) -> DataFrame:
+    """The sale requests with their body parsed (``v``)."""
+    sales = requests.where(F.col("kind") == SALE_KIND).select("seq", "ts", "actor_id", "actor_role", "body")
+    return J.with_computed(sales, v=J.parse(F.col("body")))
+
+
 HEADER_FIELDS = ["total", "payment_method", "location_id", "served_by_cashier_id"]
 
 
 def with_header_fields(df: DataFrame, v: str = "v") -> DataFrame:
     """Add each header field's JSON text once (``j_<field>``), so the rules below reuse it."""
-    return df.select("*", *[J.jtext(J.field(F.col(v), f)).alias(f"j_{f}") for f in HEADER_FIELDS],
-                     F.coalesce(F.size(_items_array(F.col(v))), F.lit(-1)).alias("n_items"))
+    return J.with_computed(df, **{f"j_{f}": J.jtext(J.field(F.col(v), f)) for f in HEADER_FIELDS},
+                           n_items=F.coalesce(F.size(_items_array(F.col(v))), F.lit(-1)))
 
 
 def header_status(v: Column, check_role: bool = True) -> Column:
@@ -118,9 +125,8 @@ def _js_number(f: Column) -> Column:
 
 def _lines(req: DataFrame, legacy: bool) -> DataFrame:
     """One row per basket line of requests that passed the header: seq, pos, item_id, qty, valid."""
-    ex = req.select("seq", F.posexplode(_items_array(F.col("v"))).alias("pos", "el"))
-    ex = ex.select("seq", "pos", "el", J.jtext(J.field(F.col("el"), "id")).alias("j_id"),
-                   J.jtext(J.field(F.col("el"), "qty")).alias("j_qty"))
+    ex = J.with_computed(req, els=_items_array(F.col("v"))).select("seq", F.posexplode("els").alias("pos", "el"))
+    ex = J.with_computed(ex, j_id=J.jtext(J.field(F.col("el"), "id")), j_qty=J.jtext(J.field(F.col("el"), "qty")))
     el = F.col("el")
     id_f, qty_f = J.field(el, "id"), J.field(el, "qty")
     if legacy:
@@ -132,8 +138,9 @@ def _lines(req: DataFrame, legacy: bool) -> DataFrame:
         qty = J.whole_from_text(J.text_of(F.col("j_qty")), "bigint")
         valid = J.truthy_of(F.col("j_id")) & F.coalesce(qty > 0, F.lit(False))
         item_id = J.whole_from_text(J.text_of(F.col("j_id")), "bigint")
-    return ex.select("seq", F.col("pos").cast("int").alias("pos"), item_id.alias("item_id"), qty.alias("qty"),
-                     F.coalesce(valid, F.lit(False)).alias("valid"))
+    lines = ex.select("seq", F.col("pos").cast("int").alias("pos"), *([F.col("el")] if legacy else [F.col("j_id"), F.col("j_qty")]))
+    return J.with_computed(lines, item_id=item_id, qty=qty, valid=F.coalesce(valid, F.lit(False))).select(
+        "seq", "pos", "item_id", "qty", "valid")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -203,23 +210,36 @@ def _contested(demand: DataFrame) -> DataFrame:
     return demand.join(asked.where(F.col("asked") > F.col("_stock")).select("lot"), "lot", "left_semi").select(*demand.columns)
 
 
-def _decide(work: DataFrame) -> tuple[DataFrame, int]:
-    """Run rounds until no basket is undecided; returns the final working table and round count.
+def _decide(contested: DataFrame) -> tuple[DataFrame, int]:
+    """Run rounds until no basket is undecided; returns every line with its basket's status and the round count.
+
+    A round looks only at lines that are still undecided, each with the stock that settled baskets before it left, and
+    cuts them into blocks anew.  Rounds so get smaller, and their number hardly grows with the log.
 
-    The final table carries ``low`` (units taken by earlier accepted baskets) for every
-    line, summed after the last decision, which places the first failing line of each
-    rejected basket.
+    The lines carry ``low`` (units taken by earlier accepted baskets), summed after the last decision, which places the
+    first failing line of each rejected basket.
     """
-    left, rounds = None, 0
+    bounds = first_bounds = block_bounds(contested, "seq", choose_blocks(contested))
+    settled = contested.where(F.col("st") != "U").select("seq", "lot", "d", "st")
+    left, rounds, undecided = None, 0, contested.where(F.col("st") == "U")
     while left != 0:
-        work = _materialize(_round(work))
+        work = _materialize(_round(with_blocks(undecided, "seq", bounds)))
         rounds += 1
-        undecided = work.where(F.col("st") == "U").count()
-        if undecided == left:
-            raise CheckoutStalled(f"round {rounds} decided none of {undecided} basket lines")
-        left = undecided
-    taken = work.withColumn("acc", F.when(F.col("st") == "A", F.col("d")).otherwise(F.lit(0)))
-    return _materialize(sum_before(taken, ["lot"], "seq", {"low": "acc"}, block_col="_blk").drop("acc")), rounds
+        settled = settled.unionByName(work.where(F.col("st") != "U").select("seq", "lot", "d", "st"))
+        now = work.where(F.col("st") == "U").count()
+        if now == left:
+            raise CheckoutStalled(f"round {rounds} decided none of {now} basket lines")
+        left = now
+        if left:
+            taken = sum_before(_with_accepted(work), ["lot"], "seq", {"taken": "acc"}, block_col="_blk").where(F.col("st") == "U")
+            undecided = _materialize(taken.select("seq", "lot", "d", (F.col("stock") - F.col("taken")).alias("stock"), "st"))
+            bounds = block_bounds(undecided, "seq", choose_blocks(undecided))
+    final = _with_accepted(with_blocks(settled, "seq", first_bounds))
+    return _materialize(sum_before(final, ["lot"], "seq", {"low": "acc"}, block_col="_blk").drop("acc")), rounds
+
+
+def _with_accepted(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("acc", F.when(F.col("st") == "A", F.col("d")).otherwise(F.lit(0)))
 
 
 def _with_stock(lines: DataFrame, items: DataFrame, catalogue: CatalogueChanges | None) -> DataFrame:
@@ -266,13 +286,11 @@ def checkout(items: DataFrame, requests: DataFrame, legacy: bool = False,
     moment: an item is unknown before its creation and after its deletion, and a quantity edit sets the stock
     left whatever was sold before.  The new stock is the changed catalogue less what was sold since.
     """
-    req = requests.where(F.col("kind") == SALE_KIND).select(
-        "seq", "ts", "actor_id", "actor_role", J.parse(F.col("body")).alias("v")
-    )
+    req = _sale_requests(requests).drop("body")
     if not legacy:
         req = with_header_fields(req)
-    hstatus = legacy_header_status(F.col("v")) if legacy else header_status(F.col("v"))
-    req = req.withColumn("hstatus", hstatus)
+    req = J.with_computed(req, hstatus=legacy_header_status(F.col("v")) if legacy else header_status(F.col("v")))
+    req = _materialize(req.select("seq", "ts", "actor_id", "actor_role", "v", "hstatus"))
     ok_req = req.where(F.col("hstatus").isNull())
     lines = _with_stock(_lines(ok_req, legacy), items, catalogue)
     unknown_status = "insufficient_stock" if legacy else "unknown_item"
@@ -295,7 +313,7 @@ def checkout(items: DataFrame, requests: DataFrame, legacy: bool = False,
                 F.when(F.col("bad"), F.lit("R")).otherwise(F.lit("U")).alias("st"))
     )
     contested = _materialize(_contested(demand))
-    final, rounds = _decide(with_blocks(contested, "seq", block_bounds(contested, "seq", choose_blocks(contested))))
+    final, rounds = _decide(contested)
     # A basket without a contested line is accepted as it is.
     refused = final.where(F.col("st") == "R").select("seq").distinct()
     accepted = (good_lines.select("seq").distinct().join(statically_bad, "seq", "left_anti").join(refused, "seq", "left_anti"))
@@ -422,11 +440,11 @@ def sales_validate(requests: DataFrame, legacy: bool = False) -> DataFrame:
     ``legacy=True`` applies the older till rules (one bad_request header status; ids
     and quantities read as numbers).
     """
-    req = requests.where(F.col("kind") == SALE_KIND).select("seq", "actor_role", J.parse(F.col("body")).alias("v"))
+    req = _sale_requests(requests)
     if legacy:
-        req = req.withColumn("hstatus", legacy_header_status(F.col("v"), check_role=False))
+        req = J.with_computed(req, hstatus=legacy_header_status(F.col("v"), check_role=False))
     else:
-        req = with_header_fields(req).withColumn("hstatus", header_status(F.col("v"), check_role=False))
+        req = J.with_computed(with_header_fields(req), hstatus=header_status(F.col("v"), check_role=False))
     lines = _lines(req.where(F.col("hstatus").isNull()), legacy=legacy)
     first_bad = lines.where(~F.col("valid")).groupBy("seq").agg(F.min("pos").alias("bad_pos"))
     j = req.join(first_bad, "seq", "left")
@@ -445,7 +463,7 @@ def stock_check(requests: DataFrame, items: DataFrame) -> DataFrame:
     insufficient_stock (qty above stock minus earlier lines of the same request for
     the same item) or ok.  Earlier requests take no stock here.
     """
-    req = requests.where(F.col("kind") == SALE_KIND).select("seq", J.parse(F.col("body")).alias("v"))
+    req = _sale_requests(requests)
     req = req.where(J.is_object(F.col("v")) & _items_array(F.col("v")).isNotNull())
     lines = _lines(req, legacy=False)
     stock = items.select(F.col("id").alias("item_id"), F.coalesce("quantity", F.lit(0)).cast("bigint").alias("stock"))

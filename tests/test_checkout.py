@@ -168,3 +168,13 @@ def test_long_chain_of_dependent_baskets(spark, monkeypatch):
     baskets = [_sale(i + 1, [{"id": i, "qty": 1}, {"id": i + 1, "qty": 1}]) for i in range(1, n)]
     decided, _ = _decide(spark, {i: 1 for i in range(1, n + 1)}, baskets)
     assert [d[0] for d in decided] == ["accepted" if i % 2 == 0 else "insufficient_stock" for i in range(n - 1)]
+
+
+def test_settled_baskets_leave_the_rounds(spark, monkeypatch):
+    """Each round looks only at lines that the rounds before it left undecided."""
+    monkeypatch.setattr("counterline.operators.scan.ROWS_PER_BLOCK", 10)
+    seen, one_round = [], C._round
+    monkeypatch.setattr(C, "_round", lambda work: seen.append(work.count()) or one_round(work))
+    decided, _ = _decide(spark, {1: 15}, [_sale(i, [{"id": 1, "qty": 1}]) for i in range(1, 61)])
+    assert [d[0] for d in decided] == ["accepted"] * 15 + ["insufficient_stock"] * 45
+    assert len(seen) > 1 and all(later < earlier for earlier, later in zip(seen, seen[1:]))
