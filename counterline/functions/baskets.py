@@ -21,25 +21,45 @@ def basket_elements(items: Column) -> Column:
     return J.once(J.keep_numbers(items), lambda text: F.try_variant_get(J.parse(text), "$", "array<variant>"))
 
 
+LINES = "v array<struct<id:string,name:string,price:string,qty:string>>"
+
+
+def basket_texts(items: Column) -> Column:
+    """The basket's lines with the text of their four fields; NULL when the text is not a JSON array.
+
+    Most baskets are flat and hold only numbers that parsers print as they were written; those are read in one go.
+    """
+    whole = F.json_array_length(F.concat(F.lit("["), items, F.lit("]"))) == 1
+    flat = F.from_json(F.concat(F.lit('{"v":'), items, F.lit("}")), LINES)["v"]
+
+    def nested(line: Column) -> Column:
+        starts = [F.substring(line[name], 1, 1).isin("{", "[") for name in ("id", "name", "price", "qty")]
+        return line.isNull() | F.coalesce(*[F.when(s, True) for s in starts], F.lit(False))
+
+    def text(line: Column) -> Column:
+        return F.struct(*[J.text_of(field_jtext(line, name)).alias(name) for name in ("id", "name", "price", "qty")])
+
+    return J.once(F.when(whole & ~items.rlike(J.CHANGED_NUMBER), flat), lambda lines: F.when(
+        F.coalesce(~F.exists(lines, nested), F.lit(False)), lines).otherwise(F.transform(basket_elements(items), text)))
+
+
 def field_jtext(element: Column, name: str) -> Column:
     """The JSON text of one field of a basket element; NULL when absent."""
     return J.jtext_as_written(J.field(element, name))
 
 
-def line_fields(element: Column) -> dict[str, Column]:
-    """The four line fields of one basket element, read from their text.
+def line_fields(line: Column) -> dict[str, Column]:
+    """The four line fields of one element of ``basket_texts``.
 
     product_id and product_name keep the text exactly (the number ``1.0`` is "1.0", not "1"); qty is a whole number or
     NULL (fractional, non-numeric, absent or null); price is decimal(18,6) or NULL.
     An element that is not an object yields NULL for all four.
     """
-    qty_text = J.text_of(field_jtext(element, "qty"))
-    price_text = J.text_of(field_jtext(element, "price"))
     return {
-        "product_id": J.text_of(field_jtext(element, "id")),
-        "product_name": J.text_of(field_jtext(element, "name")),
-        "qty": J.whole_from_text(qty_text, "int"),
-        "price": J.decimal_from_text(price_text, "decimal(18,6)"),
+        "product_id": line["id"],
+        "product_name": line["name"],
+        "qty": J.whole_from_text(line["qty"], "int"),
+        "price": J.decimal_from_text(line["price"], "decimal(18,6)"),
     }
 
 
@@ -50,7 +70,8 @@ def basket_lines(df: DataFrame, items_col: str = "items", keep: list[str] | None
     lists the input columns carried onto every line.
     """
     keep = keep or []
-    exploded = df.select(*keep, F.posexplode(basket_elements(F.col(items_col))).alias("pos", "_el"))
+    read = J.with_computed(df, _lines=basket_texts(F.col(items_col)))
+    exploded = read.select(*keep, F.posexplode("_lines").alias("pos", "_el"))
     fields = line_fields(F.col("_el"))
     return exploded.select(*keep, F.col("pos").cast("int").alias("pos"), *[c.alias(n) for n, c in fields.items()])
 

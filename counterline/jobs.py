@@ -369,8 +369,8 @@ def sales_mart_job(spark: SparkSession, root: str) -> DataFrame:
     """The mart's lines, written by day next to its look-up tables."""
     shop = Shop(spark, root)
     folder = scratch_path(spark, "sales_mart")
-    # Sorted by day over all tasks first, so that each day lands in one or two files.
-    sinks.table_write(mart.mart_lines(shop.sales).repartitionByRange("sale_date", "sale_id"), f"{folder}/lines", partition_by=["sale_date"])
+    # Gathered by day first, so that each day lands in few files; a day too large for one task is split.
+    sinks.table_write(mart.mart_lines(shop.sales).hint("rebalance", "sale_date"), f"{folder}/lines", partition_by=["sale_date"])
     lines = spark.read.parquet(f"{folder}/lines")
     sinks.commit_together(mart.lookups(lines, shop.items, shop.users, shop.locations), folder)
     return lines.select(*mart.LINE_COLUMNS)

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterline.functions.baskets import basket_elements, line_fields
+from counterline.functions.baskets import basket_texts, line_fields
 from counterline.operators.changes import price_edits
 from counterline.operators.reports import sale_lines
 from counterline.operators.sales import as_date, distinct_sales, in_range, midnight
@@ -65,7 +65,7 @@ def bought_together(sales: DataFrame) -> DataFrame:
     A request body limits how long a basket gets, so pairs are made inside each row and counted before
     they are shuffled.
     """
-    named = F.transform(basket_elements(F.col("items")), lambda line: line_fields(line)["product_id"])
+    named = F.transform(basket_texts(F.col("items")), lambda line: line_fields(line)["product_id"])
     products = F.array_sort(F.array_distinct(F.filter(named, lambda p: p.isNotNull())))
     baskets = distinct_sales(sales, ["items"]).select(products.alias("p")).where(F.size("p") > 0).checkpoint()
     held = baskets.select(F.explode("p").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("n"))
@@ -88,7 +88,7 @@ def sale_total_audit(sales: DataFrame) -> DataFrame:
         fields = line_fields(line)
         return (fields["qty"] * fields["price"]).cast("decimal(38,6)")
 
-    lines_total = F.aggregate(F.transform(basket_elements(F.col("items")), amount), F.lit(0).cast("decimal(38,6)"),
+    lines_total = F.aggregate(F.transform(basket_texts(F.col("items")), amount), F.lit(0).cast("decimal(38,6)"),
                               lambda total, x: (total + x).cast("decimal(38,6)"))
     judged = sales.select("id", "created_at", "cashier_id", "location_id", "total", lines_total.alias("lines_total"))
     return (judged.where(F.col("lines_total").isNull() | (F.col("lines_total") != F.col("total"))).distinct()

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from counterline.functions.baskets import basket_elements, line_fields
+from counterline.functions import jsonfields as J
+from counterline.functions.baskets import basket_texts, line_fields
 from counterline.operators.sales import distinct_sales
 
 SALE_KEYS = ["cashier_id", "served_by_cashier_id", "location_id", "payment_method", "payment_bank"]
@@ -32,10 +33,11 @@ def mart_lines(sales: DataFrame) -> DataFrame:
         value = F.coalesce((fields["qty"] * fields["price"]).try_cast("decimal(24,6)"), F.lit(0)).cast("decimal(24,6)")
         return F.struct(pos.cast("int").alias("pos"), fields["product_id"].alias("product_id"), fields["qty"].alias("qty"), value.alias("value"))
 
-    lines = F.coalesce(F.transform(basket_elements(F.col("items")), line), F.array())
     each = distinct_sales(sales, ["created_at", "total", "items", *SALE_KEYS]).select(
-        F.col("id").alias("sale_id"), F.to_date("created_at").alias("sale_date"), *SALE_KEYS, "total", lines.alias("lines"))
-    each = each.withColumn("value", F.aggregate("lines", F.lit(0).cast("decimal(24,6)"), lambda sum_, x: (sum_ + x["value"]).cast("decimal(24,6)")))
+        F.col("id").alias("sale_id"), F.to_date("created_at").alias("sale_date"), *SALE_KEYS, "total", "items")
+    each = J.with_computed(each, texts=basket_texts(F.col("items")))
+    each = J.with_computed(each, lines=F.coalesce(F.transform("texts", line), F.array()))
+    each = J.with_computed(each, value=F.aggregate("lines", F.lit(0).cast("decimal(24,6)"), lambda sum_, x: (sum_ + x["value"]).cast("decimal(24,6)")))
     rest = F.array(F.lit(None).cast(each.schema["lines"].dataType.elementType))
     each = each.withColumn("lines", F.when(F.col("value") == 0, F.concat("lines", rest)).otherwise(F.col("lines")))
     rows = each.select("sale_id", "sale_date", *SALE_KEYS, "total", F.col("value").alias("whole"), F.explode("lines").alias("line"))

@@ -1,9 +1,13 @@
 """Plan checks: time filters reach the parquet scan, scans read only needed columns, no Python in reports."""
 
+import re
+
 import pytest
 
 from counterline import jobs
 from counterline.plans import dashboards
+from counterline.plans.mart import mart_lines
+from counterline.schemas import TABLES
 from counterline.sources.tables import Shop
 from tests.conftest import folder
 
@@ -40,3 +44,20 @@ def test_range_report_reads_the_sales_once(spark):
     shop = Shop(spark, folder("sf0.001"))
     plan = _plan(dashboards.sales_report(shop.sales, "2025-10-01", "2025-12-31"))
     assert sum("PushedFilters" in line for line in plan.splitlines()) == 1
+
+
+@pytest.fixture()
+def tables(spark, workdir):
+    """A shop without rows: these plans don't depend on any."""
+    spark.createDataFrame([], TABLES["pos_sales"]).write.parquet(f"{workdir}/pos_sales.parquet")
+    return Shop(spark, workdir)
+
+
+def _parsing_filters(df):
+    """The filters of a plan that parse JSON themselves, beside the columns that hold the parsed text."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [line for line in plan.splitlines() if re.search(r"^[\s:+|-]*Filter ", line) and re.search(r"parse_?json|from_json|variant_?get", line, re.I)]
+
+
+def test_mart_baskets_are_not_parsed_again_by_filters(spark, tables):
+    assert _parsing_filters(mart_lines(tables.sales)) == []
