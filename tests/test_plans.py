@@ -5,6 +5,7 @@ import re
 import pytest
 
 from counterline import jobs
+from counterline.operators.reports import sale_lines
 from counterline.plans import dashboards
 from counterline.plans.mart import mart_lines
 from counterline.schemas import TABLES
@@ -59,5 +60,9 @@ def _parsing_filters(df):
     return [line for line in plan.splitlines() if re.search(r"^[\s:+|-]*Filter ", line) and re.search(r"parse_?json|from_json|variant_?get", line, re.I)]
 
 
+def test_baskets_are_not_parsed_again_by_filters(spark, tables):
+    assert _parsing_filters(sale_lines(tables.sales).where("price IS NOT NULL")) == []
+
+
 def test_mart_baskets_are_not_parsed_again_by_filters(spark, tables):
     assert _parsing_filters(mart_lines(tables.sales)) == []
