@@ -147,14 +147,6 @@ def _lines(req: DataFrame, legacy: bool) -> DataFrame:
 # The rounds
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Compute once, then cut the lineage with a reliable checkpoint written from the cached copy."""
-    cached = df.persist()
-    out = cached.checkpoint()
-    cached.unpersist()
-    return out
-
-
 WORK = "seq bigint, lot bigint, d bigint, stock bigint, _blk int, st string"
 
 
@@ -223,7 +215,7 @@ def _decide(contested: DataFrame) -> tuple[DataFrame, int]:
     settled = contested.where(F.col("st") != "U").select("seq", "lot", "d", "st")
     left, rounds, undecided = None, 0, contested.where(F.col("st") == "U")
     while left != 0:
-        work = _materialize(_round(with_blocks(undecided, "seq", bounds)))
+        work = _round(with_blocks(undecided, "seq", bounds)).checkpoint()
         rounds += 1
         settled = settled.unionByName(work.where(F.col("st") != "U").select("seq", "lot", "d", "st"))
         now = work.where(F.col("st") == "U").count()
@@ -232,10 +224,10 @@ def _decide(contested: DataFrame) -> tuple[DataFrame, int]:
         left = now
         if left:
             taken = sum_before(_with_accepted(work), ["lot"], "seq", {"taken": "acc"}, block_col="_blk").where(F.col("st") == "U")
-            undecided = _materialize(taken.select("seq", "lot", "d", (F.col("stock") - F.col("taken")).alias("stock"), "st"))
+            undecided = taken.select("seq", "lot", "d", (F.col("stock") - F.col("taken")).alias("stock"), "st").checkpoint()
             bounds = block_bounds(undecided, "seq", choose_blocks(undecided))
     final = _with_accepted(with_blocks(settled, "seq", first_bounds))
-    return _materialize(sum_before(final, ["lot"], "seq", {"low": "acc"}, block_col="_blk").drop("acc")), rounds
+    return sum_before(final, ["lot"], "seq", {"low": "acc"}, block_col="_blk").drop("acc").checkpoint(), rounds
 
 
 def _with_accepted(lines: DataFrame) -> DataFrame:
@@ -256,7 +248,7 @@ def _with_stock(lines: DataFrame, items: DataFrame, catalogue: CatalogueChanges
         restocked = catalogue.events.where("restocks").select(
             F.col("id").alias("item_id"), "seq", F.struct(quantity.alias("stock"), F.col("quantity").isNull().alias("stock_null"),
                                                           (F.col("seq") * 2 + 1).alias("lot")).alias("_restock"))
-        both = _materialize(lines.unionByName(restocked, allowMissingColumns=True))
+        both = lines.unionByName(restocked, allowMissingColumns=True).checkpoint()
         lines = last_before(both, ["item_id"], "seq", "_restock", "_last").where("_restock IS NULL")
         lines = lines.select(*[c for c in lines.columns if c not in ("stock", "stock_null", "lot", "_restock", "_last")],
                              *[F.when(F.col("_last").isNull(), F.col(c)).otherwise(F.col(f"_last.{c}")).alias(c)
@@ -290,14 +282,14 @@ def checkout(items: DataFrame, requests: DataFrame, legacy: bool = False,
     if not legacy:
         req = with_header_fields(req)
     req = J.with_computed(req, hstatus=legacy_header_status(F.col("v")) if legacy else header_status(F.col("v")))
-    req = _materialize(req.select("seq", "ts", "actor_id", "actor_role", "v", "hstatus"))
+    req = req.select("seq", "ts", "actor_id", "actor_role", "v", "hstatus").checkpoint()
     ok_req = req.where(F.col("hstatus").isNull())
     lines = _with_stock(_lines(ok_req, legacy), items, catalogue)
     unknown_status = "insufficient_stock" if legacy else "unknown_item"
-    lines = _materialize(lines.withColumn(
+    lines = lines.withColumn(
         "sstatus",
         F.when(~F.col("valid"), F.lit("invalid_line")).when(~F.col("known"), F.lit(unknown_status)),
-    ))
+    ).checkpoint()
     statically_bad = lines.where(F.col("sstatus").isNotNull()).select("seq", F.lit(True).alias("bad"))
     good_lines = lines.where(F.col("sstatus").isNull())
     if legacy:
@@ -312,7 +304,7 @@ def checkout(items: DataFrame, requests: DataFrame, legacy: bool = False,
         .select("seq", "lot", "d", "stock",
                 F.when(F.col("bad"), F.lit("R")).otherwise(F.lit("U")).alias("st"))
     )
-    contested = _materialize(_contested(demand))
+    contested = _contested(demand).checkpoint()
     final, rounds = _decide(contested)
     # A basket without a contested line is accepted as it is.
     refused = final.where(F.col("st") == "R").select("seq").distinct()
@@ -343,17 +335,18 @@ def checkout(items: DataFrame, requests: DataFrame, legacy: bool = False,
         .agg(F.min_by(F.struct("pos", "item_id", "status", "available", "requested"), F.col("pos")).alias("f"))
     )
     dec = req.join(first_fail, "seq", "left").join(acc_flag, "seq", "left")
+    failed = F.col("hstatus").isNull() & F.col("acc").isNull()
+    # Stock, sales and answers all start from these verdicts, so they are worked out once.
     decisions = dec.select(
         "seq",
         F.coalesce(F.col("hstatus"), F.when(F.col("acc"), F.lit("accepted")), F.col("f.status"),
                    F.lit("accepted")).alias("status"),
-        F.when(F.col("hstatus").isNull() & F.col("acc").isNull(), F.col("f.pos")).cast("int").alias("line_pos"),
-        F.when(F.col("hstatus").isNull() & F.col("acc").isNull(), F.col("f.item_id")).alias("item_id"),
-        F.when(F.col("hstatus").isNull() & F.col("acc").isNull(), F.col("f.available")).alias("available"),
-        F.when(F.col("hstatus").isNull() & F.col("acc").isNull(), F.col("f.requested")).alias("requested"),
-        "ts", "actor_id", "v",
-    )
-    accepted_lines = good_lines.join(accepted, "seq", "left_semi").select("seq", "pos", "item_id", "qty", "lot")
+        F.when(failed, F.col("f.pos")).cast("int").alias("line_pos"),
+        *[F.when(failed, F.col(f"f.{c}")).alias(c) for c in ("item_id", "available", "requested")],
+        "ts", "actor_id", "v", "acc",
+    ).checkpoint()
+    accepted_lines = good_lines.join(decisions.where("acc"), "seq", "left_semi").select("seq", "pos", "item_id", "qty", "lot")
+    decisions = decisions.drop("acc")
     new_stock = (stock_decrement(items, accepted_lines) if catalogue is None
                  else stock_decrement(catalogue.table, _since_restock(accepted_lines, catalogue)))
     accepted_req = decisions.where(F.col("status") == "accepted")

@@ -79,11 +79,10 @@ def settle_claims(rows: DataFrame, calls: DataFrame) -> DataFrame:
     ``claims`` (no other row may hold the name), ``needs`` (the row must exist), ``sets`` (the row gets
     the name, and exists from then on) and ``removes`` (the row goes and frees its name).
     """
-    calls = calls.withColumn("id", F.coalesce("id", F.lit(NO_ROW)))
+    calls = calls.withColumn("id", F.coalesce("id", F.lit(NO_ROW))).checkpoint()
     blocks = choose_blocks(calls)
     calls = with_blocks(calls, "seq", block_bounds(calls, "seq", blocks)).select(
         "*", F.lit(None).cast("int").alias("code"), F.lit(False).alias("applied"), F.lit(None).cast("string").alias("freed"))
-    calls = calls.checkpoint()
     for _ in range(blocks):
         told = calls.withColumn("what", F.lit("call")).unionByName(_before(calls, rows), allowMissingColumns=True)
         told = told.fillna(0, ["seq", "id", "holders"])  # whole numbers beside NULLs would reach pandas as floats

@@ -81,19 +81,20 @@ def replay(sales: DataFrame, items: DataFrame, users: DataFrame, locations: Data
 
     sale_base = base(sales)
     catalogue, sold = catalogue_and_sales(items, calls, base(items), sale_base)
-    decisions = checkout.checkout_decisions(sold).checkpoint()
-    refused = checkout.checkout_rejections(decisions)
+    refused = checkout.checkout_rejections(sold.decisions)
     code = F.when(F.col("status") == "forbidden", 403).when(F.col("status") == "unknown_item", 404).otherwise(400)
     refused = refused.select("seq", code.alias("status"), F.col("status").alias("reason"))
 
     new_sales = sold.sales.select((F.col("id") - sale_base).alias("seq"), "location_id")
-    in_use = stores_in_use(calls, sales, new_sales, items, catalogue.events)
-    stores = changes.location_changes(locations, calls, base(locations), in_use)
-    staff = changes.staff_changes(users, calls, base(users))
+    # Sales are most of the log; the steps below each go through the rest of it several times.
+    others = calls.where(F.col("kind") != checkout.SALE_KIND).checkpoint()
+    in_use = stores_in_use(others, sales, new_sales, items, catalogue.events).checkpoint()
+    stores = changes.location_changes(locations, others, base(locations), in_use)
+    staff = changes.staff_changes(users, others, base(users))
     offer_base = base(offers)
-    made = changes.offers_insert(offers, calls, offer_base)
-    decided = changes.offers_decide(made.table, calls, offer_base)
-    shop = changes.settings_upsert(settings, calls, base(settings))
+    made = changes.offers_insert(offers, others, offer_base)
+    decided = changes.offers_decide(made.table, others, offer_base)
+    shop = changes.settings_upsert(settings, others, base(settings))
 
     rejected = refused
     for part in (catalogue, stores, staff, made, decided, shop):

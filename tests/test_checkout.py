@@ -178,3 +178,12 @@ def test_settled_baskets_leave_the_rounds(spark, monkeypatch):
     decided, _ = _decide(spark, {1: 15}, [_sale(i, [{"id": 1, "qty": 1}]) for i in range(1, 61)])
     assert [d[0] for d in decided] == ["accepted"] * 15 + ["insufficient_stock"] * 45
     assert len(seen) > 1 and all(later < earlier for earlier, later in zip(seen, seen[1:]))
+
+
+def test_answers_and_sales_read_finished_verdicts(spark):
+    """Whoever reads the results later doesn't go through the basket lines again."""
+    reqs = [_sale(1, [{"id": 1, "qty": 4}]), _sale(2, [{"id": 1, "qty": 3}])]
+    result = C.checkout(_items(spark, {1: 5}), spark.createDataFrame(reqs, REQUESTS))
+    for df in (result.decisions, result.sales):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert "Aggregate" not in plan and "Window" not in plan
