@@ -17,6 +17,9 @@ from counterline.operators.reports import sale_lines
 from counterline.operators.sales import as_date, distinct_sales, in_range, midnight
 from counterline.operators.scan import last_before
 
+# Item ids that fit into every task's memory many times over.
+BROADCAST_ROWS = 1_000_000
+
 
 def _catalogue(items: DataFrame, *columns: str) -> DataFrame:
     return items.select(F.col("id").cast("string").alias("product_id"), F.col("id").alias("item_id"), *columns)
@@ -100,17 +103,24 @@ def catalogue_price_drift(sales: DataFrame, items: DataFrame, requests: DataFram
 
     The price in force is that of the latest accepted price edit at or before the sale, else the stored
     one.  Lines without a price, and times without a catalogue price, are not compared.
+
+    Only lines of items with a price edit are put in order of time; the others meet the stored price.
     """
-    micros = F.unix_micros("created_at") * 2
-    lines = (sale_lines(sales).where(F.col("price").isNotNull())
-             .join(_catalogue(items, F.col("price").alias("stored")), "product_id")
-             .select("item_id", (micros + 1).alias("at"), "created_at", "sale_id", "pos", "price", "stored",
-                     F.lit(None).cast("struct<price:decimal(12,2)>").alias("edit")))
     edits = (price_edits(items, requests).groupBy("item_id", (F.unix_micros("ts") * 2).alias("at"))
-             .agg(F.max_by(F.struct("price"), "seq").alias("edit")))
-    timeline = last_before(lines.unionByName(edits, allowMissingColumns=True).checkpoint(), ["item_id"], "at", "edit", "last")
+             .agg(F.max_by(F.struct("price"), "seq").alias("edit")).checkpoint())
+    edited = edits.select("item_id", F.lit(True).alias("edited")).distinct()
+    if edits.count() <= BROADCAST_ROWS:
+        edited = F.broadcast(edited)
+    lines = (sale_lines(sales).where(F.col("price").isNotNull())
+             .join(_catalogue(items, F.col("price").alias("stored")), "product_id").join(edited, "item_id", "left")
+             .select("item_id", "created_at", "sale_id", "pos", "price", "stored", "edited").checkpoint())
+    asked = lines.where("edited").withColumn("at", F.unix_micros("created_at") * 2 + 1)
+    timeline = last_before(asked.unionByName(edits, allowMissingColumns=True), ["item_id"], "at", "edit", "last")
     in_force = F.when(F.col("last").isNotNull(), F.col("last.price")).otherwise(F.col("stored"))
-    compared = timeline.where("sale_id IS NOT NULL").withColumn("in_force", in_force).where("in_force IS NOT NULL")
+    columns = ["item_id", "created_at", "sale_id", "pos", "price"]
+    compared = (lines.where("edited IS NULL").select(*columns, F.col("stored").alias("in_force"))
+                .unionByName(timeline.select(*columns, in_force.alias("in_force")))
+                .where("sale_id IS NOT NULL AND in_force IS NOT NULL"))
     stale = F.col("price") != F.col("in_force")
     latest = F.max(F.struct("created_at", "sale_id", "pos", "price", "in_force"))
     return (compared.groupBy(F.col("item_id").alias("id"))

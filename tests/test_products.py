@@ -9,6 +9,7 @@ import pytest
 
 from counterline.operators import changes, products
 from counterline.operators.reports import sale_lines
+from counterline.schemas import ITEMS, REQUESTS, SALES
 from counterline.session import checkpoint_root
 from counterline.sources.tables import Shop
 from tests import serial_model as M
@@ -127,6 +128,23 @@ def test_catalogue_price_drift(spark, data, monkeypatch):
     assert {r.id: tuple(r)[1:] for r in got} == want
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_only_lines_of_edited_items_are_put_in_order(spark, monkeypatch, broadcast_rows):
+    # Two items and three sales made up for the test; only item 2 gets another price.
+    day = [dt.datetime(2025, 1, d) for d in range(1, 6)]
+    items = spark.createDataFrame([{"id": i, "price": Decimal(5)} for i in (1, 2)], ITEMS)
+    basket = '[{"id":1,"price":5,"qty":1},{"id":2,"price":5,"qty":1}]'
+    sales = spark.createDataFrame([{"id": n, "items": basket, "created_at": day[n]} for n in (0, 2, 4)], SALES)
+    edit = {"seq": 1, "ts": day[1], "kind": "item_update", "actor_role": "admin", "target_id": 2, "body": '{"price":4}'}
+    ordered, last_before = set(), products.last_before
+    monkeypatch.setattr(products, "last_before",
+                        lambda df, *rest: ordered.update(r.item_id for r in df.collect()) or last_before(df, *rest))
+    monkeypatch.setattr(products, "BROADCAST_ROWS", broadcast_rows)
+    got = products.catalogue_price_drift(sales, items, spark.createDataFrame([edit], REQUESTS)).collect()
+    assert {r.id: (r.compared_lines, r.stale_lines, r.last_catalogue_price) for r in got} == {1: (3, 0, 5), 2: (3, 2, 4)}
+    assert ordered == {2}
+
+
 @pytest.mark.parametrize("data", ["sf0.01", "sf0.1"])
 def test_forecast_beats_last_week(spark, data):
     shop = Shop(spark, folder(data))
